@@ -72,7 +72,10 @@ def round_div(numerator: Column, denominator: Column, scale: int = 0) -> Column:
     q = F.call_function("div", F.abs(a) * F.lit(2) + b, b * F.lit(2))
     signed = F.when(a < 0, -q).otherwise(q).cast("decimal(38,0)")
     if scale:
-        return (signed / F.lit(10**scale)).cast(f"decimal(38,{scale})")
+        # decimal(28,0) / decimal(10,0) keeps 10 fractional digits; a wider
+        # numerator would make Spark cut the result scale to 6.
+        shifted = signed.cast("decimal(28,0)") / F.lit(10**scale).cast("decimal(10,0)")
+        return shifted.cast(f"decimal(38,{scale})")
     return signed
 
 

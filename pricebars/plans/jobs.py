@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricebars.operators import marts, quality, staging
+from pricebars.operators import history, marts, profiling, quality, reports, signals, staging
 from pricebars.plans import models
 from pricebars.session import ensure_checkpoint_dir
 from pricebars.sources import tables
@@ -68,3 +68,116 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def performance_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scorecard computed without storing it (input of the ranking reports)."""
     return marts.performance_mart(_staged(spark, tables_dir))
+
+
+# --- reports over staged bars and the scorecard -----------------------------
+
+
+def monthly_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_performance(_staged(spark, tables_dir))
+
+
+def weekday_direction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.weekday_direction_counts(_staged(spark, tables_dir))
+
+
+def performance_by_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.performance_by_exchange(_staged(spark, tables_dir), tables.watchlist(spark, tables_dir))
+
+
+def top_win_rate_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_win_rate_symbols(performance_scorecard(spark, tables_dir))
+
+
+def largest_intraday_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.largest_intraday_moves(_staged(spark, tables_dir))
+
+
+def rank_symbols_by_avg_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.rank_symbols_by_avg_close(performance_scorecard(spark, tables_dir))
+
+
+def market_breadth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.market_breadth_daily(_staged(spark, tables_dir))
+
+
+def latest_bar_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.latest_bar_per_symbol(_staged(spark, tables_dir))
+
+
+def moving_average_crossovers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.moving_average_crossovers(_staged(spark, tables_dir))
+
+
+def new_52_week_highs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return signals.new_52_week_highs(_staged(spark, tables_dir))
+
+
+def missing_weekdays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.missing_weekdays(_staged(spark, tables_dir))
+
+
+# --- deduplicated history and its series ------------------------------------
+
+
+def _deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.dedupe_bars(_raw(spark, tables_dir))
+
+
+def dedupe_raw_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _deduped(spark, tables_dir)
+
+
+def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.daily_returns(_deduped(spark, tables_dir))
+
+
+def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.max_drawdown(_deduped(spark, tables_dir))
+
+
+def rolling_volatility_30(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.rolling_volatility(daily_returns(spark, tables_dir))
+
+
+def volume_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.volume_spikes(_deduped(spark, tables_dir))
+
+
+def ema_close_20(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.ema_close(_deduped(spark, tables_dir))
+
+
+def fill_missing_weekdays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.fill_missing_weekdays(_deduped(spark, tables_dir))
+
+
+# --- raw-table profiles and row-level quality --------------------------------
+
+
+def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.duplicate_key_report(_raw(spark, tables_dir))
+
+
+def symbol_normalization_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.symbol_normalization_conflicts(_raw(spark, tables_dir))
+
+
+def profile_raw_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.profile_columns(_raw(spark, tables_dir))
+
+
+def unknown_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.unknown_symbols(_raw(spark, tables_dir), tables.watchlist(spark, tables_dir))
+
+
+def landing_lag_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profiling.landing_lag_by_symbol(_raw(spark, tables_dir))
+
+
+def violations_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.violations_by_symbol(_raw(spark, tables_dir))
+
+
+def landed_quality_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.landed_quality(tables.landed_bars(spark, tables_dir))
