@@ -7,12 +7,17 @@ Jobs that store tables write them under the session's shared work folder
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pricebars.operators import history, marts, profiling, quality, reports, signals, staging
-from pricebars.plans import models
+from pricebars.operators import history, marts, payloads, profiling, quality, reports, sampling, signals, staging
+from pricebars.operators import landed as landed_ops
+from pricebars.plans import ingest, models, refresh
 from pricebars.session import ensure_checkpoint_dir
-from pricebars.sources import tables
+from pricebars.sources import landing, tables, warehouse
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -181,3 +186,158 @@ def violations_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def landed_quality_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.landed_quality(tables.landed_bars(spark, tables_dir))
+
+
+# --- payloads, landing and history ------------------------------------------
+
+
+def parse_response_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.parse_response_bars(tables.api_responses(spark, tables_dir))
+
+
+def quarantine_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classify every response; the non-ok ones are stored with their body for replay."""
+    ensure_checkpoint_dir(spark)
+    responses = tables.api_responses(spark, tables_dir)
+    warehouse.replace_table(spark, payloads.quarantined_responses(responses), "quarantined_responses")
+    return payloads.classify_responses(responses)
+
+
+def response_outcomes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.response_outcomes_daily(tables.api_responses(spark, tables_dir))
+
+
+def preview_payload_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return payloads.preview_payload_bars(tables.api_responses(spark, tables_dir))
+
+
+def fetch_and_land(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the stored responses under the work folder; fails on malformed responses."""
+    root = ensure_checkpoint_dir(spark)
+    landed, report = ingest.fetch_and_land(spark, tables.api_responses(spark, tables_dir), f"{root}/landing")
+    print(f"landed {report.records} records for {report.symbols} symbols; skipped {len(report.skipped)}")
+    return landed.select("symbol", "date", "open", "high", "low", "close", "volume", "fetched_at", "snapshot_date")
+
+
+def landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed_ops.landing_report(tables.landed_bars(spark, tables_dir))
+
+
+def approx_distinct_symbols_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed_ops.approx_distinct_symbols(tables.landed_bars(spark, tables_dir))
+
+
+def approx_heavy_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    landed = tables.landed_bars(spark, tables_dir)
+    counts = landed_ops.symbol_counts(landed)
+    total = counts.agg(F.sum("approx_rows")).first()[0] or 0
+    return landed_ops.heavy_symbols(counts, total)
+
+
+def bar_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landed_ops.bar_revisions(tables.landed_bars(spark, tables_dir))
+
+
+def latest_snapshot_dates(landed: DataFrame, n: int) -> list[str]:
+    """The ``n`` greatest distinct snapshot dates, newest first."""
+    rows = landed.select("snapshot_date").distinct().orderBy(F.col("snapshot_date").desc()).limit(n).collect()
+    return [r[0] for r in rows]
+
+
+def snapshot_diff(spark: SparkSession, tables_dir: str, old_date: str | None = None, new_date: str | None = None) -> DataFrame:
+    landed = tables.landed_bars(spark, tables_dir)
+    if old_date is None or new_date is None:
+        newest = latest_snapshot_dates(landed, 2)
+        new_date = new_date or newest[0]
+        old_date = old_date or (newest[1] if len(newest) > 1 else newest[0])
+    return landed_ops.snapshot_diff(landed, old_date, new_date)
+
+
+def merge_snapshots_into_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return ingest.upsert_history(spark, tables.landed_bars(spark, tables_dir))
+
+
+def stale_watchlist_symbols(spark: SparkSession, tables_dir: str, window: int = 5) -> DataFrame:
+    landed = tables.landed_bars(spark, tables_dir)
+    return landed_ops.stale_watchlist(tables.watchlist(spark, tables_dir), landed, latest_snapshot_dates(landed, window))
+
+
+def watchlist_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    responses = tables.api_responses(spark, tables_dir)
+    return landed_ops.watchlist_coverage(
+        tables.watchlist(spark, tables_dir),
+        payloads.classify_responses(responses),
+        responses,
+        tables.landed_bars(spark, tables_dir),
+        _raw(spark, tables_dir),
+    )
+
+
+def load_raw_snapshot(spark: SparkSession, tables_dir: str, run_date: str | None = None, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Replace the raw table with one run date's landed records and return its rows."""
+    ensure_checkpoint_dir(spark)
+    landed = tables.landed_bars(spark, tables_dir)
+    run_date = run_date or latest_snapshot_dates(landed, 1)[0]
+    run_ts = run_ts or dt.datetime.combine(dt.date.fromisoformat(run_date), dt.time(6, 0))
+    snapshot = landed.where(F.col("snapshot_date") == run_date)
+    loaded = ingest.load_raw(spark, snapshot, run_ts, models.RAW_TABLE)
+    return loaded
+
+
+def discover_landed_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the records as JSON snapshots, then infer, register and list their schema."""
+    root = ensure_checkpoint_dir(spark)
+    location = f"{root}/landing-{uuid.uuid4().hex[:8]}"
+    landing.land_combined(tables.landed_bars(spark, tables_dir), location)
+    return ingest.discover_schema(spark, f"{location}/{landing.COMBINED}", "landed_records")
+
+
+# --- row-level quality, sampling and approximate statistics ----------------
+
+
+def quarantine_bad_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store clean and quarantined raw rows as two tables; return the quarantined rows."""
+    ensure_checkpoint_dir(spark)
+    clean, bad = quality.split_bad_bars(_raw(spark, tables_dir))
+    warehouse.replace_table(spark, clean, "raw_prices_clean")
+    return warehouse.replace_table(spark, bad, "raw_prices_quarantine")
+
+
+def sample_bars_by_symbol(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return sampling.sample_by_symbol(_staged(spark, tables_dir), fraction, seed)
+
+
+def approx_close_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sampling.close_percentiles(_staged(spark, tables_dir))
+
+
+# --- the scheduled refresh ----------------------------------------------------
+
+
+def _run_inputs(spark: SparkSession, tables_dir: str, run_date: str | None, run_ts: dt.datetime | None):
+    landed = tables.landed_bars(spark, tables_dir)
+    run_date = run_date or latest_snapshot_dates(landed, 1)[0]
+    run_ts = run_ts or dt.datetime.combine(dt.date.fromisoformat(run_date), dt.time(6, 0))
+    return landed.where(F.col("snapshot_date") == run_date), run_ts
+
+
+def daily_refresh(spark: SparkSession, tables_dir: str, run_date: str | None = None, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Load the run date's snapshot, gate it, rebuild staging and marts, test, summarise."""
+    ensure_checkpoint_dir(spark)
+    snapshot, run_ts = _run_inputs(spark, tables_dir, run_date, run_ts)
+    return refresh.daily_refresh(spark, snapshot, run_ts)
+
+
+def rerun_refresh_after_stop(spark: SparkSession, tables_dir: str, run_date: str | None = None, run_ts: dt.datetime | None = None, stop_after: str = "summary_mart") -> DataFrame:
+    """A refresh stopped after ``stop_after`` and rerun; ends like one clean run."""
+    ensure_checkpoint_dir(spark)
+    snapshot, run_ts = _run_inputs(spark, tables_dir, run_date, run_ts)
+    return refresh.rerun_after_stop(spark, snapshot, run_ts, stop_after)
+
+
+def incremental_summary_mart(spark: SparkSession, tables_dir: str, cut: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
+    """The summary mart built from rows loaded before ``cut`` and updated with the rest."""
+    ensure_checkpoint_dir(spark)
+    mart = refresh.incremental_summary(spark, _raw(spark, tables_dir), cut)
+    return mart.select("symbol", "price_date", "close", "moving_avg_7d", "moving_avg_30d", "week_52_high", "week_52_low")

@@ -62,7 +62,11 @@ def new_version_path(spark: SparkSession, name: str, root: str | None = None) ->
 
 
 def register(spark: SparkSession, name: str, location: str) -> None:
-    """Point catalog table ``name`` at ``location`` (create it if absent)."""
+    """Point catalog table ``name`` at ``location`` (create it if absent).
+
+    A session view of the same name would shadow the table, so it is dropped.
+    """
+    spark.catalog.dropTempView(name)
     if spark.catalog.tableExists(name):
         spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
         spark.catalog.refreshTable(name)
