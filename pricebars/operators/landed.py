@@ -142,18 +142,27 @@ def history_partials(landed: DataFrame) -> DataFrame:
     )
 
 
-def merge_history(partials: DataFrame) -> DataFrame:
-    """Fold partials into one row per (symbol, date): latest values and all versions."""
-    merged = partials.groupBy("symbol", "date").agg(
+def fold_partials(partials: DataFrame) -> DataFrame:
+    """Fold partials to one (symbol, date, versions, best) row per key."""
+    return partials.groupBy("symbol", "date").agg(
         F.sum("versions").cast("bigint").alias("versions"), F.max("best").alias("best")
     )
-    return merged.select(
+
+
+def publish_history(state: DataFrame) -> DataFrame:
+    """The history table's columns from folded state."""
+    return state.select(
         "symbol", "date",
         "best.open", "best.high", "best.low", "best.close", "best.volume", "best.fetched_at",
         "versions",
     )
 
 
+def merge_history(partials: DataFrame) -> DataFrame:
+    """Fold partials into one row per (symbol, date): latest values and all versions."""
+    return publish_history(fold_partials(partials))
+
+
 def stale_watchlist(watchlist: DataFrame, landed: DataFrame, window_dates: list[str]) -> DataFrame:
     """Active watchlist entries with no landed row in the given snapshot dates."""
     per_symbol = landed.groupBy(normalize_symbol("symbol").alias("code")).agg(

@@ -303,13 +303,10 @@ def violations_by_symbol(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> Data
     )
 
 
-def landed_quality(landed: DataFrame) -> DataFrame:
-    """Row-level price checks per landed snapshot date, plus repeated (symbol, date) keys.
-
-    Two levels: ``groupBy(snapshot_date, symbol, date)`` then ``groupBy(snapshot_date)``.
-    """
+def landed_check_flags() -> dict[str, Column]:
+    """Row-level price checks of landed records (NULL operand fails)."""
     s, o, h, lo, c, v = (_c(x) for x in ("symbol", "open", "high", "low", "close", "volume"))
-    flags = {
+    return {
         "close_not_positive": violates(c > 0),
         "high_below_low": violates(h >= lo),
         "open_not_positive": violates(o > 0),
@@ -318,11 +315,32 @@ def landed_quality(landed: DataFrame) -> DataFrame:
         "low_above_close": violates(lo <= c),
         "zero_volume": zero_volume(s, v),
     }
-    per_key = landed.groupBy("snapshot_date", "symbol", "date").agg(
+
+
+def landed_quality_partials(landed: DataFrame) -> DataFrame:
+    """Per (snapshot_date, symbol, date): rows and violation counts."""
+    flags = landed_check_flags()
+    return landed.groupBy("snapshot_date", "symbol", "date").agg(
         F.count(F.lit(1)).alias("n"), *[F.count_if(f).alias(k) for k, f in flags.items()]
     )
+
+
+def fold_landed_quality(partials: DataFrame) -> DataFrame:
+    """Per snapshot_date totals from partials; repeated keys = rows - distinct keys.
+
+    Partials may come from several batches, so they are re-keyed first.
+    """
+    flags = list(landed_check_flags())
+    per_key = partials.groupBy("snapshot_date", "symbol", "date").agg(
+        F.sum("n").alias("n"), *[F.sum(k).alias(k) for k in flags]
+    )
     return per_key.groupBy("snapshot_date").agg(
-        F.sum("n").alias("rows"),
-        *[F.sum(k).alias(k) for k in flags],
-        (F.sum("n") - F.count(F.lit(1))).alias("duplicate_keys"),
+        F.sum("n").cast("bigint").alias("rows"),
+        *[F.sum(k).cast("bigint").alias(k) for k in flags],
+        (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("duplicate_keys"),
     )
+
+
+def landed_quality(landed: DataFrame) -> DataFrame:
+    """Row-level price checks per landed snapshot date, plus repeated (symbol, date) keys."""
+    return fold_landed_quality(landed_quality_partials(landed))

@@ -16,8 +16,11 @@ from pyspark.sql import functions as F
 from pricebars.operators import history, marts, payloads, profiling, quality, reports, sampling, signals, staging
 from pricebars.operators import landed as landed_ops
 from pricebars.plans import ingest, models, refresh
+from pricebars import schemas
 from pricebars.session import ensure_checkpoint_dir
 from pricebars.sources import landing, tables, warehouse
+from pricebars.streaming import jobs as stream_jobs
+from pricebars.streaming.sources import replay_as_files, table_stream
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,3 +344,58 @@ def incremental_summary_mart(spark: SparkSession, tables_dir: str, cut: dt.datet
     ensure_checkpoint_dir(spark)
     mart = refresh.incremental_summary(spark, _raw(spark, tables_dir), cut)
     return mart.select("symbol", "price_date", "close", "moving_avg_7d", "moving_avg_30d", "week_52_high", "week_52_low")
+
+
+# --- streaming ----------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    """A fresh folder for one stream run, and its checkpoint folder."""
+    base = f"{ensure_checkpoint_dir(spark)}/streams/{name}-{uuid.uuid4().hex[:8]}"
+    return base, f"{base}/checkpoint"
+
+
+def _landed_replay(spark: SparkSession, tables_dir: str, base: str, files: int = 8) -> DataFrame:
+    """The landed table replayed as a stream of ``files`` micro-batches."""
+    folder = replay_as_files(tables.landed_bars(spark, tables_dir), f"{base}/input", files, "snapshot_date")
+    return table_stream(spark, folder, schemas.LANDED_BARS, max_files=1)
+
+
+def stream_land_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base, checkpoint = _stream_dirs(spark, "land-responses")
+    source = table_stream(spark, tables_dir, schemas.API_RESPONSES, file_glob=f"{tables.API_RESPONSES}.parquet")
+    stream_jobs._run(stream_jobs.land_responses(source, base, checkpoint))
+    return stream_jobs.landed_response_bars(spark, base)
+
+
+def stream_upsert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base, checkpoint = _stream_dirs(spark, "upsert-history")
+    source = _landed_replay(spark, tables_dir, base)
+    stream_jobs._run(stream_jobs.upsert_history(source, checkpoint, root=f"{base}/tables"))
+    return stream_jobs.current_history(spark, root=f"{base}/tables")
+
+
+def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base, checkpoint = _stream_dirs(spark, "quality-counts")
+    source = _landed_replay(spark, tables_dir, base)
+    stream_jobs._run(stream_jobs.quality_counts(source, f"{base}/counts", checkpoint))
+    return stream_jobs.current_quality_counts(spark, f"{base}/counts")
+
+
+def stream_fetch_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    base, checkpoint = _stream_dirs(spark, "fetch-counts")
+    source = _landed_replay(spark, tables_dir, base)
+    stream_jobs._run(stream_jobs.fetch_counts_hourly(source, checkpoint, root=f"{base}/tables"))
+    return stream_jobs.current_hourly_counts(spark, root=f"{base}/tables")
+
+
+def stream_restart_from_checkpoint(spark: SparkSession, tables_dir: str, stop_after: int = 2) -> DataFrame:
+    """Copy landed records through a stream that is stopped after ``stop_after``
+    batches and restarted from its checkpoint; returns the sink's rows."""
+    base, checkpoint = _stream_dirs(spark, "copy-records")
+    source = _landed_replay(spark, tables_dir, base)
+    sink = f"{base}/sink"
+    first = stream_jobs.copy_records(source, sink, checkpoint, available_now=False)
+    stream_jobs.stop_after_batches(first, stop_after)
+    stream_jobs._run(stream_jobs.copy_records(source, sink, checkpoint))
+    return spark.read.schema(schemas.LANDED_BARS).parquet(sink)

@@ -56,11 +56,22 @@ def current_location(spark: SparkSession, name: str, root: str | None = None) ->
     return versions[-1] if versions else None
 
 
-def new_version_path(spark: SparkSession, name: str, root: str | None = None) -> str:
+def new_version_path(spark: SparkSession, name: str, root: str | None = None, tag: int | None = None) -> str:
     stamp = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    if tag is not None:
+        stamp += f"-t{tag}"
     return f"{root or tables_root(spark)}/{name}/v={stamp}"
 
 
+def version_tag(location: str | None) -> int | None:
+    """The tag a version was written with (e.g. the stream batch it applied)."""
+    if not location:
+        return None
+    last = location.rstrip("/").rsplit("/", 1)[-1]
+    marker = last.rsplit("-t", 1)
+    return int(marker[1]) if len(marker) == 2 and marker[1].isdigit() else None
+
+
 def register(spark: SparkSession, name: str, location: str) -> None:
     """Point catalog table ``name`` at ``location`` (create it if absent).
 
@@ -75,7 +86,7 @@ def register(spark: SparkSession, name: str, location: str) -> None:
 
 
 def replace_table(
-    spark: SparkSession, df: DataFrame, name: str, root: str | None = None
+    spark: SparkSession, df: DataFrame, name: str, root: str | None = None, tag: int | None = None
 ) -> DataFrame:
     """Replace all rows of table ``name`` with ``df`` in one step; return the stored rows.
 
@@ -83,7 +94,7 @@ def replace_table(
     write commits does the table switch to it, so a failure midway keeps the
     old rows and a rerun with the same input stores the same rows again.
     """
-    path = new_version_path(spark, name, root)
+    path = new_version_path(spark, name, root, tag)
     df.write.mode("errorifexists").parquet(path)
     register(spark, name, path)
     return spark.read.parquet(path)
