@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricebars.operators import history, marts, payloads, profiling, quality, reports, sampling, signals, staging
+from pricebars.operators import correlation
 from pricebars.operators import landed as landed_ops
+from pricebars.operators import models as ml_models
 from pricebars.plans import ingest, models, refresh
 from pricebars import schemas
 from pricebars.session import ensure_checkpoint_dir
@@ -399,3 +401,30 @@ def stream_restart_from_checkpoint(spark: SparkSession, tables_dir: str, stop_af
     stream_jobs.stop_after_batches(first, stop_after)
     stream_jobs._run(stream_jobs.copy_records(source, sink, checkpoint))
     return spark.read.schema(schemas.LANDED_BARS).parquet(sink)
+
+
+# --- correlation groups and models -----------------------------------------------
+
+
+def correlated_symbol_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
+    return correlation.correlated_symbol_groups(daily_returns(spark, tables_dir))
+
+
+def next_day_direction_model(spark: SparkSession, tables_dir: str, holdout_days: int = 90) -> DataFrame:
+    """Train on bars older than the last ``holdout_days`` days; score the recent ones."""
+    bars = _deduped(spark, tables_dir)
+    last = bars.where(F.col("date") <= F.current_date()).agg(F.max("date")).first()[0]
+    return ml_models.next_day_direction(bars, last - dt.timedelta(days=holdout_days))
+
+
+def bar_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml_models.bar_anomalies(_deduped(spark, tables_dir))
+
+
+def symbol_return_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    return ml_models.return_clusters(_deduped(spark, tables_dir), k)
+
+
+def volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ml_models.volume_forecast(_deduped(spark, tables_dir))
