@@ -9,7 +9,8 @@ Two layouts sit under one landing root:
 Writes use dynamic partition overwrite, so a rerun for the same day replaces
 exactly that day's folders and leaves the others alone. Records carry
 symbol, date, open, high, low, close, volume and fetched_at in that order;
-the folder names carry the partition values.
+the folder names carry the partition values. NULL values are written as
+``null`` so every record lists every field.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ def _write(df: DataFrame, path: str, partitions: list[str]) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("ignoreNullFields", "false")
         .partitionBy(*partitions)
         .json(path)
     )
