@@ -1,7 +1,8 @@
 """Models over the deduplicated bar history, trained with Spark ML.
 
 Features come from window functions over each symbol's deduplicated history
-(one row per day), so every model trains and scores on executors.
+(one row per day), so every model trains and scores on executors. Feature
+tables are checkpointed (to ``spark.checkpoint.dir``) before iterative fits.
 
 * ``next_day_direction``: logistic regression for "next close above this close",
   trained on bars before a time cut and scored on the bars after it.
@@ -41,11 +42,12 @@ def bar_features(bars: DataFrame) -> DataFrame:
     )
     return kept.select(
         "symbol", "date", "c", "v",
-        (F.col("c") / F.lag("c").over(w) - 1).alias("ret_1"),
-        (F.col("c") / F.lag("c", 5).over(w) - 1).alias("ret_5"),
-        ((F.col("h") - F.col("l")) / F.col("c")).alias("range_pct"),
-        (F.col("v") / F.avg("v").over(w.rowsBetween(-20, -1))).alias("volume_ratio"),
-        (F.avg("c").over(w.rowsBetween(-6, 0)) / F.avg("c").over(w.rowsBetween(-29, 0)) - 1).alias("ma_gap"),
+        (F.try_divide(F.col("c"), F.lag("c").over(w)) - 1).alias("ret_1"),
+        (F.try_divide(F.col("c"), F.lag("c", 5).over(w)) - 1).alias("ret_5"),
+        F.try_divide(F.col("h") - F.col("l"), F.col("c")).alias("range_pct"),
+        # A zero mean volume (a run of zero-volume bars) gives no ratio.
+        F.try_divide(F.col("v"), F.avg("v").over(w.rowsBetween(-20, -1))).alias("volume_ratio"),
+        (F.try_divide(F.avg("c").over(w.rowsBetween(-6, 0)), F.avg("c").over(w.rowsBetween(-29, 0))) - 1).alias("ma_gap"),
         F.lead("c").over(w).alias("next_c"),
     )
 
@@ -57,9 +59,11 @@ def next_day_direction(bars: DataFrame, cut: dt.date) -> DataFrame:
     the next close is not known yet).
     """
     feats = bar_features(bars).dropna(subset=DIRECTION_FEATURES)
+    # Training iterates over the features many times: store them once and cut
+    # the lineage, instead of recomputing the windows on every pass.
     labelled = feats.withColumn(
         "label", F.when(F.col("next_c").isNotNull(), (F.col("next_c") > F.col("c")).cast("double"))
-    )
+    ).checkpoint()
     train = labelled.where((F.col("date") < F.lit(cut)) & F.col("label").isNotNull())
     pipeline = Pipeline(
         stages=[
@@ -128,7 +132,7 @@ def symbol_profiles(bars: DataFrame) -> DataFrame:
 
 def return_clusters(bars: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """k-means clusters of symbol profiles (standardised); cluster ids 0..k-1."""
-    profiles = symbol_profiles(bars).dropna()
+    profiles = symbol_profiles(bars).dropna().checkpoint()
     cols = ["mean_return", "volatility", "mean_range", "mean_log_volume"]
     n = profiles.count()
     pipeline = Pipeline(
@@ -162,6 +166,7 @@ def volume_forecast(bars: DataFrame) -> DataFrame:
         F.row_number().over(w.orderBy(F.col("date").desc())).alias("_from_end"),
     )
     cols = ["lag_1", "mean_5", "mean_20"]
+    feats = feats.checkpoint()
     train = feats.where(F.col("target").isNotNull())
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
     model = LinearRegression(labelCol="target", regParam=0.001).fit(assembler.transform(train))

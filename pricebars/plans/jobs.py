@@ -8,6 +8,8 @@ Jobs that store tables write them under the session's shared work folder
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +27,16 @@ from pricebars.streaming import jobs as stream_jobs
 from pricebars.streaming.sources import replay_as_files, table_stream
 
 
+def dataset_root(spark: SparkSession, tables_dir: str) -> str:
+    """The warehouse folder for tables built from one input folder.
+
+    Stored tables persist across runs (a rerun replaces or re-applies), and
+    runs over different input folders never mix.
+    """
+    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    return f"{ensure_checkpoint_dir(spark)}/datasets/{key}"
+
+
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.raw_prices(spark, tables_dir)
 
@@ -41,16 +53,14 @@ def build_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_summary_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild and store the daily summary mart; return the stored rows."""
-    ensure_checkpoint_dir(spark)
     models.publish_raw(spark, _raw(spark, tables_dir))
-    return models.build_summary(spark)
+    return models.build_summary(spark, root=dataset_root(spark, tables_dir))
 
 
 def build_performance_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild and store the per-symbol performance scorecard; return the stored rows."""
-    ensure_checkpoint_dir(spark)
     models.publish_raw(spark, _raw(spark, tables_dir))
-    return models.build_performance(spark)
+    return models.build_performance(spark, root=dataset_root(spark, tables_dir))
 
 
 def validate_raw_full(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,9 +75,8 @@ def validate_raw_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def test_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build staging and the stored scorecard, then test them; returns the test report."""
-    ensure_checkpoint_dir(spark)
     models.publish_raw(spark, _raw(spark, tables_dir))
-    scorecard = models.build_performance(spark)
+    scorecard = models.build_performance(spark, root=dataset_root(spark, tables_dir))
     return quality.model_tests(spark.table(staging.STAGING_VIEW), scorecard)
 
 
@@ -202,9 +211,9 @@ def parse_response_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classify every response; the non-ok ones are stored with their body for replay."""
-    ensure_checkpoint_dir(spark)
     responses = tables.api_responses(spark, tables_dir)
-    warehouse.replace_table(spark, payloads.quarantined_responses(responses), "quarantined_responses")
+    root = dataset_root(spark, tables_dir)
+    warehouse.replace_table(spark, payloads.quarantined_responses(responses), "quarantined_responses", root)
     return payloads.classify_responses(responses)
 
 
@@ -218,7 +227,7 @@ def preview_payload_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fetch_and_land(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the stored responses under the work folder; fails on malformed responses."""
-    root = ensure_checkpoint_dir(spark)
+    root = dataset_root(spark, tables_dir)
     landed, report = ingest.fetch_and_land(spark, tables.api_responses(spark, tables_dir), f"{root}/landing")
     print(f"landed {report.records} records for {report.symbols} symbols; skipped {len(report.skipped)}")
     return landed.select("symbol", "date", "open", "high", "low", "close", "volume", "fetched_at", "snapshot_date")
@@ -259,8 +268,7 @@ def snapshot_diff(spark: SparkSession, tables_dir: str, old_date: str | None = N
 
 
 def merge_snapshots_into_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ensure_checkpoint_dir(spark)
-    return ingest.upsert_history(spark, tables.landed_bars(spark, tables_dir))
+    return ingest.upsert_history(spark, tables.landed_bars(spark, tables_dir), dataset_root(spark, tables_dir))
 
 
 def stale_watchlist_symbols(spark: SparkSession, tables_dir: str, window: int = 5) -> DataFrame:
@@ -286,7 +294,7 @@ def load_raw_snapshot(spark: SparkSession, tables_dir: str, run_date: str | None
     run_date = run_date or latest_snapshot_dates(landed, 1)[0]
     run_ts = run_ts or dt.datetime.combine(dt.date.fromisoformat(run_date), dt.time(6, 0))
     snapshot = landed.where(F.col("snapshot_date") == run_date)
-    loaded = ingest.load_raw(spark, snapshot, run_ts, models.RAW_TABLE)
+    loaded = ingest.load_raw(spark, snapshot, run_ts, models.RAW_TABLE, dataset_root(spark, tables_dir))
     return loaded
 
 
@@ -303,10 +311,10 @@ def discover_landed_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_bad_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store clean and quarantined raw rows as two tables; return the quarantined rows."""
-    ensure_checkpoint_dir(spark)
+    root = dataset_root(spark, tables_dir)
     clean, bad = quality.split_bad_bars(_raw(spark, tables_dir))
-    warehouse.replace_table(spark, clean, "raw_prices_clean")
-    return warehouse.replace_table(spark, bad, "raw_prices_quarantine")
+    warehouse.replace_table(spark, clean, "raw_prices_clean", root)
+    return warehouse.replace_table(spark, bad, "raw_prices_quarantine", root)
 
 
 def sample_bars_by_symbol(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
@@ -331,20 +339,19 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date: str | None = N
     """Load the run date's snapshot, gate it, rebuild staging and marts, test, summarise."""
     ensure_checkpoint_dir(spark)
     snapshot, run_ts = _run_inputs(spark, tables_dir, run_date, run_ts)
-    return refresh.daily_refresh(spark, snapshot, run_ts)
+    return refresh.daily_refresh(spark, snapshot, run_ts, dataset_root(spark, tables_dir))
 
 
 def rerun_refresh_after_stop(spark: SparkSession, tables_dir: str, run_date: str | None = None, run_ts: dt.datetime | None = None, stop_after: str = "summary_mart") -> DataFrame:
     """A refresh stopped after ``stop_after`` and rerun; ends like one clean run."""
     ensure_checkpoint_dir(spark)
     snapshot, run_ts = _run_inputs(spark, tables_dir, run_date, run_ts)
-    return refresh.rerun_after_stop(spark, snapshot, run_ts, stop_after)
+    return refresh.rerun_after_stop(spark, snapshot, run_ts, stop_after, dataset_root(spark, tables_dir))
 
 
 def incremental_summary_mart(spark: SparkSession, tables_dir: str, cut: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
     """The summary mart built from rows loaded before ``cut`` and updated with the rest."""
-    ensure_checkpoint_dir(spark)
-    mart = refresh.incremental_summary(spark, _raw(spark, tables_dir), cut)
+    mart = refresh.incremental_summary(spark, _raw(spark, tables_dir), cut, root=dataset_root(spark, tables_dir))
     return mart.select("symbol", "price_date", "close", "moving_avg_7d", "moving_avg_30d", "week_52_high", "week_52_low")
 
 
@@ -373,8 +380,8 @@ def stream_land_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_upsert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     base, checkpoint = _stream_dirs(spark, "upsert-history")
     source = _landed_replay(spark, tables_dir, base)
-    stream_jobs._run(stream_jobs.upsert_history(source, checkpoint, root=f"{base}/tables"))
-    return stream_jobs.current_history(spark, root=f"{base}/tables")
+    stream_jobs._run(stream_jobs.upsert_history(source, base, checkpoint))
+    return stream_jobs.compact_history(spark, base, root=f"{base}/tables")
 
 
 def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -413,18 +420,22 @@ def correlated_symbol_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def next_day_direction_model(spark: SparkSession, tables_dir: str, holdout_days: int = 90) -> DataFrame:
     """Train on bars older than the last ``holdout_days`` days; score the recent ones."""
+    ensure_checkpoint_dir(spark)
     bars = _deduped(spark, tables_dir)
     last = bars.where(F.col("date") <= F.current_date()).agg(F.max("date")).first()[0]
     return ml_models.next_day_direction(bars, last - dt.timedelta(days=holdout_days))
 
 
 def bar_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     return ml_models.bar_anomalies(_deduped(spark, tables_dir))
 
 
 def symbol_return_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     return ml_models.return_clusters(_deduped(spark, tables_dir), k)
 
 
 def volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ensure_checkpoint_dir(spark)
     return ml_models.volume_forecast(_deduped(spark, tables_dir))

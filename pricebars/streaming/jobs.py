@@ -69,40 +69,35 @@ def landed_response_bars(spark: SparkSession, out: str) -> DataFrame:
 
 # --- bar history ----------------------------------------------------------------
 
-HISTORY_STATE = "bar_history_state"
+HISTORY_TABLE = "bar_history"
 
 
-def upsert_history(landed: DataFrame, checkpoint: str, root: str | None = None, available_now: bool = True) -> StreamingQuery:
-    """Upsert each micro-batch of landed records into the history state table.
+def upsert_history(landed: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the bar history current from a stream of landed records.
 
-    A batch is folded into the stored state only for the keys it touches. The
-    state version records the batch it applied, so a batch replayed after a
-    restart is recognised and skipped, and versions are never counted twice.
+    Each micro-batch is reduced to partials per (symbol, date) -- landed rows
+    and the latest fetched values -- and written under its batch id, so the
+    cost of a batch is proportional to the batch, and a batch replayed after
+    a restart overwrites its own partials instead of counting twice. The
+    current history is the fold of all partials (``current_history``); the
+    fold is associative, so arrival order does not matter and an older fetch
+    never wins over a newer one.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        location = warehouse.current_location(spark, HISTORY_STATE, root)
-        applied = warehouse.version_tag(location)
-        if applied is not None and applied >= batch_id:
-            return
-        partials = landed_ops.history_partials(batch).drop("snapshot_date")
-        if location is None:
-            state = landed_ops.fold_partials(partials)
-        else:
-            old = spark.read.parquet(location)
-            keys = partials.select("symbol", "date").distinct()
-            touched = old.join(keys, ["symbol", "date"], "left_semi")
-            merged = landed_ops.fold_partials(touched.unionByName(partials))
-            state = old.join(keys, ["symbol", "date"], "left_anti").unionByName(merged)
-        warehouse.replace_table(spark, state, HISTORY_STATE, root, tag=batch_id)
+        _write_batch(landed_ops.history_partials(batch), f"{out}/partials", batch_id)
 
     return _start(landed, checkpoint, handle, available_now=available_now)
 
 
-def current_history(spark: SparkSession, root: str | None = None) -> DataFrame:
-    state = warehouse.read_current(spark, HISTORY_STATE, root)
-    return landed_ops.publish_history(state)
+def current_history(spark: SparkSession, out: str) -> DataFrame:
+    """The history as of the last committed batch."""
+    return landed_ops.merge_history(spark.read.parquet(f"{out}/partials").drop("batch_id"))
+
+
+def compact_history(spark: SparkSession, out: str, root: str | None = None) -> DataFrame:
+    """Store the current history as the persistent history table (one-step replace)."""
+    return warehouse.replace_table(spark, current_history(spark, out), HISTORY_TABLE, root)
 
 
 # --- quality counts ----------------------------------------------------------
