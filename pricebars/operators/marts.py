@@ -2,7 +2,8 @@
 
 Both marts read staging. The summary mart uses one window specification
 (partition by symbol, order by date and price tie-breakers) so Spark plans a
-single exchange and a single sort for all four frames. The scorecard is one
+single exchange and a single sort for all four frames; symbols with a very
+large number of rows are framed in bounded segments instead. The scorecard is one
 ``groupBy('symbol')`` with partial aggregation before the shuffle, so a hot
 symbol costs no more than any other.
 """
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebars.functions.columns import DOWN, FLAT, UP, round_div
+from pricebars.operators import segments
 from pricebars.schemas import PERFORMANCE_COLUMNS, SUMMARY_COLUMNS
 
 # Frame lengths in rows (not days): one trading week, one trading month and
@@ -34,29 +36,63 @@ def symbol_window(date_col: str = "price_date"):
     return Window.partitionBy("symbol").orderBy(*bar_order(date_col))
 
 
+def _frames(w, short: int, long: int, year: int) -> list[Column]:
+    price = "decimal(10,4)"
+    return [
+        F.round(F.avg("close").over(w.rowsBetween(-(short - 1), 0)), 4).cast(price).alias("moving_avg_7d"),
+        F.round(F.avg("close").over(w.rowsBetween(-(long - 1), 0)), 4).cast(price).alias("moving_avg_30d"),
+        F.max("high").over(w.rowsBetween(-(year - 1), 0)).cast(price).alias("week_52_high"),
+        F.min("low").over(w.rowsBetween(-(year - 1), 0)).cast(price).alias("week_52_low"),
+    ]
+
+
+# Symbols with more staged rows than this are framed segment by segment.
+HOT_SYMBOL_ROWS = 5_000_000
+
+
 def with_rolling_frames(
     staged: DataFrame,
     short: int = SHORT_FRAME,
     long: int = LONG_FRAME,
     year: int = YEAR_FRAME,
+    hot_rows: int | None = None,
+    segment_rows: int = 1_000_000,
 ) -> DataFrame:
-    """Add moving averages of close over ``short``/``long`` rows and the rolling
-    high/low over ``year`` rows; each frame ends at the current row and early
-    rows use the shorter frame available."""
+    """Add moving averages of close over ``short``/``long`` rows, the rolling
+    high/low over ``year`` rows, and ``_row``, the row's 1-based position in
+    its symbol. Each frame ends at the current row; early rows use the shorter
+    frame available.
+
+    With ``hot_rows`` set, symbols holding more rows than that are framed in
+    bounded segments (see ``operators.segments``); the rest use one window
+    partitioned by symbol. Both give the same rows.
+    """
+    reach = max(short, long, year)
+    if hot_rows is None:
+        return _plain_frames(staged, short, long, year)
+    hot = segments.hot_keys(staged, "symbol", hot_rows)
+    if not hot:
+        return _plain_frames(staged, short, long, year)
+    hot_df = F.broadcast(staged.sparkSession.createDataFrame([(h,) for h in hot], "symbol string"))
+    cold = _plain_frames(staged.join(hot_df, "symbol", "left_anti"), short, long, year)
+    heavy = staged.join(hot_df, "symbol", "left_semi")
+    partitions = max(1, int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    placed = segments.positions(heavy, "symbol", bar_order(), partitions)
+    cut = segments.segmented(placed, "symbol", segment_rows, reach)
+    w = Window.partitionBy("symbol", segments.SEG).orderBy(segments.POS)
+    framed = cut.select("*", *_frames(w, short, long, year)).where(~F.col(segments.HALO))
+    framed = framed.withColumn("_row", F.col(segments.POS) + 1).drop(segments.POS, segments.SEG, segments.HALO)
+    return cold.unionByName(framed)
+
+
+def _plain_frames(staged: DataFrame, short: int, long: int, year: int) -> DataFrame:
     w = symbol_window()
-    price = "decimal(10,4)"
-    return staged.select(
-        "*",
-        F.round(F.avg("close").over(w.rowsBetween(-(short - 1), 0)), 4).cast(price).alias("moving_avg_7d"),
-        F.round(F.avg("close").over(w.rowsBetween(-(long - 1), 0)), 4).cast(price).alias("moving_avg_30d"),
-        F.max("high").over(w.rowsBetween(-(year - 1), 0)).cast(price).alias("week_52_high"),
-        F.min("low").over(w.rowsBetween(-(year - 1), 0)).cast(price).alias("week_52_low"),
-    )
+    return staged.select("*", *_frames(w, short, long, year), F.row_number().over(w).alias("_row"))
 
 
-def summary_mart(staged: DataFrame) -> DataFrame:
+def summary_mart(staged: DataFrame, hot_rows: int | None = HOT_SYMBOL_ROWS) -> DataFrame:
     """The daily summary mart: staged bars plus the four rolling frames."""
-    return with_rolling_frames(staged).select(*SUMMARY_COLUMNS)
+    return with_rolling_frames(staged, hot_rows=hot_rows).select(*SUMMARY_COLUMNS)
 
 
 def direction_counts() -> list[Column]:

@@ -1,7 +1,7 @@
 """Signals over the summary mart: moving-average crossovers and new 252-row highs.
 
-Both reuse the mart's window specification, so the frames, the lag and the
-row number share one exchange and one sort.
+Both reuse the mart's frames and row positions, including its bounded
+segments for very large symbols.
 """
 
 from __future__ import annotations
@@ -9,19 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricebars.operators.marts import YEAR_FRAME, symbol_window, with_rolling_frames
+from pricebars.operators.marts import HOT_SYMBOL_ROWS, YEAR_FRAME, with_rolling_frames
 
 
-def moving_average_crossovers(staged: DataFrame) -> DataFrame:
+def moving_average_crossovers(staged: DataFrame, hot_rows: int | None = HOT_SYMBOL_ROWS) -> DataFrame:
     """Rows where sign(ma7 - ma30) turns positive (golden) or negative (death)
-    compared with the previous row of the symbol; a zero sign is no side."""
-    w = symbol_window()
-    framed = with_rolling_frames(staged)
+    compared with the previous row of the symbol; a zero sign is no side.
+
+    The previous row is the one at position ``_row - 1``: a self-join on
+    (symbol, position) keeps this skew-safe, as no window spans a symbol.
+    """
+    framed = with_rolling_frames(staged, hot_rows=hot_rows)
     side = F.signum(F.col("moving_avg_7d") - F.col("moving_avg_30d"))
-    signed = framed.select(
-        "symbol", "price_date", "moving_avg_7d", "moving_avg_30d",
-        side.alias("side"), F.lag(side).over(w).alias("prev_side"),
-    ).where(F.col("prev_side").isNotNull())
+    current = framed.select("symbol", "price_date", "moving_avg_7d", "moving_avg_30d", side.alias("side"), "_row")
+    previous = framed.select("symbol", (F.col("_row") + 1).alias("_row"), side.alias("prev_side"))
+    signed = current.join(previous, ["symbol", "_row"])
     kind = (
         F.when((F.col("prev_side") <= 0) & (F.col("side") > 0), "golden")
         .when((F.col("prev_side") >= 0) & (F.col("side") < 0), "death")
@@ -31,10 +33,11 @@ def moving_average_crossovers(staged: DataFrame) -> DataFrame:
     ).where(F.col("kind").isNotNull())
 
 
-def new_52_week_highs(staged: DataFrame, frame: int = YEAR_FRAME) -> DataFrame:
+def new_52_week_highs(
+    staged: DataFrame, frame: int = YEAR_FRAME, hot_rows: int | None = HOT_SYMBOL_ROWS
+) -> DataFrame:
     """Rows whose high equals the rolling 252-row high once the symbol has 252 rows."""
-    w = symbol_window()
-    framed = with_rolling_frames(staged, year=frame).withColumn("_row", F.row_number().over(w))
+    framed = with_rolling_frames(staged, year=frame, hot_rows=hot_rows)
     return framed.where(
         F.col("high").isNotNull() & (F.col("high") == F.col("week_52_high")) & (F.col("_row") >= frame)
     ).select("symbol", "price_date", "high", "close")
