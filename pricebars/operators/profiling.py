@@ -59,7 +59,10 @@ def profile_columns(raw: DataFrame, columns: list[str] | None = None) -> DataFra
     """Rows, NULLs, distinct non-NULL values and min/max (as text) per column.
 
     Minimum and maximum are taken in the column's own type (dates, numbers,
-    strings by code point) and only then written as text.
+    strings by code point) and only then written as text. Distinct counts
+    come from one unpivoted (column, value-as-text) stream grouped twice --
+    text is a one-to-one image of each column's values -- which avoids one
+    row-multiplying expand per distinct aggregate.
     """
     cols = columns or [f.name for f in RAW_BARS.fields]
     types = {f.name: f.dataType for f in raw.schema.fields}
@@ -67,25 +70,38 @@ def profile_columns(raw: DataFrame, columns: list[str] | None = None) -> DataFra
     for c in cols:
         aggs += [
             F.count_if(F.col(c).isNull()).alias(f"{c}__nulls"),
-            F.count_distinct(F.col(c)).alias(f"{c}__distinct"),
             F.min(c).alias(f"{c}__min"),
             F.max(c).alias(f"{c}__max"),
         ]
     wide = raw.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col("_rows").alias("rows"),
-                F.col(f"{c}__nulls").alias("nulls"),
-                F.col(f"{c}__distinct").alias("distinct_values"),
-                _text(f"{c}__min", types[c]).alias("min_value"),
-                _text(f"{c}__max", types[c]).alias("max_value"),
+    stats = wide.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        F.col("_rows").alias("rows"),
+                        F.col(f"{c}__nulls").alias("nulls"),
+                        _text(f"{c}__min", types[c]).alias("min_value"),
+                        _text(f"{c}__max", types[c]).alias("max_value"),
+                    )
+                    for c in cols
+                ]
             )
-            for c in cols
-        ]
+        )
+    )
+    cells = raw.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols]))
+    ).where(F.col("value").isNotNull())
+    distinct = cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n")).groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("distinct_values")
+    )
+    out = stats.join(distinct, "column_name", "left")
+    return out.select(
+        "column_name", "rows", "nulls",
+        F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
+        "min_value", "max_value",
     )
-    return wide.select(F.inline(rows))
 
 
 def unknown_symbols(raw: DataFrame, watchlist: DataFrame) -> DataFrame:
