@@ -396,8 +396,8 @@ def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_fetch_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     base, checkpoint = _stream_dirs(spark, "fetch-counts")
     source = _landed_replay(spark, tables_dir, base)
-    stream_jobs._run(stream_jobs.fetch_counts_hourly(source, checkpoint, root=f"{base}/tables"))
-    return stream_jobs.current_hourly_counts(spark, root=f"{base}/tables")
+    stream_jobs._run(stream_jobs.fetch_counts_hourly(source, base, checkpoint))
+    return stream_jobs.current_hourly_counts(spark, base)
 
 
 def stream_restart_from_checkpoint(spark: SparkSession, tables_dir: str, stop_after: int = 2) -> DataFrame:

@@ -120,15 +120,15 @@ def current_quality_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # --- hourly fetch counts (Spark state) ------------------------------------------
 
-HOURLY_STATE = "fetch_counts_hourly_state"
 
-
-def fetch_counts_hourly(landed: DataFrame, checkpoint: str, root: str | None = None, available_now: bool = True) -> StreamingQuery:
+def fetch_counts_hourly(landed: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Count landed records per one-hour event-time window and symbol text.
 
     The windowed count lives in Spark's state store and is emitted in update
-    mode; each batch upserts its updated (window, symbol) counts into a keyed
-    table. No watermark is set: every row counts, however late it arrives.
+    mode: each batch carries the full current count of every (window, symbol)
+    it changed, written under the batch id. The current table keeps, per
+    key, the row of the latest batch. No watermark is set: every row counts,
+    however late it arrives.
     """
     counts = (
         landed.withColumn("event_time", F.col("fetched_at").try_cast("timestamp_ntz"))
@@ -137,21 +137,18 @@ def fetch_counts_hourly(landed: DataFrame, checkpoint: str, root: str | None = N
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        location = warehouse.current_location(spark, HOURLY_STATE, root)
-        if location is None:
-            state = batch
-        else:
-            old = spark.read.parquet(location)
-            state = old.join(batch.select("window_start", "symbol"), ["window_start", "symbol"], "left_anti").unionByName(batch)
-        warehouse.replace_table(spark, state, HOURLY_STATE, root, tag=batch_id)
+        _write_batch(batch, f"{out}/updates", batch_id)
 
     return _start(counts, checkpoint, handle, mode="update", available_now=available_now)
 
 
-def current_hourly_counts(spark: SparkSession, root: str | None = None) -> DataFrame:
-    state = warehouse.read_current(spark, HOURLY_STATE, root)
-    return state.groupBy("window_start").agg(
+def current_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Per window: records and distinct symbols, from the latest count of each key."""
+    updates = spark.read.parquet(f"{out}/updates")
+    latest = updates.groupBy("window_start", "symbol").agg(
+        F.max_by("count", "batch_id").alias("count")
+    )
+    return latest.groupBy("window_start").agg(
         F.sum("count").cast("bigint").alias("records"), F.count(F.lit(1)).alias("symbols")
     )
 
