@@ -130,3 +130,25 @@ def test_discover_schema_in_record_order(spark, scratch_dir):
     landing.land_combined(snap.withColumn("snapshot_date", F.lit("2024-03-05")), scratch_dir)
     spark.catalog.recoverPartitions("landed_schema_test")
     assert spark.table("landed_schema_test").count() == 4
+
+
+def test_fetch_payloads_calls_once_per_symbol(spark, scratch_dir):
+    from pricebars.sources import service
+
+    symbols = spark.createDataFrame([("AAA",), ("BBB",), ("AAA",), (None,)], "symbol string")
+    # An offline stand-in for the service, made up for the test.
+    stored = service.fetch_payloads(
+        spark, symbols, lambda s: (200, body({"2024-03-01": bar()})) if s == "AAA" else (None, None), root=scratch_dir
+    )
+    rows = {r.symbol: (r.http_status, r.body is not None) for r in stored.collect()}
+    assert rows == {"AAA": (200, True), "BBB": (None, False)}
+    # Stored once: reading again does not call the service.
+    assert warehouse.read_current(spark, "api_responses_fetched", scratch_dir).count() == 2
+
+
+def test_command_line_lists_jobs():
+    from pricebars.__main__ import job_names
+
+    names = job_names()
+    assert "build_performance_mart" in names and "daily_refresh" in names
+    assert "dataset_root" not in names
