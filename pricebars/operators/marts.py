@@ -145,7 +145,7 @@ def performance_mart(staged: DataFrame, keys: tuple[str, ...] = ("symbol",)) ->
     )
 
 
-def performance_in_reference_order(mart: DataFrame) -> DataFrame:
+def performance_by_avg_close(mart: DataFrame) -> DataFrame:
     """The scorecard sorted as readers expect: avg_close_price descending, then symbol."""
     return mart.orderBy(F.col("avg_close_price").desc_nulls_first(), F.col("symbol").asc_nulls_last())
 
@@ -155,5 +155,5 @@ __all__ = [
     "summary_mart",
     "performance_mart",
     "with_rolling_frames",
-    "performance_in_reference_order",
+    "performance_by_avg_close",
 ]

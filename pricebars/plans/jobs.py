@@ -63,14 +63,28 @@ def build_performance_mart(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.build_performance(spark, root=dataset_root(spark, tables_dir))
 
 
-def validate_raw_full(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fourteen-check report over the raw table (the gate itself is ``quality.enforce_gate``)."""
-    return quality.validate_raw_full(_raw(spark, tables_dir))
+def _checked(report: DataFrame, enforce: bool) -> DataFrame:
+    """Print the report's totals; with ``enforce``, stop naming every failed check."""
+    report = report.cache()
+    passed, failed = quality.report_totals(report)
+    print(f"checks passed: {passed}, failed: {failed}")
+    if enforce:
+        quality.enforce_gate(report)
+    return report
 
 
-def validate_raw_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scheduled run's eight-check report over the raw table."""
-    return quality.validate_raw_daily(_raw(spark, tables_dir))
+def validate_raw_full(spark: SparkSession, tables_dir: str, enforce: bool = False) -> DataFrame:
+    """The fourteen-check report over the raw table, every check run.
+
+    With ``enforce`` the job then fails naming every failed check, which is
+    how a pipeline blocks later steps (see ``plans.refresh``).
+    """
+    return _checked(quality.validate_raw_full(_raw(spark, tables_dir)), enforce)
+
+
+def validate_raw_daily(spark: SparkSession, tables_dir: str, enforce: bool = False) -> DataFrame:
+    """The scheduled run's eight-check report over the raw table (gate with ``enforce``)."""
+    return _checked(quality.validate_raw_daily(_raw(spark, tables_dir)), enforce)
 
 
 def test_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -297,6 +311,10 @@ def load_raw_snapshot(spark: SparkSession, tables_dir: str, run_date: str | None
     run_ts = run_ts or dt.datetime.combine(dt.date.fromisoformat(run_date), dt.time(6, 0))
     snapshot = landed.where(F.col("snapshot_date") == run_date)
     loaded = ingest.load_raw(spark, snapshot, run_ts, models.RAW_TABLE, dataset_root(spark, tables_dir))
+    counts = ingest.rows_per_symbol(loaded).collect()
+    print(f"loaded {sum(r['count'] for r in counts)} rows for {run_date}")
+    for r in counts[:50]:
+        print(f"  {r['symbol']}: {r['count']}")
     return loaded
 
 
@@ -375,28 +393,28 @@ def _landed_replay(spark: SparkSession, tables_dir: str, base: str, files: int =
 def stream_land_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     base, checkpoint = _stream_dirs(spark, "land-responses")
     source = table_stream(spark, tables_dir, schemas.API_RESPONSES, file_glob=f"{tables.API_RESPONSES}.parquet")
-    stream_jobs._run(stream_jobs.land_responses(source, base, checkpoint))
+    stream_jobs.run_until_done(stream_jobs.land_responses(source, base, checkpoint))
     return stream_jobs.landed_response_bars(spark, base)
 
 
 def stream_upsert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     base, checkpoint = _stream_dirs(spark, "upsert-history")
     source = _landed_replay(spark, tables_dir, base)
-    stream_jobs._run(stream_jobs.upsert_history(source, base, checkpoint))
+    stream_jobs.run_until_done(stream_jobs.upsert_history(source, base, checkpoint))
     return stream_jobs.compact_history(spark, base, root=f"{base}/tables")
 
 
 def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     base, checkpoint = _stream_dirs(spark, "quality-counts")
     source = _landed_replay(spark, tables_dir, base)
-    stream_jobs._run(stream_jobs.quality_counts(source, f"{base}/counts", checkpoint))
+    stream_jobs.run_until_done(stream_jobs.quality_counts(source, f"{base}/counts", checkpoint))
     return stream_jobs.current_quality_counts(spark, f"{base}/counts")
 
 
 def stream_fetch_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     base, checkpoint = _stream_dirs(spark, "fetch-counts")
     source = _landed_replay(spark, tables_dir, base)
-    stream_jobs._run(stream_jobs.fetch_counts_hourly(source, base, checkpoint))
+    stream_jobs.run_until_done(stream_jobs.fetch_counts_hourly(source, base, checkpoint))
     return stream_jobs.current_hourly_counts(spark, base)
 
 
@@ -408,7 +426,7 @@ def stream_restart_from_checkpoint(spark: SparkSession, tables_dir: str, stop_af
     sink = f"{base}/sink"
     first = stream_jobs.copy_records(source, sink, checkpoint, available_now=False)
     stream_jobs.stop_after_batches(first, stop_after)
-    stream_jobs._run(stream_jobs.copy_records(source, sink, checkpoint))
+    stream_jobs.run_until_done(stream_jobs.copy_records(source, sink, checkpoint))
     return spark.read.schema(schemas.LANDED_BARS).parquet(sink)
 
 

@@ -26,7 +26,8 @@ from pricebars.sources import warehouse
 PARSED_BARS = "request_id bigint, symbol string, date date, open double, high double, low double, close double, volume bigint"
 
 
-def _run(query: StreamingQuery) -> None:
+def run_until_done(query: StreamingQuery) -> None:
+    """Wait for a query started with an available-now trigger; re-raise its failure."""
     query.awaitTermination()
     if query.exception():
         raise query.exception()

@@ -53,7 +53,7 @@ def test_staging_rows(spark):
 
 def test_performance_mart(spark):
     card = marts.performance_mart(staging.stage_bars(raw_rows(spark, NINE)))
-    rows = [tuple(r) for r in marts.performance_in_reference_order(card).collect()]
+    rows = [tuple(r) for r in marts.performance_by_avg_close(card).collect()]
     assert rows == [
         ("MSFT", 3, day("2024-01-05"), day("2024-01-08"), D("50.0000"), D("801.0000"), D("319.9867"), 2000, 1, 1, 1, D("33.33")),
         ("GOOGL", 2, day("2024-01-08"), day("2024-01-09"), D("9.0000"), D("11.0000"), D("10.0002"), 3, 1, 0, 1, D("50.00")),

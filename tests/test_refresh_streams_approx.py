@@ -72,12 +72,12 @@ def test_stream_quarantine_keeps_outcomes(spark, sf001, scratch_dir):
     from pricebars import schemas
 
     source = table_stream(spark, sf001, schemas.API_RESPONSES, file_glob="api_responses.parquet")
-    stream_jobs._run(stream_jobs.land_responses(source, scratch_dir, f"{scratch_dir}/cp"))
+    stream_jobs.run_until_done(stream_jobs.land_responses(source, scratch_dir, f"{scratch_dir}/cp"))
     quarantined = spark.read.parquet(f"{scratch_dir}/quarantine").select("request_id", "outcome")
     expected = payloads.classify_responses(spark.read.parquet(f"{sf001}/api_responses.parquet")).where("outcome != 'ok'")
     assert sorted(quarantined.collect()) == sorted(expected.select("request_id", "outcome").collect())
     # Rerunning from the same checkpoint adds nothing.
-    stream_jobs._run(stream_jobs.land_responses(source, scratch_dir, f"{scratch_dir}/cp"))
+    stream_jobs.run_until_done(stream_jobs.land_responses(source, scratch_dir, f"{scratch_dir}/cp"))
     assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == quarantined.count()
 
 
