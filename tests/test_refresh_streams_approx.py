@@ -128,3 +128,19 @@ def test_sample_sizes(spark, sf001):
         assert abs(k - n * 0.01) <= 3 * math.sqrt(n * 0.01 * 0.99) + 1
     # Every sampled row is a staged row.
     assert sample.exceptAll(staged.select(*sample.columns)).count() == 0
+
+
+def test_history_stream_restart_equals_batch_merge(spark, sf001, scratch_dir):
+    from pricebars import schemas
+    from pricebars.operators import landed
+    from pricebars.streaming import jobs as stream_jobs
+    from pricebars.streaming.sources import replay_as_files, table_stream
+
+    folder = replay_as_files(spark.read.parquet(f"{sf001}/landed_bars.parquet"), f"{scratch_dir}/in", 6, "snapshot_date")
+    source = table_stream(spark, folder, schemas.LANDED_BARS, max_files=1)
+    first = stream_jobs.upsert_history(source, scratch_dir, f"{scratch_dir}/cp", available_now=False)
+    stream_jobs.stop_after_batches(first, 2)
+    stream_jobs.run_until_done(stream_jobs.upsert_history(source, scratch_dir, f"{scratch_dir}/cp"))
+    streamed = stream_jobs.current_history(spark, scratch_dir)
+    batch = landed.merge_history(landed.history_partials(spark.read.parquet(f"{sf001}/landed_bars.parquet")))
+    assert sorted(streamed.collect()) == sorted(batch.collect())
