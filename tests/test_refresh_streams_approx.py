@@ -144,3 +144,18 @@ def test_history_stream_restart_equals_batch_merge(spark, sf001, scratch_dir):
     streamed = stream_jobs.current_history(spark, scratch_dir)
     batch = landed.merge_history(landed.history_partials(spark.read.parquet(f"{sf001}/landed_bars.parquet")))
     assert sorted(streamed.collect()) == sorted(batch.collect())
+
+
+def test_history_upsert_in_steps_equals_one_merge(spark, sf001, scratch_dir):
+    from pricebars.operators import landed
+    from pricebars.plans import ingest
+
+    landed_df = spark.read.parquet(f"{sf001}/landed_bars.parquet")
+    days = sorted(r[0] for r in landed_df.select("snapshot_date").distinct().collect())
+    cut = days[len(days) // 2]
+    # Later snapshots first, then the earlier ones, then the later ones again.
+    ingest.upsert_history(spark, landed_df.where(F.col("snapshot_date") > cut), scratch_dir)
+    ingest.upsert_history(spark, landed_df.where(F.col("snapshot_date") <= cut), scratch_dir)
+    stepped = ingest.upsert_history(spark, landed_df.where(F.col("snapshot_date") > cut), scratch_dir)
+    once = landed.merge_history(landed.history_partials(landed_df))
+    assert sorted(stepped.collect()) == sorted(once.select(*stepped.columns).collect())
