@@ -2,7 +2,6 @@
 
 from pricebars.functions.columns import (
     day_of_week,
-    exact_ratio,
     iso_fetch_time,
     normalize_symbol,
     pct_change,

@@ -79,11 +79,6 @@ def round_div(numerator: Column, denominator: Column, scale: int = 0) -> Column:
     return signed
 
 
-def exact_ratio(numerator: Column, denominator: Column, scale: int, type_: str) -> Column:
-    """Exact numerator / denominator, half away from zero at ``scale``, cast to ``type_``."""
-    return round_div(numerator, denominator, scale).cast(type_)
-
-
 def price_from_double(c: Column | str) -> Column:
     """A landed double as a decimal(38,4) price, rounded half away from zero at 4 places
     from the double's shortest decimal form.

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pricebars.session import ensure_checkpoint_dir
+
 PAIR_SUMS = T.StructType(
     [
         T.StructField("i", T.IntegerType()),
@@ -122,6 +124,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     Each round gives every node the least label among itself and its
     neighbours; the loop ends when no label changes.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     ).distinct().checkpoint()

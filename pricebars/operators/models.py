@@ -27,6 +27,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricebars.session import ensure_checkpoint_dir
+
 DIRECTION_FEATURES = ["ret_1", "ret_5", "range_pct", "volume_ratio", "ma_gap"]
 
 
@@ -58,6 +60,7 @@ def next_day_direction(bars: DataFrame, cut: dt.date) -> DataFrame:
     Output: symbol, date, probability_up, predicted_up, actual_up (NULL when
     the next close is not known yet).
     """
+    ensure_checkpoint_dir(bars.sparkSession)
     feats = bar_features(bars).dropna(subset=DIRECTION_FEATURES)
     # Training iterates over the features many times: store them once and cut
     # the lineage, instead of recomputing the windows on every pass.
@@ -132,6 +135,7 @@ def symbol_profiles(bars: DataFrame) -> DataFrame:
 
 def return_clusters(bars: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """k-means clusters of symbol profiles (standardised); cluster ids 0..k-1."""
+    ensure_checkpoint_dir(bars.sparkSession)
     profiles = symbol_profiles(bars).dropna().checkpoint()
     cols = ["mean_return", "volatility", "mean_range", "mean_log_volume"]
     n = profiles.count()
@@ -166,6 +170,7 @@ def volume_forecast(bars: DataFrame) -> DataFrame:
         F.row_number().over(w.orderBy(F.col("date").desc())).alias("_from_end"),
     )
     cols = ["lag_1", "mean_5", "mean_20"]
+    ensure_checkpoint_dir(bars.sparkSession)
     feats = feats.checkpoint()
     train = feats.where(F.col("target").isNotNull())
     assembler = VectorAssembler(inputCols=cols, outputCol="features")
