@@ -122,15 +122,17 @@ def _suite_totals(
     as_of: dt.date,
     exempt: Sequence[str],
     expected: Sequence[str],
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """One row holding every observed value both suites need."""
+    """One row (per ``by`` group) holding every observed value both suites need."""
+    by = list(by)
     flags = row_violations(as_of, exempt)
-    per_key = raw.groupBy("symbol", "date").agg(
+    per_key = raw.groupBy(*by, "symbol", "date").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.count_if(flag).alias(name) for name, flag in flags.items()],
     )
     sums = [n for n in flags if n != "future_date"]
-    per_symbol = per_key.groupBy("symbol").agg(
+    per_symbol = per_key.groupBy(*by, "symbol").agg(
         F.sum("n").alias("n"),
         F.count(F.lit(1)).alias("keys"),
         F.max("date").alias("max_date"),
@@ -139,7 +141,7 @@ def _suite_totals(
     )
     expected_list = list(expected)
     in_expected = F.coalesce(_c("symbol").isin(*expected_list), F.lit(False))
-    return per_symbol.agg(
+    return per_symbol.groupBy(*by).agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
         F.coalesce(F.sum(_c("n") - _c("keys")), F.lit(0)).alias("duplicate_keys"),
         F.max("max_date").alias("max_date"),
@@ -151,7 +153,9 @@ def _suite_totals(
     )
 
 
-def _check_rows(totals: DataFrame, checks: Sequence[str], as_of: dt.date, n_expected: int) -> DataFrame:
+def _check_rows(
+    totals: DataFrame, checks: Sequence[str], as_of: dt.date, n_expected: int, by: Sequence[str] = ()
+) -> DataFrame:
     t = _c
     defs: dict[str, tuple[Column, Column]] = {}
 
@@ -189,7 +193,7 @@ def _check_rows(totals: DataFrame, checks: Sequence[str], as_of: dt.date, n_expe
         )
         for i, name in enumerate(checks)
     ]
-    return totals.select(F.inline(F.array(*rows))).select("check", "passed", "observed")
+    return totals.select(*by, F.inline(F.array(*rows))).select(*by, "check", "passed", "observed")
 
 
 def validate_raw_full(
@@ -209,6 +213,13 @@ def validate_raw_daily(raw: DataFrame) -> DataFrame:
     return _check_rows(totals, DAILY_SUITE, DEFAULT_AS_OF, len(EXPECTED_SYMBOLS))
 
 
+def validate_daily_by(raw: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The eight-check gate run separately for every ``by`` group (for example
+    per snapshot date): (by..., check, passed, observed)."""
+    totals = _suite_totals(raw, DEFAULT_AS_OF, ZERO_VOLUME_EXEMPT, EXPECTED_SYMBOLS, by)
+    return _check_rows(totals, DAILY_SUITE, DEFAULT_AS_OF, len(EXPECTED_SYMBOLS), by)
+
+
 def report_totals(report: DataFrame) -> tuple[int, int]:
     """(passed, failed) check counts of a report; the report is a handful of rows."""
     row = report.agg(

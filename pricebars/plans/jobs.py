@@ -369,6 +369,15 @@ def rerun_refresh_after_stop(spark: SparkSession, tables_dir: str, run_date: str
     return refresh.rerun_after_stop(spark, snapshot, run_ts, stop_after, dataset_root(spark, tables_dir))
 
 
+def refresh_gate_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily gate over every landed snapshot as the load would store it:
+    (snapshot_date, check, passed, observed). Shows which run dates a refresh
+    can pass before any load is attempted."""
+    landed = tables.landed_bars(spark, tables_dir)
+    typed = ingest.conform_raw(landed, dt.datetime(1970, 1, 1), checked=False, keep=("snapshot_date",))
+    return quality.validate_daily_by(typed, ["snapshot_date"])
+
+
 def incremental_summary_mart(spark: SparkSession, tables_dir: str, cut: dt.datetime = dt.datetime(2024, 7, 1)) -> DataFrame:
     """The summary mart built from rows loaded before ``cut`` and updated with the rest."""
     mart = refresh.incremental_summary(spark, _raw(spark, tables_dir), cut, root=dataset_root(spark, tables_dir))

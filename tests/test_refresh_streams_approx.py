@@ -159,3 +159,17 @@ def test_history_upsert_in_steps_equals_one_merge(spark, sf001, scratch_dir):
     stepped = ingest.upsert_history(spark, landed_df.where(F.col("snapshot_date") > cut), scratch_dir)
     once = landed.merge_history(landed.history_partials(landed_df))
     assert sorted(stepped.collect()) == sorted(once.select(*stepped.columns).collect())
+
+
+def test_refresh_on_a_passing_run_date(spark, sf001):
+    from tests.helpers import assert_same, duck
+
+    summary = jobs.daily_refresh(spark, sf001, run_date="2024-08-05")
+    sql = """
+        SELECT symbol, CAST(count(*) AS BIGINT) AS days,
+               CAST(max(CAST(CAST(close AS VARCHAR) AS DECIMAL(10,4))) AS DECIMAL(10,4)) AS max_close
+        FROM landed_bars WHERE snapshot_date = '2024-08-05' GROUP BY symbol
+    """
+    assert_same(summary, duck(sf001), sql)
+    gate = {r.snapshot_date: r for r in jobs.refresh_gate_by_snapshot(spark, sf001).where("check = 'dq_min_symbols'").collect()}
+    assert gate["2024-08-05"].passed
