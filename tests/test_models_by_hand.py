@@ -153,3 +153,17 @@ def test_direction_counts_add_up(spark, sf001):
     card = jobs.performance_scorecard(spark, sf001)
     bad = card.where(F.col("up_days") + F.col("down_days") + F.col("flat_days") != F.col("total_trading_days"))
     assert bad.count() == 0
+
+
+def test_quarantine_split_is_whole(spark, odd_dir):
+    raw = spark.read.parquet(f"{odd_dir}/raw_prices.parquet")
+    clean, bad = quality.split_bad_bars(raw)
+    assert clean.count() + bad.count() == raw.count()
+    assert sorted(clean.unionByName(bad.drop("failed_checks")).collect(), key=str) == sorted(raw.collect(), key=str)
+
+
+def test_enforced_full_suite_names_failures(spark, sf001):
+    from pricebars.plans import jobs
+
+    with pytest.raises(quality.QualityGateError, match="dq_symbol_set"):
+        jobs.validate_raw_full(spark, sf001, enforce=True)
