@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from pricebars.schemas import LANDED_BARS
+from pricebars.sources.landing import COMBINED
+
 
 def table_stream(
     spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None, max_files: int | None = None
@@ -19,6 +22,16 @@ def table_stream(
     return reader.parquet(folder)
 
 
+def landed_json_stream(spark: SparkSession, landing_root: str, max_files: int | None = None) -> DataFrame:
+    """Landed snapshot records as a stream: the combined JSON snapshots under
+    ``landing_root`` as the landing step writes them, ``snapshot_date`` taken
+    from the dated folders. New snapshot folders are picked up as they land."""
+    reader = spark.readStream.schema(LANDED_BARS).option("mode", "FAILFAST")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.json(f"{landing_root}/{COMBINED}")
+
+
 def replay_as_files(df: DataFrame, folder: str, files: int, key: str | None = None) -> str:
     """Write a stored table as ``files`` Parquet files so a stream can replay it
     in several micro-batches (rows are spread by ``key`` when given)."""

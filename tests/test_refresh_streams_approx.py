@@ -173,3 +173,16 @@ def test_refresh_on_a_passing_run_date(spark, sf001):
     assert_same(summary, duck(sf001), sql)
     gate = {r.snapshot_date: r for r in jobs.refresh_gate_by_snapshot(spark, sf001).where("check = 'dq_min_symbols'").collect()}
     assert gate["2024-08-05"].passed
+
+
+def test_quality_counts_from_landed_json(spark, sf001, scratch_dir):
+    from pricebars.sources import landing
+    from pricebars.streaming import jobs as stream_jobs
+    from pricebars.streaming.sources import landed_json_stream
+
+    landed_df = spark.read.parquet(f"{sf001}/landed_bars.parquet")
+    landing.land_combined(landed_df, f"{scratch_dir}/landing")
+    source = landed_json_stream(spark, f"{scratch_dir}/landing", max_files=50)
+    stream_jobs.run_until_done(stream_jobs.quality_counts(source, f"{scratch_dir}/counts", f"{scratch_dir}/cp"))
+    streamed = stream_jobs.current_quality_counts(spark, f"{scratch_dir}/counts")
+    assert sorted(streamed.collect()) == sorted(quality.landed_quality(landed_df).collect())
