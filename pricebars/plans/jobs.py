@@ -393,7 +393,7 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
     return base, f"{base}/checkpoint"
 
 
-def _landed_replay(spark: SparkSession, tables_dir: str, base: str, files: int = 8) -> DataFrame:
+def _landed_replay(spark: SparkSession, tables_dir: str, base: str, files: int = 4) -> DataFrame:
     """The landed table replayed as a stream of ``files`` micro-batches."""
     folder = replay_as_files(tables.landed_bars(spark, tables_dir), f"{base}/input", files, "snapshot_date")
     return table_stream(spark, folder, schemas.LANDED_BARS, max_files=1)
