@@ -141,6 +141,9 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 def correlated_symbol_groups(returns: DataFrame, threshold: float = 0.9, min_shared: int = 60) -> DataFrame:
     """(symbol, group_id, group_size) for symbols linked by strongly correlated returns."""
+    ensure_checkpoint_dir(returns.sparkSession)
+    # The returns feed both the symbol numbering and the sums: compute them once.
+    returns = returns.select("symbol", "date", "daily_return").checkpoint()
     pairs = pair_correlations(returns)
     edges = pairs.where((F.col("shared") >= min_shared) & (F.col("corr") >= threshold)).select(
         F.col("symbol_a").alias("a"), F.col("symbol_b").alias("b")
