@@ -8,7 +8,7 @@ by (symbol, date[, snapshot]) before anything is joined.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebars.functions.columns import normalize_symbol, price_from_double
@@ -163,6 +163,42 @@ def merge_history(partials: DataFrame) -> DataFrame:
     return publish_history(fold_partials(partials))
 
 
+def snapshot_gaps(landed: DataFrame) -> DataFrame:
+    """Bars a symbol's previous snapshot held that its next snapshot lacks.
+
+    Per normalised symbol, each snapshot date is compared with the symbol's
+    previous snapshot date. Only dates inside both snapshots' date ranges
+    count, so a shorter (compact) fetch is not a gap, but a hole inside the
+    range it covers is. One row per (symbol, snapshot_date) with gaps:
+    prev_snapshot_date, missing_bars, first_missing, last_missing.
+
+    Everything runs on (symbol, snapshot, date) keys; the previous snapshot
+    comes from a window over one row per (symbol, snapshot).
+    """
+    keys = landed.select(
+        normalize_symbol("symbol").alias("symbol"), "snapshot_date", F.col("date").try_cast("date").alias("date")
+    ).where(F.col("date").isNotNull()).distinct()
+    spans = keys.groupBy("symbol", "snapshot_date").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    order = Window.partitionBy("symbol").orderBy("snapshot_date")
+    paired = spans.select(
+        "symbol", "snapshot_date", "lo", "hi",
+        F.lag("snapshot_date").over(order).alias("prev_snapshot_date"),
+        F.lag("lo").over(order).alias("prev_lo"),
+        F.lag("hi").over(order).alias("prev_hi"),
+    ).where(F.col("prev_snapshot_date").isNotNull())
+    expected = keys.select(
+        "symbol", F.col("snapshot_date").alias("prev_snapshot_date"), "date"
+    ).join(paired, ["symbol", "prev_snapshot_date"]).where(
+        (F.col("date") >= F.greatest("lo", "prev_lo")) & (F.col("date") <= F.least("hi", "prev_hi"))
+    )
+    missing = expected.join(keys, ["symbol", "snapshot_date", "date"], "left_anti")
+    return missing.groupBy("symbol", "snapshot_date", "prev_snapshot_date").agg(
+        F.count(F.lit(1)).alias("missing_bars"),
+        F.min("date").alias("first_missing"),
+        F.max("date").alias("last_missing"),
+    )
+
+
 def stale_watchlist(watchlist: DataFrame, landed: DataFrame, window_dates: list[str]) -> DataFrame:
     """Active watchlist entries with no landed row in the given snapshot dates."""
     per_symbol = landed.groupBy(normalize_symbol("symbol").alias("code")).agg(

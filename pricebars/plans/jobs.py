@@ -283,6 +283,12 @@ def snapshot_diff(spark: SparkSession, tables_dir: str, old_date: str | None = N
     return landed_ops.snapshot_diff(landed, old_date, new_date)
 
 
+def symbol_history_gaps_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars missing from a symbol's snapshot that its previous snapshot held, within
+    the dates both cover: the mark of a truncated or partial fetch."""
+    return landed_ops.snapshot_gaps(tables.landed_bars(spark, tables_dir))
+
+
 def merge_snapshots_into_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ingest.upsert_history(spark, tables.landed_bars(spark, tables_dir), dataset_root(spark, tables_dir))
 

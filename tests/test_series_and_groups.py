@@ -151,3 +151,18 @@ def test_fill_and_gaps_agree(spark, sf001):
     kept = jobs.dedupe_raw_bars(spark, sf001).where(F.col("close") > 0).select("symbol", "date")
     assert filled.join(kept, ["symbol", "date"]).count() == 0
     assert filled.where(F.dayofweek("date").isin(1, 7)).count() == 0
+
+
+def test_snapshot_gaps_find_holes_only(spark):
+    # Made-up landed rows: snapshot 2 misses 2024-01-08 inside the overlap and is
+    # shorter at the start (not a gap); snapshot 3 repeats snapshot 2 in lower case.
+    days = [dt.date(2024, 1, 1) + dt.timedelta(days=i) for i in range(12)]
+    snap1 = [("ABC", d.isoformat(), "2024-01-12") for d in days[:10]]
+    snap2 = [("ABC", d.isoformat(), "2024-01-15") for d in days[3:12] if d != dt.date(2024, 1, 8)]
+    snap3 = [(" abc", d, "2024-01-16") for _, d, _ in snap2]
+    rows = [(s, d, 1.0, 1.0, 1.0, 1.0, 1, "2024-01-15T06:00:00", sd) for s, d, sd in snap1 + snap2 + snap3]
+    landed_df = spark.createDataFrame(
+        rows, "symbol string, date string, open double, high double, low double, close double, volume bigint, fetched_at string, snapshot_date string"
+    )
+    got = [tuple(r) for r in landed.snapshot_gaps(landed_df).collect()]
+    assert got == [("ABC", "2024-01-15", "2024-01-12", 1, dt.date(2024, 1, 8), dt.date(2024, 1, 8))]
