@@ -4,6 +4,7 @@ from pricebars.functions.columns import (
     day_of_week,
     iso_fetch_time,
     normalize_symbol,
+    ntz_literal,
     pct_change,
     price_change,
     price_direction,

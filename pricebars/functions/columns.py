@@ -93,6 +93,15 @@ def price_from_double(c: Column | str) -> Column:
     )
 
 
+def ntz_literal(value) -> Column:
+    """A Python datetime as a timestamp_ntz literal, whatever the session time zone.
+
+    A naive ``datetime`` handed to ``F.lit`` becomes a zoned timestamp and
+    would shift when cast; going through its text keeps the wall-clock value.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def iso_fetch_time(ts: Column | str) -> Column:
     """A timestamp as ISO text YYYY-MM-DDTHH:MM:SS[.ffffff], fraction dropped when zero."""
     t = _col(ts)
