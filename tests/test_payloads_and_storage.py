@@ -152,3 +152,18 @@ def test_command_line_lists_jobs():
     names = job_names()
     assert "build_performance_mart" in names and "daily_refresh" in names
     assert "dataset_root" not in names
+
+
+def test_load_time_ignores_session_time_zone(spark, scratch_dir):
+    snap = spark.createDataFrame(
+        [("ABC", "2024-03-01", 1.5, 2.0, 1.0, 1.5, 10, "2024-03-04T06:30:00", "2024-03-04")],
+        "symbol string, date string, open double, high double, low double, close double, volume bigint, fetched_at string, snapshot_date string",
+    )
+    run_ts = dt.datetime(2024, 3, 4, 6, 0)
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        row = ingest.load_raw(spark, snap, run_ts, "raw_tz_test", scratch_dir).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert row.loaded_at == run_ts
+    assert row.fetched_at == dt.datetime(2024, 3, 4, 6, 30)
