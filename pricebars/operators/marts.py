@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pricebars.functions.columns import DOWN, FLAT, UP, round_div
 from pricebars.operators import segments
-from pricebars.schemas import PERFORMANCE_COLUMNS, SUMMARY_COLUMNS
+from pricebars.schemas import SUMMARY_COLUMNS
 
 # Frame lengths in rows (not days): one trading week, one trading month and
 # the 252-row trading year behind the "52 week" high and low.
@@ -151,7 +151,6 @@ def performance_by_avg_close(mart: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "PERFORMANCE_COLUMNS",
     "summary_mart",
     "performance_mart",
     "with_rolling_frames",

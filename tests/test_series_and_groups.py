@@ -4,7 +4,6 @@ or held-out accuracy on rows built here (all made up for the tests)."""
 from __future__ import annotations
 
 import datetime as dt
-import math
 import random
 from decimal import Decimal as D
 
