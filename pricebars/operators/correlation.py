@@ -122,7 +122,8 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, label) where label is the least node of the node's component.
 
     Each round gives every node the least label among itself and its
-    neighbours; the loop ends when no label changes.
+    neighbours, then the label of its label; the loop ends when no label
+    changes.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
@@ -131,7 +132,15 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
         offered = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), F.col("label"))
-        new = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
+        # Pointer jumping: a node also takes its label's label, so long chains
+        # settle in about log(length) rounds instead of one hop per round.
+        hop = spread.select(F.col("node").alias("_via"), F.col("label").alias("_next"))
+        new = (
+            spread.join(hop, spread.label == hop._via, "left")
+            .select("node", F.least("label", F.coalesce("_next", "label")).alias("label"))
+            .checkpoint()
+        )
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
         labels = new
         if changed == 0:
