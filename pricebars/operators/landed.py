@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebars.functions.columns import normalize_symbol, price_from_double
+from pricebars.operators import payloads
 
 PRICE = "decimal(10,4)"
 
@@ -214,17 +215,16 @@ def stale_watchlist(watchlist: DataFrame, landed: DataFrame, window_dates: list[
     )
 
 
-def watchlist_coverage(
-    watchlist: DataFrame, outcomes: DataFrame, responses: DataFrame, landed: DataFrame, raw: DataFrame
-) -> DataFrame:
+def watchlist_coverage(watchlist: DataFrame, responses: DataFrame, landed: DataFrame, raw: DataFrame) -> DataFrame:
     """Per watchlist entry: requests, ok requests, landed rows and raw rows.
 
-    ``outcomes`` is the classified responses (request_id, outcome); each input
-    is aggregated to one row per watch_id or normalised symbol before joining.
+    Responses are classified in one pass and counted per watch_id; landed and
+    raw rows are counted per normalised symbol. Only these small per-entry
+    and per-symbol counts are joined to the watchlist.
     """
-    req = responses.select("request_id", "watch_id").join(outcomes.select("request_id", "outcome"), "request_id")
-    per_watch = req.groupBy("watch_id").agg(
-        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("outcome") == "ok").alias("ok_requests")
+    outcomes = payloads.with_payload(responses).select("watch_id", "outcome")
+    per_watch = outcomes.groupBy("watch_id").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("outcome") == payloads.OK).alias("ok_requests")
     )
     landed_n = landed.groupBy(normalize_symbol("symbol").alias("code")).agg(F.count(F.lit(1)).alias("landed_rows"))
     raw_n = raw.where(F.col("symbol").isNotNull()).groupBy(normalize_symbol("symbol").alias("code")).agg(

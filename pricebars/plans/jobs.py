@@ -299,11 +299,9 @@ def stale_watchlist_symbols(spark: SparkSession, tables_dir: str, window: int =
 
 
 def watchlist_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    responses = tables.api_responses(spark, tables_dir)
     return landed_ops.watchlist_coverage(
         tables.watchlist(spark, tables_dir),
-        payloads.classify_responses(responses),
-        responses,
+        tables.api_responses(spark, tables_dir),
         tables.landed_bars(spark, tables_dir),
         _raw(spark, tables_dir),
     )
