@@ -95,6 +95,7 @@ def test_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows held and highest close per raw symbol text (NULL symbol its own group), as logged at the end of a run."""
     return models.run_summary(_raw(spark, tables_dir))
 
 
@@ -107,48 +108,59 @@ def performance_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def monthly_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The performance scorecard per symbol and calendar month."""
     return reports.monthly_performance(_staged(spark, tables_dir))
 
 
 def weekday_direction_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Up, down and flat days and win rate per symbol and weekday (Sunday 0)."""
     return reports.weekday_direction_counts(_staged(spark, tables_dir))
 
 
 def performance_by_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direction counts and win rates rolled up symbol -> watchlist exchange -> total."""
     return reports.performance_by_exchange(_staged(spark, tables_dir), tables.watchlist(spark, tables_dir))
 
 
 def top_win_rate_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten scorecard symbols with the highest win rate."""
     return reports.top_win_rate_symbols(performance_scorecard(spark, tables_dir))
 
 
 def largest_intraday_moves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hundred staged bars with the largest absolute percent change from open to close."""
     return reports.largest_intraday_moves(_staged(spark, tables_dir))
 
 
 def rank_symbols_by_avg_close(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every scorecard symbol numbered by rounded average close, highest first."""
     return reports.rank_symbols_by_avg_close(performance_scorecard(spark, tables_dir))
 
 
 def market_breadth_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per date: symbols up, down and flat, total volume and the advance ratio."""
     return reports.market_breadth_daily(_staged(spark, tables_dir))
 
 
 def latest_bar_per_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each staged symbol's latest bar (its real last close, not its highest)."""
     return reports.latest_bar_per_symbol(_staged(spark, tables_dir))
 
 
 def moving_average_crossovers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days a symbol's 7-row average crosses its 30-row average (golden or death)."""
     ensure_checkpoint_dir(spark)
     return signals.moving_average_crossovers(_staged(spark, tables_dir))
 
 
 def new_52_week_highs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars that set a new 252-row high once a symbol has 252 rows."""
     ensure_checkpoint_dir(spark)
     return signals.new_52_week_highs(_staged(spark, tables_dir))
 
 
 def missing_weekdays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekdays without a staged bar strictly inside each symbol's first and last date."""
     return history.missing_weekdays(_staged(spark, tables_dir))
 
 
@@ -160,30 +172,37 @@ def _deduped(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedupe_raw_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One raw row per normalised (symbol, date): the most recently fetched version."""
     return _deduped(spark, tables_dir)
 
 
 def daily_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Close-to-close returns (8 places) over the deduplicated bars with close > 0."""
     return history.daily_returns(_deduped(spark, tables_dir))
 
 
 def max_drawdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's worst fall from its running peak close, with peak and trough dates."""
     return history.max_drawdown(_deduped(spark, tables_dir))
 
 
 def rolling_volatility_30(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """30-row sample standard deviation of daily returns, once 30 returns exist."""
     return history.rolling_volatility(daily_returns(spark, tables_dir))
 
 
 def volume_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bars whose volume exceeds three times the mean of the previous 30 volumes."""
     return history.volume_spikes(_deduped(spark, tables_dir))
 
 
 def ema_close_20(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The recursive 20-period exponential moving average of close per symbol."""
     return history.ema_close(_deduped(spark, tables_dir))
 
 
 def fill_missing_weekdays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A gap-free weekday close series per symbol, carrying the last close forward."""
     return history.fill_missing_weekdays(_deduped(spark, tables_dir))
 
 
@@ -191,30 +210,37 @@ def fill_missing_weekdays(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duplicate_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised (symbol, date) keys held by several raw rows, and whether the copies agree."""
     return profiling.duplicate_key_report(_raw(spark, tables_dir))
 
 
 def symbol_normalization_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw symbol spellings that normalise to a code shared with another spelling."""
     return profiling.symbol_normalization_conflicts(_raw(spark, tables_dir))
 
 
 def profile_raw_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULLs, distinct values and min/max (as text) of every raw column."""
     return profiling.profile_columns(_raw(spark, tables_dir))
 
 
 def unknown_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised raw symbols that no watchlist entry asks for."""
     return profiling.unknown_symbols(_raw(spark, tables_dir), tables.watchlist(spark, tables_dir))
 
 
 def landing_lag_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many days after their date bars reached the raw table, per stored symbol."""
     return profiling.landing_lag_by_symbol(_raw(spark, tables_dir))
 
 
 def violations_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row-level check violations per raw symbol text and check."""
     return quality.violations_by_symbol(_raw(spark, tables_dir))
 
 
 def landed_quality_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row-level price checks and repeated keys per landed snapshot date, before any load."""
     return quality.landed_quality(tables.landed_bars(spark, tables_dir))
 
 
@@ -222,6 +248,7 @@ def landed_quality_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def parse_response_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One bar per (request, date entry) of every well-formed stored response."""
     return payloads.parse_response_bars(tables.api_responses(spark, tables_dir))
 
 
@@ -234,10 +261,12 @@ def quarantine_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def response_outcomes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses and distinct symbols per UTC request day and outcome."""
     return payloads.response_outcomes_daily(tables.api_responses(spark, tables_dir))
 
 
 def preview_payload_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first three bars of each well-formed response, in body order."""
     return payloads.preview_payload_bars(tables.api_responses(spark, tables_dir))
 
 
@@ -250,14 +279,17 @@ def fetch_and_land(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records, distinct symbol texts and most rows of one symbol per landed snapshot date."""
     return landed_ops.landing_report(tables.landed_bars(spark, tables_dir))
 
 
 def approx_distinct_symbols_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct symbol texts per landed snapshot date."""
     return landed_ops.approx_distinct_symbols(tables.landed_bars(spark, tables_dir))
 
 
 def approx_heavy_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Symbols holding at least 1% of all landed records, with their counts."""
     landed = tables.landed_bars(spark, tables_dir)
     counts = landed_ops.symbol_counts(landed)
     total = counts.agg(F.sum("approx_rows")).first()[0] or 0
@@ -265,6 +297,7 @@ def approx_heavy_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bar_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed (symbol, date) keys whose values changed between fetches, with first and last close."""
     return landed_ops.bar_revisions(tables.landed_bars(spark, tables_dir))
 
 
@@ -275,6 +308,7 @@ def latest_snapshot_dates(landed: DataFrame, n: int) -> list[str]:
 
 
 def snapshot_diff(spark: SparkSession, tables_dir: str, old_date: str | None = None, new_date: str | None = None) -> DataFrame:
+    """Bars added, removed or changed between two landed snapshot dates (default: the two latest)."""
     landed = tables.landed_bars(spark, tables_dir)
     if old_date is None or new_date is None:
         newest = latest_snapshot_dates(landed, 2)
@@ -290,15 +324,18 @@ def symbol_history_gaps_by_snapshot(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def merge_snapshots_into_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert every landed snapshot into the persistent bar history and return it."""
     return ingest.upsert_history(spark, tables.landed_bars(spark, tables_dir), dataset_root(spark, tables_dir))
 
 
 def stale_watchlist_symbols(spark: SparkSession, tables_dir: str, window: int = 5) -> DataFrame:
+    """Active watchlist entries with no landed bar in the latest ``window`` snapshot dates."""
     landed = tables.landed_bars(spark, tables_dir)
     return landed_ops.stale_watchlist(tables.watchlist(spark, tables_dir), landed, latest_snapshot_dates(landed, window))
 
 
 def watchlist_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per watchlist entry: requests, ok requests, landed rows and raw rows."""
     return landed_ops.watchlist_coverage(
         tables.watchlist(spark, tables_dir),
         tables.api_responses(spark, tables_dir),
@@ -342,10 +379,12 @@ def quarantine_bad_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_bars_by_symbol(spark: SparkSession, tables_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A Bernoulli sample of staged bars at ``fraction`` (the same rate for every symbol)."""
     return sampling.sample_by_symbol(_staged(spark, tables_dir), fraction, seed)
 
 
 def approx_close_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 5th, 50th and 95th percentiles of close per staged symbol."""
     return sampling.close_percentiles(_staged(spark, tables_dir))
 
 
@@ -404,6 +443,7 @@ def _landed_replay(spark: SparkSession, tables_dir: str, base: str, files: int =
 
 
 def stream_land_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses landed through a stream; returns the bars, sets the rest aside with outcome."""
     base, checkpoint = _stream_dirs(spark, "land-responses")
     source = table_stream(spark, tables_dir, schemas.API_RESPONSES, file_glob=f"{tables.API_RESPONSES}.parquet")
     stream_jobs.run_until_done(stream_jobs.land_responses(source, base, checkpoint))
@@ -411,6 +451,7 @@ def stream_land_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_upsert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bar history kept current from a stream of the landed records."""
     base, checkpoint = _stream_dirs(spark, "upsert-history")
     source = _landed_replay(spark, tables_dir, base)
     stream_jobs.run_until_done(stream_jobs.upsert_history(source, base, checkpoint))
@@ -418,6 +459,7 @@ def stream_upsert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running per-snapshot violation counts kept from a stream of the landed records."""
     base, checkpoint = _stream_dirs(spark, "quality-counts")
     source = _landed_replay(spark, tables_dir, base)
     stream_jobs.run_until_done(stream_jobs.quality_counts(source, f"{base}/counts", checkpoint))
@@ -425,6 +467,7 @@ def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_fetch_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and distinct symbols per hour of fetch time, from a windowed stream."""
     base, checkpoint = _stream_dirs(spark, "fetch-counts")
     source = _landed_replay(spark, tables_dir, base)
     stream_jobs.run_until_done(stream_jobs.fetch_counts_hourly(source, base, checkpoint))
@@ -447,6 +490,7 @@ def stream_restart_from_checkpoint(spark: SparkSession, tables_dir: str, stop_af
 
 
 def correlated_symbol_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of symbols whose daily returns correlate at 0.9 or more over 60+ shared dates."""
     ensure_checkpoint_dir(spark)
     return correlation.correlated_symbol_groups(daily_returns(spark, tables_dir))
 
@@ -460,15 +504,18 @@ def next_day_direction_model(spark: SparkSession, tables_dir: str, holdout_days:
 
 
 def bar_anomaly_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every deduplicated bar scored by how unusual its return, range and volume are for its symbol."""
     ensure_checkpoint_dir(spark)
     return ml_models.bar_anomalies(_deduped(spark, tables_dir))
 
 
 def symbol_return_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    """Symbols clustered (k-means) by return, volatility, range and volume profiles."""
     ensure_checkpoint_dir(spark)
     return ml_models.return_clusters(_deduped(spark, tables_dir), k)
 
 
 def volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next-weekday volume per symbol from a pooled regression on lagged log volumes."""
     ensure_checkpoint_dir(spark)
     return ml_models.volume_forecast(_deduped(spark, tables_dir))
