@@ -167,3 +167,11 @@ def test_load_time_ignores_session_time_zone(spark, scratch_dir):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert row.loaded_at == run_ts
     assert row.fetched_at == dt.datetime(2024, 3, 4, 6, 30)
+
+
+def test_fetch_and_land_can_skip_malformed(spark, scratch_dir):
+    mixed = responses(spark, [(1, body({"2024-03-01": bar()}), "ok", 1), (3, "<html>oops</html>", "not_json", 0),
+                              (5, body({"2024-03-01": bar(v="1.5")}), "bad_bar", 1)])
+    landed, report = ingest.fetch_and_land(spark, mixed, scratch_dir, on_malformed="skip")
+    assert report.records == 1
+    assert sorted(report.skipped) == [("ABCDE", "bad_bar"), ("ABCDE", "not_json")]
