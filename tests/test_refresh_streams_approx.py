@@ -81,7 +81,9 @@ def test_stream_quarantine_keeps_outcomes(spark, sf001, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == quarantined.count()
 
 
-def test_approx_distinct_within_five_percent(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_approx_distinct_within_five_percent(spark, data_dir, scale):
+    sf001 = f"{data_dir}/{scale}"
     approx = {r.snapshot_date: r.approx_symbols for r in jobs.approx_distinct_symbols_by_snapshot(spark, sf001).collect()}
     exact = {r.snapshot_date: r.symbols for r in jobs.landing_report(spark, sf001).collect()}
     assert approx.keys() == exact.keys()
@@ -89,7 +91,9 @@ def test_approx_distinct_within_five_percent(spark, sf001):
         assert abs(approx[k] - n) <= max(1, 0.05 * n)
 
 
-def test_heavy_symbols_bounds(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_heavy_symbols_bounds(spark, data_dir, scale):
+    sf001 = f"{data_dir}/{scale}"
     landed = spark.read.parquet(f"{sf001}/landed_bars.parquet")
     total = landed.count()
     exact = {r.symbol: r["count"] for r in landed.groupBy("symbol").count().collect()}
@@ -103,7 +107,9 @@ def test_heavy_symbols_bounds(spark, sf001):
         assert abs(n - exact[s]) <= 0.001 * total
 
 
-def test_close_percentiles_within_rank_error(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_close_percentiles_within_rank_error(spark, data_dir, scale):
+    sf001 = f"{data_dir}/{scale}"
     staged = jobs._staged(spark, sf001)
     closes = {}
     for r in staged.select("symbol", "close").collect():
@@ -118,7 +124,9 @@ def test_close_percentiles_within_rank_error(spark, sf001):
             assert min(abs(k - target) for k in ranks) <= 0.01 * n + 1
 
 
-def test_sample_sizes(spark, sf001):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_sample_sizes(spark, data_dir, scale):
+    sf001 = f"{data_dir}/{scale}"
     staged = jobs._staged(spark, sf001)
     sample = jobs.sample_bars_by_symbol(spark, sf001)
     counts = {r.symbol: r["count"] for r in staged.groupBy("symbol").count().collect()}
