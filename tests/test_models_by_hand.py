@@ -167,3 +167,18 @@ def test_enforced_full_suite_names_failures(spark, sf001):
 
     with pytest.raises(quality.QualityGateError, match="dq_symbol_set"):
         jobs.validate_raw_full(spark, sf001, enforce=True)
+
+
+def test_clean_bars_pass_every_check(spark):
+    # Made-up clean bars: the five expected symbols, 60 weekdays each, valid prices.
+    rows = []
+    for k, s in enumerate(quality.EXPECTED_SYMBOLS):
+        for i in range(60):
+            p = D("10") + D(k) + D(i) / 100
+            rows.append((s, day("2024-01-01") + dt.timedelta(days=i), p, p + 1, p - 1, p + D("0.5"), 1000 + i))
+    raw = raw_rows(spark, rows)
+    full = quality.validate_raw_full(raw).collect()
+    daily = quality.validate_raw_daily(raw).collect()
+    assert len(full) == 14 and all(r.passed for r in full)
+    assert len(daily) == 8 and all(r.passed for r in daily)
+    quality.enforce_gate(quality.validate_raw_daily(raw))
