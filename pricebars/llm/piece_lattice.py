@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
+#: Vocabularies give pieces that no merge leads to about minus a thousand million.
+UNSCORED = -1e8
 N_BEST = 2
 #: Stretches whose segmentations a task remembers before it starts anew.
 REMEMBERED = 150_000
@@ -39,14 +41,17 @@ class PieceLattice:
         self.pieces, self.n_best = pieces, n_best
         self.byte_ids, self.values = byte_ids, {i: b for b, i in enumerate(byte_ids)}
         skip = set(byte_ids)
+        # Spaces alone have no learned score; they rank below all pieces that have one.
+        least = min((s for i, s in enumerate(scores) if pieces[i] and i not in skip and s > UNSCORED), default=0.0)
+        scores = [max(s, least - 1.0) for s in scores]
         # Pieces with a space after another character never occur within a stretch.
         self.index = {
             p.replace(SPACE, " "): (i, scores[i])
             for i, p in enumerate(pieces)
-            if p and i not in skip and scores[i] != float("-inf") and SPACE not in p.lstrip(SPACE)
+            if p and i not in skip and SPACE not in p.lstrip(SPACE)
         }
         self.longest = max(map(len, self.index), default=1)
-        self.byte_score = min((s for _, s in self.index.values()), default=0.0) - 10.0
+        self.byte_score = least - 10.0
         self.known: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
 
     @classmethod

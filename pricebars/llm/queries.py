@@ -4,8 +4,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricebars.llm import quality_rules
-from pricebars.llm.storage import read_table
+from pricebars.llm import decontamination, license_digests, main_text, piece_lattice, quality_rules, toxicity, warc
+from pricebars.llm.storage import make_folder, new_folder, read_table
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages as WARC archives and report every record as read back from them."""
+    folder = make_folder(spark, new_folder(spark, "archives"))
+    manifest = warc.write_archives(read_table(spark, tables_dir, "pages"), folder)
+    return warc.read_archives(manifest, folder)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the benchmark items that documents hold, in whatever order of their parts."""
+    return decontamination.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    return main_text.extract_main_text(read_table(spark, tables_dir, "pages"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Encode every document with SentencePiece pieces and check that decoding restores it."""
+    return piece_lattice.encode_texts(read_table(spark, tables_dir, "documents"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's toxicity by a model trained on four fifths of the labels."""
+    docs = read_table(spark, tables_dir, "documents")
+    return toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels")))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the known licences and licence notices in all documents."""
+    return license_digests.scan_licenses(read_table(spark, tables_dir, "documents"), license_digests.known_licenses(spark))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
