@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricebars.llm import decontamination, license_digests, main_text, piece_lattice, quality_rules, toxicity, warc
+from pricebars.llm import decontamination, license_digests, main_text, piece_lattice, quality_rules, suffix_dedup, toxicity, warc
 from pricebars.llm.storage import make_folder, new_folder, read_table
 
 
@@ -46,3 +46,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     rules = quality_rules.fit_quality_rules(docs, read_table(spark, tables_dir, "labels"))
     return quality_rules.apply_quality_rules(docs, rules)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove from every document the 100-byte strings that stand earlier in the corpus."""
+    return suffix_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
