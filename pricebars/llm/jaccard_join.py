@@ -210,3 +210,9 @@ def link_similar(docs: DataFrame) -> DataFrame:
         .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
         .unionByName(docs.where("doc_id is null").select("doc_id", F.lit(None).cast("long").alias("n_shingles"), F.col("doc_id").alias("component_id")))
     )
+
+
+def drop_similar(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns, without those linked to a smaller doc_id."""
+    later = link_similar(docs).where("component_id <> doc_id").select("doc_id").distinct()
+    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricebars.llm import decontamination, license_digests, main_text, piece_lattice, quality_rules, suffix_dedup, toxicity, warc
+from pricebars.llm import decontamination, jaccard_join, license_digests, main_text, passage_chains, piece_lattice, quality_rules, suffix_dedup, toxicity, warc
 from pricebars.llm.storage import make_folder, new_folder, read_table
 
 
@@ -51,3 +51,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove from every document the 100-byte strings that stand earlier in the corpus."""
     return suffix_dedup.remove_repeats(read_table(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group documents that are linked by similar sets of five-word shingles."""
+    return jaccard_join.link_similar(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the fuzzy passages of every document that an earlier document holds, and cut them out."""
+    return passage_chains.remove_repeated_passages(read_table(spark, tables_dir, "documents"))

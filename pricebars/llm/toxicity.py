@@ -177,30 +177,42 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
     return train([r.text for r in rows], np.array([r.toxic == 1 for r in rows], bool))
 
 
+def _batch_scores(model: ToxicityModel, texts: list[str | None]) -> np.ndarray:
+    scores, start, chars = [np.zeros(0)], 0, 0
+    for end, text in enumerate(texts, 1):
+        chars += len(text or "")
+        if chars >= SLICE_CHARS or end == len(texts):
+            scores.append(model.scores([t or "" for t in texts[start:end]]))
+            start, chars = end, 0
+    return np.concatenate(scores)
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """doc_id, held_out, score and predicted for every row of ``docs`` (doc_id, text).
 
-    The score reads the whole text and nothing else. Null and empty texts get the
-    score of a text without words; repeated rows are scored alike.
+    The score reads the whole text and nothing else. Null and empty texts get a score
+    near 0; repeated rows are scored alike.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").fill_null("").to_pylist()
-            scores, start, chars = [], 0, 0
-            for end, text in enumerate(texts, 1):
-                chars += len(text)
-                if chars >= SLICE_CHARS or end == len(texts):
-                    scores.append(shared.value.scores(texts[start:end]))
-                    start, chars = end, 0
-            if scores:
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), batch.column("held_out"), pa.array(np.concatenate(scores))],
-                    ["doc_id", "held_out", "score"],
-                )
+            scores = _batch_scores(shared.value, batch.column("text").to_pylist())
+            columns = [batch.column("doc_id"), batch.column("held_out"), pa.array(scores)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows = docs.select("doc_id", is_held_out().alias("held_out"), "text")
     scored = rows.mapInArrow(score, f"doc_id {kind}, held_out boolean, score double")
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs``, all columns, that the model does not find toxic."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_batch_scores(shared.value, batch.column("text").to_pylist()) < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
