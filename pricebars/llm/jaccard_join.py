@@ -4,11 +4,12 @@ Two documents link when their shingle sets have a Jaccard similarity of 0.75 or
 All sets are sorted in one order, shingles known to be frequent last. Linked sets then
 share a shingle among the first quarter of either, so only these count as tokens.
 
-Documents are partitioned into groups of similar ones: at first each with the smallest
-document that it shares most tokens with, then by the links found so far. The matrix
-holds which tokens occur in each group. A document's tokens in a group bound how much it
-can share with any member; only groups that reach the needed overlap are opened, and
-only their members are compared in full. Members of one component need no comparing.
+Documents are partitioned into groups of similar ones: those that share most tokens with
+the same smallest document, cut into groups of bounded size. The matrix holds which
+tokens occur in each group. A document's tokens in a group bound how much it can share
+with any member; only groups that reach the needed overlap are opened, and the document
+is compared with their members in full. Documents that links connect already are not
+compared again.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ WORDS = 5
 PART, WHOLE = 75, 100
 #: At most this many shingles are sent to all tasks as frequent ones.
 FREQUENT = 500_000
+#: Documents in a group at most.
+GROUP_SIZE = 64
 _TOP = np.uint64(1 << 62)
 
 
@@ -154,33 +157,82 @@ def _needed(x: Column, y: Column) -> Column:
     return F.ceil(PART * (x + y) / (PART + WHOLE))
 
 
-def _open_pairs(posts: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of documents in different groups that may be linked, through the matrix."""
-    posts = posts.join(groups, "doc_id", "left").withColumn("group", F.coalesce("component_id", "doc_id")).drop("component_id")
-    # Tokens of a single group open nothing.
-    spans = posts.groupBy("token").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+def _opened_groups(posts: DataFrame, groups: DataFrame) -> DataFrame:
+    """(doc_id, group) where the matrix leaves room for a link to another component.
+
+    ``groups`` has doc_id, component_id and group.
+    """
+    posts = posts.join(groups, "doc_id")
+    # Tokens of a single component open nothing.
+    spans = posts.groupBy("token").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low <> high")
     posts = stored(posts.join(spans.select("token"), "token"), "open-tokens")
-    sizes = posts.groupBy("group").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    sizes = posts.groupBy("group").agg(
+        F.min("size").alias("least"), F.max("size").alias("most"),
+        F.min("component_id").alias("low"), F.max("component_id").alias("high"),
+    )
     matrix = posts.select("token", "group").distinct().join(sizes, "group")
+    queries = posts.select("token", "doc_id", "place", "size", "component_id", F.col("group").alias("own"))
     similar = (WHOLE * F.col("most") >= PART * F.col("size")) & (PART * F.col("least") <= WHOLE * F.col("size"))
-    queries = posts.select("token", "doc_id", "place", "size", F.col("group").alias("own"))
+    other = (F.col("own") <= F.col("group")) & ((F.col("low") != F.col("component_id")) | (F.col("high") != F.col("component_id")))
     # Beyond the last token found, at most the rest of the document can be shared.
-    opened = (
-        queries.join(matrix, "token").where(similar & (F.col("own") < F.col("group")))
-        .groupBy("doc_id", "group").agg(F.count(F.lit(1)).alias("n"), F.max("place").alias("last"), F.first("size").alias("size"), F.first("least").alias("least"))
-        .where(F.col("n") + F.col("size") - F.col("last") - 1 >= _needed(F.col("size"), F.greatest("least", F.ceil(PART * F.col("size") / WHOLE))))
-        .select(F.col("doc_id").alias("a"), "group")
-    )
-    mine = posts.select("token", F.col("doc_id").alias("a"), F.col("place").alias("place_a"), F.col("size").alias("size_a"))
-    members = posts.select("token", "group", F.col("doc_id").alias("b"), F.col("place").alias("place_b"), F.col("size").alias("size_b"))
-    rest = F.least(F.col("size_a") - F.col("last_a"), F.col("size_b") - F.col("last_b")) - 1
+    least = F.greatest("least", F.ceil(PART * F.col("size") / WHOLE))
     return (
-        mine.join(opened, "a").join(members, ["token", "group"])
-        .where((WHOLE * F.col("size_a") >= PART * F.col("size_b")) & (WHOLE * F.col("size_b") >= PART * F.col("size_a")))
-        .groupBy("a", "b").agg(F.count(F.lit(1)).alias("n"), F.max("place_a").alias("last_a"), F.max("place_b").alias("last_b"), F.first("size_a").alias("size_a"), F.first("size_b").alias("size_b"))
-        .where(F.col("n") + rest >= _needed(F.col("size_a"), F.col("size_b")))
-        .select("a", "b")
+        queries.join(matrix, "token").where(similar & other)
+        .groupBy("doc_id", "group")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("place").alias("last"), F.first("size").alias("size"), F.first("least").alias("least"))
+        .where(F.col("n") + F.col("size") - F.col("last") - 1 >= _needed(F.col("size"), least))
+        .select("doc_id", "group")
+    )
+
+
+def _linked_in_groups(opened: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between components, from comparing documents with the groups they opened.
+
+    Every pair of components that a group can link gets a chain of links, not all pairs.
+    """
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    used = groups.join(opened.select("group").distinct(), "group")
+    rows = used.select("group", F.lit(0).alias("asks"), "doc_id", "component_id").union(
+        opened.join(groups.select("doc_id", "component_id"), "doc_id").select("group", F.lit(1).alias("asks"), "doc_id", "component_id")
     )
+    # Members come first, then the documents to compare them with, one after the other.
+    rows = rows.join(texts, "doc_id").select("doc_id", "text", "group", "asks", "component_id")
+    rows = rows.repartition("group").sortWithinPartitions("group", "asks", "doc_id")
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, parent = None, {}
+
+        def root(x: int) -> int:
+            while parent.setdefault(x, x) != x:
+                x = parent[x]
+            return x
+
+        for batch in batches:
+            found, at = [], 0
+            keys, asks, components = (batch.column(c).to_pylist() for c in ("group", "asks", "component_id"))
+            for part in slices([batch.select(["doc_id", "text"])]):
+                for doc_id, own in zip(part.ids.tolist(), shingle_sets(part)):
+                    if keys[at] != group:
+                        group, parent, members, merged = keys[at], {}, [], None
+                    if not asks[at]:
+                        members.append((doc_id, components[at], own))
+                    elif len(own):
+                        if merged is None:
+                            merged = np.concatenate([m[2] for m in members])
+                            sizes = np.array([len(m[2]) for m in members])
+                            starts = np.cumsum(sizes) - sizes
+                        near = own[np.minimum(np.searchsorted(own, merged), len(own) - 1)] == merged
+                        both = np.add.reduceat(near.astype(np.int64), starts)
+                        for k in np.flatnonzero(WHOLE * both >= PART * (sizes + len(own) - both)).tolist():
+                            mine, other = root(components[at]), root(members[k][1])
+                            if mine != other:
+                                parent[mine] = other
+                                found.append((doc_id, members[k][0]))
+                    at += 1
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(c, batch.column("doc_id").type) for c in zip(*found)], ["a", "b"])
+
+    return rows.mapInArrow(compare, f"a {kind}, b {kind}")
 
 
 def link_similar(docs: DataFrame) -> DataFrame:
@@ -199,11 +251,17 @@ def link_similar(docs: DataFrame) -> DataFrame:
     compared = stored(texts.join(live, "doc_id").dropDuplicates(["doc_id"]), "compared-texts")
     # First groups: each document with the leader of most of its tokens.
     near = posts.where("leader <> doc_id").groupBy("doc_id", "leader").count()
-    near = near.groupBy("doc_id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader"))
+    near = stored(near.groupBy("doc_id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader")), "leaders")
     links = stored(_linked(near.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")), compared), "first-links")
     twins = rows.where("twin is not null").select(F.col("doc_id").alias("a"), F.col("twin").alias("b"))
-    groups = connected(links)
-    others = stored(_linked(_open_pairs(posts, groups), compared), "other-links")
+    joined = live.join(near, "doc_id", "left").withColumn("leader", F.coalesce("leader", "doc_id"))
+    joined = joined.join(connected(links), "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    sizes = rows.groupBy("doc_id").agg(F.max("n_shingles").alias("size"))
+    order = F.row_number().over(Window.partitionBy("leader").orderBy("component_id", "size", "doc_id"))
+    group = F.struct("leader", F.floor((order - 1) / GROUP_SIZE).alias("part"))
+    groups = stored(joined.join(sizes, "doc_id").select("doc_id", "component_id", F.xxhash64(group).alias("group")), "groups")
+    opened = stored(_opened_groups(posts, groups), "opened-groups")
+    others = stored(_linked_in_groups(opened, groups, compared), "other-links")
     components = connected(links.union(others).union(twins))
     return (
         rows.join(components, "doc_id", "left")
