@@ -22,13 +22,13 @@ SYMBOLS = "#*$%&|<>"
 
 #: What the rules may test; all are ratios, so one threshold serves short and long texts.
 FEATURES = {
-    "symbols_per_word": F.col("n_symbols") / F.greatest(F.col("n_words"), F.lit(1)),
-    "repeated_share": F.col("n_repeat_words") / F.greatest(F.col("n_words"), F.lit(1)),
-    "duplicate_lines_per_word": F.col("n_dup_lines") / F.greatest(F.col("n_words"), F.lit(1)),
-    "chars_per_word": F.col("word_chars") / F.greatest(F.col("n_words"), F.lit(1)),
-    "upper_share": F.col("n_upper") / F.greatest(F.col("word_chars"), F.lit(1)),
-    "marks_per_word": F.col("n_marks") / F.greatest(F.col("n_words"), F.lit(1)),
-    "digit_share": F.col("n_digits") / F.greatest(F.col("word_chars"), F.lit(1)),
+    "symbols_per_word": "n_symbols / greatest(n_words, 1)",
+    "repeated_share": "n_repeat_words / greatest(n_words, 1)",
+    "duplicate_lines_per_word": "n_dup_lines / greatest(n_words, 1)",
+    "chars_per_word": "word_chars / greatest(n_words, 1)",
+    "upper_share": "n_upper / greatest(word_chars, 1)",
+    "marks_per_word": "n_marks / greatest(n_words, 1)",
+    "digit_share": "n_digits / greatest(word_chars, 1)",
 }
 
 
@@ -42,7 +42,7 @@ class Test:
         return x[self.feature] > self.threshold if self.above else x[self.feature] <= self.threshold
 
     def column(self) -> Column:
-        value = FEATURES[self.feature]
+        value = F.expr(FEATURES[self.feature])
         return value > self.threshold if self.above else value <= self.threshold
 
 
@@ -186,7 +186,7 @@ def fit_quality_rules(docs: DataFrame, labels: DataFrame, sample_rows: int = SAM
     rows = (
         text_statistics(docs.join(F.broadcast(chosen), "doc_id", "left_semi"))
         .join(chosen, "doc_id")
-        .select("doc_id", "quality", *(value.cast("double").alias(name) for name, value in FEATURES.items()))
+        .select("doc_id", "quality", *(F.expr(value).cast("double").alias(name) for name, value in FEATURES.items()))
         .collect()
     )
     rows.sort(key=lambda r: (r.doc_id, r.quality))
