@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from itertools import chain
+from operator import itemgetter
 
 import pyarrow as pa
 import sentencepiece
@@ -24,8 +25,8 @@ SPACE = "▁"
 #: Vocabularies give pieces that no merge leads to about minus a thousand million.
 UNSCORED = -1e8
 N_BEST = 2
-#: Stretches whose segmentations a task remembers before it starts anew.
-REMEMBERED = 150_000
+#: Stretches whose segmentations a task remembers, once among the recent and once among the older ones.
+REMEMBERED = 250_000
 SLICE_CHARS = 1_000_000
 _STRETCH = re.compile(r" *[^ ]+| +")
 
@@ -52,7 +53,8 @@ class PieceLattice:
         }
         self.longest = max(map(len, self.index), default=1)
         self.byte_score = least - 10.0
-        self.known: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
+        self.known: dict[str, tuple[float, tuple[int, ...], float, list[float]]] = {}
+        self.older: dict[str, tuple[float, tuple[int, ...], float, list[float]]] = {}
 
     @classmethod
     def load(cls, path: str, n_best: int = N_BEST) -> PieceLattice:
@@ -63,49 +65,68 @@ class PieceLattice:
         bytes_ = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         return cls(pieces, [model.get_score(i) for i in range(size)], bytes_, n_best)
 
-    def _edges(self, text: str) -> tuple[list[list[tuple[int, float, tuple[int, ...]]]], list[float]]:
-        """Incoming edges (start, score, ids) of every place, and the best score up to it."""
-        into: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(len(text) + 1)]
-        best = [0.0] + [float("-inf")] * len(text)
-        get = self.index.get
-        for i in range(len(text)):
-            here = best[i]
-            for j in range(i + 1, min(i + self.longest, len(text)) + 1):
+    def _starts(self, text: str) -> list[list[tuple[int | tuple[int, ...], int, float]]]:
+        """For every place, the pieces that begin there as (id or byte ids, end, score)."""
+        get, longest, size = self.index.get, self.longest, len(text)
+        out = []
+        for i in range(size):
+            here = []
+            for j in range(i + 1, min(i + longest, size) + 1):
                 piece = get(text[i:j])
-                if piece:
-                    into[j].append((i, piece[1], (piece[0],)))
-                    if here + piece[1] > best[j]:
-                        best[j] = here + piece[1]
-                elif j == i + 1:
-                    ids = tuple(self.byte_ids[b] for b in text[i].encode("utf-8", "surrogatepass"))
-                    score = self.byte_score * len(ids)
-                    into[j].append((i, score, ids))
-                    best[j] = max(best[j], here + score)
-        return into, best
+                if piece is not None:
+                    here.append((piece[0], j, piece[1]))
+            if not here or here[0][1] != i + 1:
+                ids = tuple(self.byte_ids[b] for b in text[i].encode("utf-8", "surrogatepass"))
+                here.append((ids, i + 1, self.byte_score * len(ids)))
+            out.append(here)
+        return out
 
     def search(self, stretch: str) -> list[tuple[float, tuple[int, ...]]]:
-        """The N best segmentations of one stretch, best first; ties go to smaller ids."""
-        into, best = self._edges(stretch)
-        # An entry: minus the score of the best full path through it, then the path so far.
-        heap = [(-best[-1], (), len(stretch), 0.0)]
+        """The N best segmentations of one stretch, best first."""
+        size = len(stretch)
+        best = [0.0] + [float("-inf")] * size
+        into: list[list[tuple[int, float, int | tuple[int, ...]]]] = [[] for _ in range(size + 1)]
+        for i, here in enumerate(self._starts(stretch)):
+            score = best[i]
+            for ids, j, own in here:
+                into[j].append((i, own, ids))
+                if score + own > best[j]:
+                    best[j] = score + own
+        # An entry: what its best full path loses against the best of all, a number to
+        # break ties, its place, its score from there to the end, and its pieces so far.
+        heap: list[tuple] = [(0.0, 0, size, 0.0, None)]
         found: list[tuple[float, tuple[int, ...]]] = []
+        top, number, push, pop = best[size], 0, heapq.heappush, heapq.heappop
         while heap and len(found) < self.n_best:
-            total, ids, at, done = heapq.heappop(heap)
+            loss, _, at, done, path = pop(heap)
             if at == 0:
-                found.append((-total, ids))
+                ids: list[int] = []
+                while path:
+                    own, path = path
+                    ids.extend(own) if type(own) is tuple else ids.append(own)
+                found.append((top - loss, tuple(ids)))
                 continue
-            for start, score, own in into[at]:
-                heapq.heappush(heap, (-(best[start] + score + done), own + ids, start, done + score))
+            for start, own, ids in into[at]:
+                number += 1
+                push(heap, (top - best[start] - own - done, number, start, done + own, (ids, path)))
         return found
 
-    def _stretches(self, text: str) -> list[list[tuple[float, tuple[int, ...]]]]:
+    def _stretches(self, text: str) -> list[tuple[float, tuple[int, ...], float, list[float]]]:
+        """For every stretch: best score, its pieces, what the next best loses, and all losses."""
         known, out = self.known, []
         for stretch in _STRETCH.findall(" " + text):
             found = known.get(stretch)
             if found is None:
+                # What was used since the last change of generations stays.
+                found = self.older.get(stretch)
+                if found is None:
+                    options = self.search(stretch)
+                    losses = [options[0][0] - score for score, _ in options]
+                    found = (*options[0], losses[1] if len(losses) > 1 else float("inf"), losses)
                 if len(known) >= REMEMBERED:
-                    known.clear()
-                found = known[stretch] = self.search(stretch)
+                    self.older, known = known, {}
+                    self.known = known
+                known[stretch] = found
             out.append(found)
         return out
 
@@ -114,13 +135,11 @@ class PieceLattice:
         if not text:
             return [], [0.0]
         found = self._stretches(text)
-        ids = list(chain.from_iterable([f[0][1] for f in found]))
-        total = sum([f[0][0] for f in found])
+        ids = list(chain.from_iterable([f[1] for f in found]))
+        total = sum([f[0] for f in found])
         # The N best texts differ from the best only in the N - 1 stretches that lose least.
-        near = heapq.nsmallest(self.n_best - 1, (f for f in found if len(f) > 1), key=lambda f: f[0][0] - f[1][0])
         losses = [0.0]
-        for options in near:
-            own = [options[0][0] - score for score, _ in options]
+        for _, _, _, own in heapq.nsmallest(self.n_best - 1, found, key=itemgetter(2)):
             losses = heapq.nsmallest(self.n_best, (a + b for a in losses for b in own))
         return ids, [total - x for x in losses]
 
