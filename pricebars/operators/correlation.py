@@ -118,7 +118,7 @@ def pair_correlations(returns: DataFrame, block: int = 256, chunk_days: int = 36
     return named.select("symbol_a", "symbol_b", F.col("n").alias("shared"), corr.alias("corr"))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(node, label) where label is the least node of the node's component.
 
     Each round gives every node the least label among itself and its
@@ -130,7 +130,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
     ).distinct().checkpoint()
     labels = both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = both.join(labels, both.src == labels.node).select(F.col("dst").alias("node"), F.col("label"))
         spread = labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
         # Pointer jumping: a node also takes its label's label, so long chains
@@ -145,7 +145,6 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = new
         if changed == 0:
             return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def correlated_symbol_groups(returns: DataFrame, threshold: float = 0.9, min_shared: int = 60) -> DataFrame:
@@ -158,5 +157,5 @@ def correlated_symbol_groups(returns: DataFrame, threshold: float = 0.9, min_sha
         F.col("symbol_a").alias("a"), F.col("symbol_b").alias("b")
     )
     comps = connected_components(edges)
-    sized = comps.withColumn("group_size", F.count(F.lit(1)).over(Window.partitionBy("label")))
+    sized = comps.join(comps.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")), "label")
     return sized.select(F.col("node").alias("symbol"), F.col("label").alias("group_id"), "group_size")

@@ -85,11 +85,6 @@ def next_day_direction(bars: DataFrame, cut: dt.date) -> DataFrame:
     )
 
 
-def _robust_z(value: str, stats: str) -> F.Column:
-    med, mad = F.col(f"{stats}.med"), F.col(f"{stats}.mad")
-    return F.when(mad > 0, F.abs(F.col(value) - med) / (F.lit(1.4826) * mad))
-
-
 def bar_anomalies(bars: DataFrame, threshold: float = 6.0, accuracy: int = 10_000) -> DataFrame:
     """Score every deduplicated bar by how far its return, range and log volume lie
     from the symbol's median, in robust standard deviations (1.4826 x MAD)."""

@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +26,19 @@ from pricebars.streaming import jobs as stream_jobs
 from pricebars.streaming.sources import replay_as_files, table_stream
 
 
+#: The date after which a bar date is an error, as in the quality checks.
+AS_OF = dt.date(2025, 1, 1)
+
+
 def dataset_root(spark: SparkSession, tables_dir: str) -> str:
     """The warehouse folder for tables built from one input folder.
 
     Stored tables persist across runs (a rerun replaces or re-applies), and
     runs over different input folders never mix.
     """
-    key = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:12]
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(tables_dir)
+    whole = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    key = hashlib.sha1(whole.encode()).hexdigest()[:12]
     return f"{ensure_checkpoint_dir(spark)}/datasets/{key}"
 
 
@@ -278,6 +283,17 @@ def fetch_and_land(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landed.select("symbol", "date", "open", "high", "low", "close", "volume", "fetched_at", "snapshot_date")
 
 
+def land_valid_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the latest well-formed response per symbol and day; store all others with their outcome."""
+    root = dataset_root(spark, tables_dir)
+    landed, rejected = ingest.land_valid_responses(
+        spark, tables.api_responses(spark, tables_dir), f"{root}/valid-landing", root
+    )
+    totals = landed.agg(F.count(F.lit(1)).alias("records"), F.count_distinct("symbol").alias("symbols")).first()
+    print(f"landed {totals.records} records for {totals.symbols} symbols; the rest is in table {rejected}")
+    return landed
+
+
 def landing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, distinct symbol texts and most rows of one symbol per landed snapshot date."""
     return landed_ops.landing_report(tables.landed_bars(spark, tables_dir))
@@ -352,10 +368,9 @@ def load_raw_snapshot(spark: SparkSession, tables_dir: str, run_date: str | None
     run_ts = run_ts or dt.datetime.combine(dt.date.fromisoformat(run_date), dt.time(6, 0))
     snapshot = landed.where(F.col("snapshot_date") == run_date)
     loaded = ingest.load_raw(spark, snapshot, run_ts, models.RAW_TABLE, dataset_root(spark, tables_dir))
-    counts = ingest.rows_per_symbol(loaded).collect()
-    print(f"loaded {sum(r['count'] for r in counts)} rows for {run_date}")
-    for r in counts[:50]:
-        print(f"  {r['symbol']}: {r['count']}")
+    report = warehouse.replace_table(spark, ingest.rows_per_symbol(loaded), models.LOAD_REPORT_TABLE, dataset_root(spark, tables_dir))
+    total = report.agg(F.sum("count")).first()[0]
+    print(f"loaded {total} rows for {run_date}; rows per symbol are in table {models.LOAD_REPORT_TABLE}")
     return loaded
 
 
@@ -495,11 +510,16 @@ def correlated_symbol_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return correlation.correlated_symbol_groups(daily_returns(spark, tables_dir))
 
 
-def next_day_direction_model(spark: SparkSession, tables_dir: str, holdout_days: int = 90) -> DataFrame:
-    """Train on bars older than the last ``holdout_days`` days; score the recent ones."""
+def next_day_direction_model(
+    spark: SparkSession, tables_dir: str, holdout_days: int = 90, as_of: dt.date = AS_OF
+) -> DataFrame:
+    """Train on bars older than the last ``holdout_days`` days; score the recent ones.
+
+    Bars dated after ``as_of`` are errors and take no part.
+    """
     ensure_checkpoint_dir(spark)
-    bars = _deduped(spark, tables_dir)
-    last = bars.where(F.col("date") <= F.current_date()).agg(F.max("date")).first()[0]
+    bars = _deduped(spark, tables_dir).where(F.col("date") <= F.lit(as_of))
+    last = bars.agg(F.max("date")).first()[0]
     return ml_models.next_day_direction(bars, last - dt.timedelta(days=holdout_days))
 
 
@@ -515,7 +535,10 @@ def symbol_return_clusters(spark: SparkSession, tables_dir: str, k: int = 4) ->
     return ml_models.return_clusters(_deduped(spark, tables_dir), k)
 
 
-def volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Next-weekday volume per symbol from a pooled regression on lagged log volumes."""
+def volume_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Next-weekday volume per symbol from a pooled regression on lagged log volumes.
+
+    Bars dated after ``as_of`` are errors and take no part.
+    """
     ensure_checkpoint_dir(spark)
-    return ml_models.volume_forecast(_deduped(spark, tables_dir))
+    return ml_models.volume_forecast(_deduped(spark, tables_dir).where(F.col("date") <= F.lit(as_of)))

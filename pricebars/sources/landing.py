@@ -29,19 +29,14 @@ class MissingSnapshotError(FileNotFoundError):
     """The requested run date has no landed snapshot."""
 
 
-FILES_PER_FOLDER = 8
+def _write(df: DataFrame, path: str, partitions: list[str]) -> None:
+    """Dynamic-overwrite JSON write, clustered by folder.
 
-
-def _write(df: DataFrame, path: str, partitions: list[str], files: int = FILES_PER_FOLDER) -> None:
-    """Dynamic-overwrite JSON write with at most ``files`` files per folder.
-
-    Rows are clustered by folder and spread over ``files`` hash buckets of the
-    symbol, so a large day is written by several tasks and a small one does
-    not scatter into many tiny files.
+    Spark sizes the writing tasks by data volume: a large day is split among
+    several, and small ones share a task.
     """
-    bucket = F.pmod(F.xxhash64("symbol"), F.lit(files))
     (
-        df.repartition(*[F.col(p) for p in partitions], bucket)
+        df.hint("rebalance", *partitions)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("ignoreNullFields", "false")

@@ -175,3 +175,35 @@ def test_fetch_and_land_can_skip_malformed(spark, scratch_dir):
     landed, report = ingest.fetch_and_land(spark, mixed, scratch_dir, on_malformed="skip")
     assert report.records == 1
     assert sorted(report.skipped) == [("ABCDE", "bad_bar"), ("ABCDE", "not_json")]
+
+
+def _body(date: str, close: str = "2.0") -> str:
+    # Made up for the test.
+    bar = f'{{"1. open": "1.0", "2. high": "3.0", "3. low": "0.5", "4. close": "{close}", "5. volume": "7"}}'
+    return f'{{"Meta Data": {{}}, "Time Series (Daily)": {{"{date}": {bar}}}}}'
+
+
+def test_numbers_and_bodies_end_where_they_should(spark):
+    bodies = [_body("2024-01-02"), _body("2024-01-02") + " \n", _body("2024-01-02") + " trailing", _body("2024-01-02", "1.5\\n")]
+    rows = spark.createDataFrame([(i, "A", b) for i, b in enumerate(bodies)], "request_id long, symbol string, body string")
+    got = {r.request_id: r.outcome for r in payloads.classify_responses(rows).collect()}
+    assert got == {0: "ok", 1: "ok", 2: "not_json", 3: "bad_bar"}
+
+
+def test_columns_that_appear_late_are_listed(spark, scratch_dir):
+    records = ['{"symbol": "A", "close": 1.5}'] * 1200 + ['{"symbol": "A", "close": 1.5, "dividend": 2}']
+    folder = f"{scratch_dir}/records"
+    spark.createDataFrame([(r,) for r in records], "value string").coalesce(1).write.text(f"{folder}/snapshot_date=2024-01-02")
+    listed = ingest.discover_schema(spark, folder, "late_columns").orderBy("position").collect()
+    assert [r.column_name for r in listed] == ["symbol", "close", "dividend"]
+
+
+def test_valid_responses_land_and_others_are_stored(spark, scratch_dir):
+    at = [dt.datetime(2024, 3, 1, h) for h in (8, 9, 10, 8)]
+    bodies = [_body("2024-02-29", "1.0"), _body("2024-02-29", "2.0"), "<html>", _body("2024-02-28")]
+    rows = [(i, i, "AB"[i == 3], at[i], 200, b) for i, b in enumerate(bodies)]
+    responses = spark.createDataFrame(rows, "request_id long, watch_id long, symbol string, requested_at timestamp_ntz, http_status int, body string")
+    for _ in range(2):
+        landed, rejected = ingest.land_valid_responses(spark, responses, f"{scratch_dir}/landing", scratch_dir)
+        assert sorted((r.symbol, r.close) for r in landed.collect()) == [("A", 2.0), ("B", 2.0)]
+        assert [(r.request_id, r.outcome) for r in spark.table(rejected).collect()] == [(2, "not_json")]

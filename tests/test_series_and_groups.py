@@ -172,7 +172,7 @@ def test_components_on_a_long_chain(spark, scratch_dir):
     # A chain n0-n1-...-n63 given in scrambled order, plus a separate pair.
     names = [f"n{i:02d}" for i in range(64)]
     edges = [(names[i + 1], names[i]) for i in range(63)] + [("x1", "x2")]
-    comps = correlation.connected_components(spark.createDataFrame(edges, "a string, b string"), max_rounds=12)
+    comps = correlation.connected_components(spark.createDataFrame(edges, "a string, b string"))
     labels = {r.node: r.label for r in comps.collect()}
     assert {labels[n] for n in names} == {"n00"}
     assert labels["x1"] == labels["x2"] == "x1"
