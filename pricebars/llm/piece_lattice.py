@@ -26,7 +26,7 @@ SPACE = "▁"
 UNSCORED = -1e8
 N_BEST = 2
 #: Stretches whose segmentations a task remembers, once among the recent and once among the older ones.
-REMEMBERED = 250_000
+REMEMBERED = 120_000
 SLICE_CHARS = 1_000_000
 _STRETCH = re.compile(r" *[^ ]+| +")
 
