@@ -1,7 +1,7 @@
 """SentencePiece encoding with N-best segmentations, and exact decoding.
 
-A text is cut into stretches of spaces followed by other characters; no piece of the
-vocabulary spans two of them. In each stretch, the forward Viterbi scores are an exact
+A text is cut between any two characters that stand side by side in no piece of the
+vocabulary, so no piece spans two of the stretches. In each stretch, the forward Viterbi scores are an exact
 heuristic for a backward A* search over the piece lattice, which finds its N best
 segmentations in order. The stretches' best alternatives combine to those of the text.
 """
@@ -9,12 +9,12 @@ segmentations in order. The stretches' best alternatives combine to those of the
 from __future__ import annotations
 
 import heapq
+import math
 import os
-import re
+from array import array
 from collections.abc import Iterator
-from itertools import chain
-from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -25,10 +25,9 @@ SPACE = "▁"
 #: Vocabularies give pieces that no merge leads to about minus a thousand million.
 UNSCORED = -1e8
 N_BEST = 2
-#: Stretches whose segmentations a task remembers, once among the recent and once among the older ones.
-REMEMBERED = 120_000
+#: A task forgets its segmentations before the text that follows this many different stretches.
+REMEMBERED = 500_000
 SLICE_CHARS = 1_000_000
-_STRETCH = re.compile(r" *[^ ]+| +")
 
 
 class PieceLattice:
@@ -39,22 +38,38 @@ class PieceLattice:
     """
 
     def __init__(self, pieces: list[str], scores: list[float], byte_ids: list[int], n_best: int = N_BEST):
-        self.pieces, self.n_best = pieces, n_best
-        self.byte_ids, self.values = byte_ids, {i: b for b, i in enumerate(byte_ids)}
+        self.n_best, self.byte_ids = n_best, byte_ids
+        #: What each piece stands for, in UTF-8.
+        self.raw = [p.replace(SPACE, " ").encode() for p in pieces]
+        for b, i in enumerate(byte_ids):
+            self.raw[i] = bytes((b,))
         skip = set(byte_ids)
         # Spaces alone have no learned score; they rank below all pieces that have one.
         least = min((s for i, s in enumerate(scores) if pieces[i] and i not in skip and s > UNSCORED), default=0.0)
         scores = [max(s, least - 1.0) for s in scores]
-        # Pieces with a space after another character never occur within a stretch.
-        self.index = {
-            p.replace(SPACE, " "): (i, scores[i])
-            for i, p in enumerate(pieces)
-            if p and i not in skip and SPACE not in p.lstrip(SPACE)
-        }
-        self.longest = max(map(len, self.index), default=1)
+        whole = {p.replace(SPACE, " "): (i, scores[i]) for i, p in enumerate(pieces) if p and i not in skip}
+        # Beginnings of pieces are there too, so that a search knows where to stop.
+        self.index = dict.fromkeys((p[:k] for p in whole for k in range(1, len(p))), ()) | whole
+        letters = sorted(set().union(*whole))
+        #: Numbers of the characters in pieces, 0 for all others, and which pairs of them stand side by side.
+        self.numbers = np.zeros(ord(max(letters, default=" ")) + 2, np.uint16)
+        self.numbers[[ord(c) for c in letters]] = np.arange(1, len(letters) + 1)
+        self.joined = np.zeros((len(letters) + 1, len(letters) + 1), bool)
+        for p in whole:
+            at = self.numbers[[ord(c) for c in p]]
+            self.joined[at[:-1], at[1:]] = True
         self.byte_score = least - 10.0
-        self.known: dict[str, tuple[float, tuple[int, ...], float, list[float]]] = {}
-        self.older: dict[str, tuple[float, tuple[int, ...], float, list[float]]] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all remembered segmentations.
+
+        Stretch k has the best score ``scores[k]``, the pieces from ``ends[k]`` to
+        ``ends[k + 1]``, and a row of ``losses``, what each of its N best loses.
+        """
+        self.known: dict[str, int] = {}
+        self.scores, self.losses = array("d"), array("d")
+        self.ids, self.ends = array("i"), array("q", [0])
 
     @classmethod
     def load(cls, path: str, n_best: int = N_BEST) -> PieceLattice:
@@ -65,93 +80,100 @@ class PieceLattice:
         bytes_ = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         return cls(pieces, [model.get_score(i) for i in range(size)], bytes_, n_best)
 
-    def _starts(self, text: str) -> list[list[tuple[int | tuple[int, ...], int, float]]]:
-        """For every place, the pieces that begin there as (id or byte ids, end, score)."""
-        get, longest, size = self.index.get, self.longest, len(text)
-        out = []
-        for i in range(size):
-            here = []
-            for j in range(i + 1, min(i + longest, size) + 1):
-                piece = get(text[i:j])
-                if piece is not None:
-                    here.append((piece[0], j, piece[1]))
-            if not here or here[0][1] != i + 1:
-                ids = tuple(self.byte_ids[b] for b in text[i].encode("utf-8", "surrogatepass"))
-                here.append((ids, i + 1, self.byte_score * len(ids)))
-            out.append(here)
-        return out
-
     def search(self, stretch: str) -> list[tuple[float, tuple[int, ...]]]:
         """The N best segmentations of one stretch, best first."""
-        size = len(stretch)
+        size, get = len(stretch), self.index.get
         best = [0.0] + [float("-inf")] * size
         into: list[list[tuple[int, float, int | tuple[int, ...]]]] = [[] for _ in range(size + 1)]
-        for i, here in enumerate(self._starts(stretch)):
-            score = best[i]
-            for ids, j, own in here:
-                into[j].append((i, own, ids))
-                if score + own > best[j]:
-                    best[j] = score + own
+        last = [(0, 0.0, ())] * (size + 1)
+        for i in range(size):
+            score, alone = best[i], True
+            for j in range(i + 1, size + 1):
+                piece = get(stretch[i:j])
+                if piece is None:
+                    break
+                if piece:
+                    step = (i, piece[1], piece[0])
+                    into[j].append(step)
+                    if score + piece[1] > best[j]:
+                        best[j], last[j] = score + piece[1], step
+                    if j == i + 1:
+                        alone = False
+            if alone:
+                ids = tuple([self.byte_ids[b] for b in stretch[i].encode("utf-8", "surrogatepass")])
+                step = (i, self.byte_score * len(ids), ids)
+                into[i + 1].append(step)
+                if score + step[1] > best[i + 1]:
+                    best[i + 1], last[i + 1] = score + step[1], step
         # An entry: what its best full path loses against the best of all, a number to
-        # break ties, its place, its score from there to the end, and its pieces so far.
-        heap: list[tuple] = [(0.0, 0, size, 0.0, None)]
+        # break ties, its place and its pieces from there to the end.
+        heap: list[tuple] = [(0.0, 0, size, None)]
         found: list[tuple[float, tuple[int, ...]]] = []
-        top, number, push, pop = best[size], 0, heapq.heappush, heapq.heappop
+        number = 0
         while heap and len(found) < self.n_best:
-            loss, _, at, done, path = pop(heap)
-            if at == 0:
-                ids: list[int] = []
-                while path:
-                    own, path = path
-                    ids.extend(own) if type(own) is tuple else ids.append(own)
-                found.append((top - loss, tuple(ids)))
-                continue
-            for start, own, ids in into[at]:
-                number += 1
-                push(heap, (top - best[start] - own - done, number, start, done + own, (ids, path)))
+            loss, _, at, path = heapq.heappop(heap)
+            more = len(found) + 1 < self.n_best
+            while at:
+                # The last step of the best way to a place loses nothing, so it is always next.
+                for step in into[at] if more else ():
+                    if step is not last[at]:
+                        number += 1
+                        start, own, ids = step
+                        heapq.heappush(heap, (loss + best[at] - best[start] - own, number, start, (ids, path)))
+                at, _, ids = last[at]
+                path = (ids, path)
+            pieces: list[int] = []
+            while path:
+                ids, path = path
+                pieces.extend(ids) if type(ids) is tuple else pieces.append(ids)
+            found.append((best[size] - loss, tuple(pieces)))
         return found
 
-    def _stretches(self, text: str) -> list[tuple[float, tuple[int, ...], float, list[float]]]:
-        """For every stretch: best score, its pieces, what the next best loses, and all losses."""
-        known, out = self.known, []
-        for stretch in _STRETCH.findall(" " + text):
-            found = known.get(stretch)
-            if found is None:
-                # What was used since the last change of generations stays.
-                found = self.older.get(stretch)
-                if found is None:
-                    options = self.search(stretch)
-                    losses = [options[0][0] - score for score, _ in options]
-                    found = (*options[0], losses[1] if len(losses) > 1 else float("inf"), losses)
-                if len(known) >= REMEMBERED:
-                    self.older, known = known, {}
-                    self.known = known
-                known[stretch] = found
-            out.append(found)
-        return out
-
-    def encode(self, text: str) -> tuple[list[int], list[float]]:
+    def _number(self, stretch: str) -> int:
+        """Where a stretch is remembered; it is segmented when first seen."""
+        number = self.known.get(stretch)
+        if number is None:
+            number = self.known[stretch] = len(self.known)
+            options = self.search(stretch)
+            self.scores.append(options[0][0])
+            self.ids.extend(options[0][1])
+            self.ends.append(len(self.ids))
+            self.losses.extend([options[0][0] - score for score, _ in options])
+            self.losses.extend([math.inf] * (self.n_best - len(options)))
+        return number
+
+    def encode(self, text: str) -> tuple[np.ndarray, list[float]]:
         """Ids of the best segmentation of a text, and the scores of its N best, falling."""
         if not text:
-            return [], [0.0]
-        found = self._stretches(text)
-        ids = list(chain.from_iterable([f[1] for f in found]))
-        total = sum([f[0] for f in found])
+            return np.zeros(0, np.int32), [0.0]
+        if len(self.known) >= REMEMBERED:
+            self.forget()
+        text = " " + text
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        letters = self.numbers[np.minimum(codes, len(self.numbers) - 1)]
+        cuts = [0, *(np.flatnonzero(~self.joined[letters[:-1], letters[1:]]) + 1).tolist(), len(text)]
+        parts = [text[a:b] for a, b in zip(cuts, cuts[1:])]
+        numbers = list(map(self.known.get, parts))
+        for k in [k for k, number in enumerate(numbers) if number is None]:
+            numbers[k] = self._number(parts[k])
+        at = np.array(numbers)
+        ends = np.frombuffer(self.ends, np.int64)
+        counts = ends[at + 1] - ends[at]
+        shift = np.repeat(ends[at] - np.cumsum(counts) + counts, counts)
+        ids = np.frombuffer(self.ids, np.int32)[shift + np.arange(len(shift))]
         # The N best texts differ from the best only in the N - 1 stretches that lose least.
+        options = np.frombuffer(self.losses).reshape(-1, self.n_best)
         losses = [0.0]
-        for _, _, _, own in heapq.nsmallest(self.n_best - 1, found, key=itemgetter(2)):
-            losses = heapq.nsmallest(self.n_best, (a + b for a in losses for b in own))
+        if self.n_best > 1:
+            some = min(self.n_best - 1, len(at))
+            for k in at[np.argpartition(options[at, 1], some - 1)[:some]]:
+                losses = heapq.nsmallest(self.n_best, (a + b for a in losses for b in options[k].tolist() if b < math.inf))
+        total = float(np.frombuffer(self.scores)[at].sum())
         return ids, [total - x for x in losses]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded to ``ids``."""
-        values, pieces = self.values, self.pieces
-        if values.keys().isdisjoint(ids):
-            return "".join([pieces[i] for i in ids]).replace(SPACE, " ")[1:]
-        raw = b"".join(
-            [bytes((values[i],)) if i in values else pieces[i].replace(SPACE, " ").encode() for i in ids]
-        )
-        return raw.decode("utf-8", "surrogatepass")[1:]
+        return b"".join(map(self.raw.__getitem__, ids.tolist())).decode("utf-8", "surrogatepass")[1:]
 
 
 def encode_texts(docs: DataFrame, model_path: str | None = None, n_best: int = N_BEST) -> DataFrame:
@@ -172,7 +194,7 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, n_best: int = N
             for end, scalar in enumerate(batch.column(1), 1):
                 text = scalar.as_py() or ""
                 ids, scores = lattice.encode(text)
-                rows.append((pa.array(ids, pa.int32()), scores, lattice.decode(ids) == text))
+                rows.append((pa.array(ids), scores, lattice.decode(ids) == text))
                 chars += len(text)
                 if chars >= SLICE_CHARS or end == len(batch):
                     offsets = [0]

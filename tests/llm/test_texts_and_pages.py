@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 from collections import Counter
 
@@ -82,6 +83,25 @@ def test_best_segmentations_equal_brute_force():
         assert sum(scores[i] for i in ids) == pytest.approx(best[0])
 
 
+def test_segmentations_of_any_vocabulary_equal_brute_force():
+    rng = random.Random(3)
+    for _ in range(60):
+        known = {"".join(rng.choices("ab c", k=rng.randint(1, 4))): -float(rng.randint(1, 40)) for _ in range(12)}
+        pieces = [p.replace(" ", "▁") for p in known] + [f"<0x{b:02X}>" for b in range(256)]
+        lattice = piece_lattice.PieceLattice(pieces, [*known.values(), *[0.0] * 256], list(range(len(known), len(pieces))), n_best=3)
+
+        def every(text: str) -> list[float]:
+            if not text:
+                return [0.0]
+            steps = {p: s for p, s in known.items() if text.startswith(p)}
+            steps.setdefault(text[0], lattice.byte_score * len(text[0].encode()))
+            return sorted((s + x for p, s in steps.items() for x in every(text[len(p) :])), reverse=True)[:3]
+
+        text = "".join(rng.choices("ab cé", k=rng.randint(1, 9)))
+        ids, best = lattice.encode(text)
+        assert best == every(" " + text) and lattice.decode(ids) == text
+
+
 def test_pieces_round_trip(docs):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("no vocabulary files")
