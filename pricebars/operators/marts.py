@@ -1,16 +1,16 @@
 """Marts over staged bars: the daily summary with rolling frames and the scorecard.
 
 Both marts read staging. The summary mart uses one window specification
-(partition by symbol, order by date and price tie-breakers) so Spark plans a
-single exchange and a single sort for all four frames; symbols with a very
-large number of rows are framed in bounded segments instead. The scorecard is one
+(partition by symbol and segment of its days, order by date and price
+tie-breakers) so Spark plans a single sort for all four frames, and no task
+holds a whole large symbol. The scorecard is one
 ``groupBy('symbol')`` with partial aggregation before the shuffle, so a hot
 symbol costs no more than any other.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pricebars.functions.columns import DOWN, FLAT, UP, round_div
@@ -23,6 +23,9 @@ SHORT_FRAME = 7
 LONG_FRAME = 30
 YEAR_FRAME = 252
 
+# Rows of one symbol that a task frames at a time.
+SEGMENT_ROWS = 1_000_000
+
 
 def bar_order(date_col: str = "price_date") -> list[Column]:
     """Per-symbol row order: date, then close, high, low ascending, NULLs first.
@@ -32,8 +35,9 @@ def bar_order(date_col: str = "price_date") -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in (date_col, "close", "high", "low")]
 
 
-def symbol_window(date_col: str = "price_date"):
-    return Window.partitionBy("symbol").orderBy(*bar_order(date_col))
+def segment_window() -> WindowSpec:
+    """A symbol's rows in order, within one segment of its days."""
+    return Window.partitionBy("symbol", segments.SEG).orderBy(*bar_order())
 
 
 def _frames(w, short: int, long: int, year: int) -> list[Column]:
@@ -46,8 +50,19 @@ def _frames(w, short: int, long: int, year: int) -> list[Column]:
     ]
 
 
-# Symbols with more staged rows than this are framed segment by segment.
-HOT_SYMBOL_ROWS = 5_000_000
+def framed_segments(
+    staged: DataFrame,
+    short: int = SHORT_FRAME,
+    long: int = LONG_FRAME,
+    year: int = YEAR_FRAME,
+    segment_rows: int = SEGMENT_ROWS,
+) -> DataFrame:
+    """The rows of ``with_rolling_frames`` per segment, with the copies carried over from
+    earlier segments (``segments.COPY``) still there, for windows that look back further."""
+    w = segment_window()
+    cut = segments.segmented(staged, "symbol", "price_date", segment_rows, max(short, long, year))
+    row = F.row_number().over(w) + F.min(segments.BEFORE).over(w)
+    return cut.select("*", *_frames(w, short, long, year), row.alias("_row"))
 
 
 def with_rolling_frames(
@@ -55,44 +70,20 @@ def with_rolling_frames(
     short: int = SHORT_FRAME,
     long: int = LONG_FRAME,
     year: int = YEAR_FRAME,
-    hot_rows: int | None = None,
-    segment_rows: int = 1_000_000,
+    segment_rows: int = SEGMENT_ROWS,
 ) -> DataFrame:
     """Add moving averages of close over ``short``/``long`` rows, the rolling
     high/low over ``year`` rows, and ``_row``, the row's 1-based position in
     its symbol. Each frame ends at the current row; early rows use the shorter
     frame available.
-
-    With ``hot_rows`` set, symbols holding more rows than that are framed in
-    bounded segments (see ``operators.segments``); the rest use one window
-    partitioned by symbol. Both give the same rows.
     """
-    reach = max(short, long, year)
-    if hot_rows is None:
-        return _plain_frames(staged, short, long, year)
-    hot = segments.hot_keys(staged, "symbol", hot_rows)
-    if not hot:
-        return _plain_frames(staged, short, long, year)
-    hot_df = F.broadcast(staged.sparkSession.createDataFrame([(h,) for h in hot], "symbol string"))
-    cold = _plain_frames(staged.join(hot_df, "symbol", "left_anti"), short, long, year)
-    heavy = staged.join(hot_df, "symbol", "left_semi")
-    partitions = max(1, int(staged.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    placed = segments.positions(heavy, "symbol", bar_order(), partitions)
-    cut = segments.segmented(placed, "symbol", segment_rows, reach)
-    w = Window.partitionBy("symbol", segments.SEG).orderBy(segments.POS)
-    framed = cut.select("*", *_frames(w, short, long, year)).where(~F.col(segments.HALO))
-    framed = framed.withColumn("_row", F.col(segments.POS) + 1).drop(segments.POS, segments.SEG, segments.HALO)
-    return cold.unionByName(framed)
-
-
-def _plain_frames(staged: DataFrame, short: int, long: int, year: int) -> DataFrame:
-    w = symbol_window()
-    return staged.select("*", *_frames(w, short, long, year), F.row_number().over(w).alias("_row"))
-
-
-def summary_mart(staged: DataFrame, hot_rows: int | None = HOT_SYMBOL_ROWS) -> DataFrame:
+    framed = framed_segments(staged, short, long, year, segment_rows)
+    return framed.where(~F.col(segments.COPY)).drop(segments.SEG, segments.COPY, segments.BEFORE)
+
+
+def summary_mart(staged: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFrame:
     """The daily summary mart: staged bars plus the four rolling frames."""
-    return with_rolling_frames(staged, hot_rows=hot_rows).select(*SUMMARY_COLUMNS)
+    return with_rolling_frames(staged, segment_rows=segment_rows).select(*SUMMARY_COLUMNS)
 
 
 def direction_counts() -> list[Column]:

@@ -93,10 +93,15 @@ def validate_raw_daily(spark: SparkSession, tables_dir: str, enforce: bool = Fal
 
 
 def test_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build staging and the stored scorecard, then test them; returns the test report."""
+    """Build staging and the stored scorecard, then test them; returns the test report.
+
+    A failed test fails the job and leaves the models in place.
+    """
     models.publish_raw(spark, _raw(spark, tables_dir))
     scorecard = models.build_performance(spark, root=dataset_root(spark, tables_dir))
-    return quality.model_tests(spark.table(staging.STAGING_VIEW), scorecard)
+    report = quality.model_tests(spark.table(staging.STAGING_VIEW), scorecard).cache()
+    quality.enforce_gate(report, name_col="test")
+    return report
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,13 +366,17 @@ def watchlist_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_raw_snapshot(spark: SparkSession, tables_dir: str, run_date: str | None = None, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Replace the raw table with one run date's landed records and return its rows."""
+    """Replace the raw table with one run date's landed records and return its rows.
+
+    The staging view then reads the new rows.
+    """
     ensure_checkpoint_dir(spark)
     landed = tables.landed_bars(spark, tables_dir)
     run_date = run_date or latest_snapshot_dates(landed, 1)[0]
     run_ts = run_ts or dt.datetime.combine(dt.date.fromisoformat(run_date), dt.time(6, 0))
     snapshot = landed.where(F.col("snapshot_date") == run_date)
     loaded = ingest.load_raw(spark, snapshot, run_ts, models.RAW_TABLE, dataset_root(spark, tables_dir))
+    models.build_staging_view(spark)
     report = warehouse.replace_table(spark, ingest.rows_per_symbol(loaded), models.LOAD_REPORT_TABLE, dataset_root(spark, tables_dir))
     total = report.agg(F.sum("count")).first()[0]
     print(f"loaded {total} rows for {run_date}; rows per symbol are in table {models.LOAD_REPORT_TABLE}")
@@ -420,6 +429,20 @@ def daily_refresh(spark: SparkSession, tables_dir: str, run_date: str | None = N
     return refresh.daily_refresh(spark, snapshot, run_ts, dataset_root(spark, tables_dir))
 
 
+def refresh_latest_valid_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the daily refresh for the latest landed snapshot that passes the daily gate.
+
+    Newer snapshots that fail it are passed over; without any that passes, the
+    job fails and changes no table.
+    """
+    checks = refresh_gate_by_snapshot(spark, tables_dir)
+    valid = checks.groupBy("snapshot_date").agg(F.every("passed").alias("valid")).where("valid")
+    run_date = valid.agg(F.max("snapshot_date")).first()[0]
+    if run_date is None:
+        raise quality.QualityGateError("no landed snapshot passes the daily checks")
+    return daily_refresh(spark, tables_dir, run_date=run_date)
+
+
 def rerun_refresh_after_stop(spark: SparkSession, tables_dir: str, run_date: str | None = None, run_ts: dt.datetime | None = None, stop_after: str = "summary_mart") -> DataFrame:
     """A refresh stopped after ``stop_after`` and rerun; ends like one clean run."""
     ensure_checkpoint_dir(spark)

@@ -1,4 +1,4 @@
-"""Physical-plan properties: one exchange for the summary mart, filters and
+"""Physical-plan properties: large symbols spread in the summary mart, filters and
 column pruning at the scan, no Python in the SQL-only models, and results
 that do not depend on how the input is partitioned."""
 
@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -37,10 +38,12 @@ def scan_lines(df) -> dict[str, str]:
     return found
 
 
-def test_summary_mart_has_one_exchange_and_no_python(spark, sf001):
+def test_summary_mart_spreads_large_symbols_and_has_no_python(spark, sf001):
     raw = spark.read.parquet(f"{sf001}/raw_prices.parquet")
-    plan = plan_text(marts.summary_mart(staging.stage_bars(raw), hot_rows=None))
-    assert plan.count("Exchange") == 1
+    plan = plan_text(marts.summary_mart(staging.stage_bars(raw)))
+    # Bars are shuffled by symbol and segment; only the counts per day are shuffled by symbol alone.
+    assert re.findall(r"Window .*\n.*Sort .*\n.*Exchange hashpartitioning\(symbol#\d+, _seg#", plan)
+    assert "SinglePartition" not in plan
     assert "Python" not in plan and "ArrowEval" not in plan
 
 

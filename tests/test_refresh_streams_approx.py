@@ -9,7 +9,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from pricebars.operators import payloads, quality
+from pricebars.operators import payloads, quality, staging
 from pricebars.plans import jobs, models, refresh
 from pricebars.sources import warehouse
 
@@ -183,6 +183,26 @@ def test_refresh_on_a_passing_run_date(spark, sf001):
     assert gate["2024-08-05"].passed
 
 
+def test_refresh_takes_latest_snapshot_that_passes(spark, sf001):
+    gate = jobs.refresh_gate_by_snapshot(spark, sf001).collect()
+    latest = max({r.snapshot_date for r in gate} - {r.snapshot_date for r in gate if not r.passed})
+    expected = jobs.daily_refresh(spark, sf001, run_date=latest).collect()
+    assert sorted(jobs.refresh_latest_valid_snapshot(spark, sf001).collect()) == sorted(expected)
+
+
+def test_staging_view_follows_a_load(spark, sf001):
+    jobs.build_staging(spark, sf001)
+    loaded = jobs.load_raw_snapshot(spark, sf001)
+    assert spark.table(staging.STAGING_VIEW).count() == staging.stage_bars(loaded).count()
+
+
+def test_failed_model_test_fails_the_job(spark, sf001, monkeypatch):
+    report = spark.createDataFrame([("not_null_stg_close", False, 2)], "test string, passed boolean, observed long")
+    monkeypatch.setattr(quality, "model_tests", lambda *_: report)
+    with pytest.raises(quality.QualityGateError, match="not_null_stg_close"):
+        jobs.test_models(spark, sf001)
+
+
 def test_quality_counts_from_landed_json(spark, sf001, scratch_dir):
     from pricebars.sources import landing
     from pricebars.streaming import jobs as stream_jobs

@@ -1,24 +1,37 @@
-"""Frames computed in bounded segments equal the plain per-symbol window."""
+"""Frames computed in small segments equal those over a whole symbol."""
 
 from __future__ import annotations
 
-from pricebars.operators import marts, signals, staging
-from pricebars.plans import jobs
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from pricebars.operators import marts, segments, signals, staging
 
 FRAME_COLS = ["symbol", "price_date", "close", "high", "low",
               "moving_avg_7d", "moving_avg_30d", "week_52_high", "week_52_low"]
 
 
-def test_segmented_frames_equal_plain(spark, sf001):
-    jobs.dataset_root(spark, sf001)  # sets the checkpoint folder
-    staged = staging.stage_bars(spark.read.parquet(f"{sf001}/raw_prices.parquet"))
-    plain = marts.with_rolling_frames(staged)
-    split = marts.with_rolling_frames(staged, hot_rows=100, segment_rows=300)
-    assert sorted(plain.select(*FRAME_COLS, "_row").collect()) == sorted(split.select(*FRAME_COLS, "_row").collect())
+@pytest.fixture
+def staged(spark, sf001):
+    return staging.stage_bars(spark.read.parquet(f"{sf001}/raw_prices.parquet"))
+
+
+def test_small_segments_equal_whole_symbols(staged):
+    whole = marts.with_rolling_frames(staged).select(*FRAME_COLS, "_row")
+    split = marts.with_rolling_frames(staged, segment_rows=300).select(*FRAME_COLS, "_row")
+    assert sorted(whole.collect()) == sorted(split.collect())
 
 
-def test_segmented_signals_equal_plain(spark, sf001):
-    jobs.dataset_root(spark, sf001)
-    staged = staging.stage_bars(spark.read.parquet(f"{sf001}/raw_prices.parquet"))
+def test_signals_in_small_segments_equal_whole_symbols(staged):
     for fn in (signals.moving_average_crossovers, signals.new_52_week_highs):
-        assert sorted(fn(staged, hot_rows=None).collect()) == sorted(fn(staged, hot_rows=100).collect())
+        assert sorted(fn(staged).collect()) == sorted(fn(staged, segment_rows=260).collect())
+
+
+def test_days_larger_than_a_segment(spark):
+    days = [1, 2, 2, 3, *[4] * 23, 5, 6, 6, 6, 7, *[8] * 9, 9, 10]
+    rows = spark.createDataFrame([("A", day, k) for k, day in enumerate(days)], "symbol string, day int, k int")
+    w = Window.partitionBy("symbol", segments.SEG).orderBy("day", "k")
+    cut = segments.segmented(rows, "symbol", "day", 5, 3)
+    framed = cut.withColumn("sum", F.sum("k").over(w.rowsBetween(-3, 0))).where(~F.col(segments.COPY))
+    assert sorted((r.k, r.sum) for r in framed.collect()) == [(k, sum(range(max(0, k - 3), k + 1))) for k in range(len(days))]
