@@ -96,6 +96,18 @@ def test_shared_passages_are_cut_from_later_documents(docs):
     assert WORD.findall(got[6].text) == WORD.findall(unique_texts()[6])[:a] + WORD.findall(unique_texts()[6])[b:]
 
 
+@pytest.mark.parametrize("n_others", [1, 12])
+def test_passage_goes_though_earlier_documents_hold_its_parts(spark, n_others):
+    # Made-up texts: the halves of a passage stand in others before and after the first that has it whole.
+    passage = [f"word{k}" for k in range(90)]
+    texts = [passage[:45], passage[45:]] * n_others + [passage] + [passage[:45], passage[45:]] * n_others + [passage]
+    rows = [(k, " ".join([f"own{k}", *text, f"end{k}"])) for k, text in enumerate(texts)]
+    got = {r.doc_id: r for r in passage_chains.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    last, whole = len(texts) - 1, 2 * n_others
+    assert (got[last].passages, got[last].sources) == ([[1, 91]], [whole])
+    assert all(got[k].passages == [] for k in range(last))
+
+
 def test_chains_follow_order_and_gaps():
     assert passage_chains.chain([(0, 0), (10, 10), (20, 20), (25, 2)])[0] == [(0, 0), (10, 10), (20, 20)]
     assert len(passage_chains.chain([(0, 0), (10, 900)])) == 2
