@@ -170,17 +170,22 @@ def _opened_groups(posts: DataFrame, groups: DataFrame) -> DataFrame:
         F.min("size").alias("least"), F.max("size").alias("most"),
         F.min("component_id").alias("low"), F.max("component_id").alias("high"),
     )
-    matrix = posts.select("token", "group").distinct().join(sizes, "group")
+    # Up to this token, all that any member holds are tokens of it.
+    ends = posts.groupBy("group", "doc_id").agg(F.max("token").alias("end")).groupBy("group").agg(F.min("end").alias("end"))
+    matrix = posts.select("token", "group").distinct().join(sizes.join(ends, "group"), "group")
     queries = posts.select("token", "doc_id", "place", "size", "component_id", F.col("group").alias("own"))
     similar = (WHOLE * F.col("most") >= PART * F.col("size")) & (PART * F.col("least") <= WHOLE * F.col("size"))
     other = (F.col("own") <= F.col("group")) & ((F.col("low") != F.col("component_id")) | (F.col("high") != F.col("component_id")))
-    # Beyond the last token found, at most the rest of the document can be shared.
+    # Tokens not found before the last one found are in no member, as far as members' tokens
+    # reach; all others can be shared.
+    known = F.col("token") <= F.col("end")
+    missed = F.coalesce(F.max(F.when(known, F.col("place"))) + 1 - F.count(F.when(known, 1)), F.lit(0))
     least = F.greatest("least", F.ceil(PART * F.col("size") / WHOLE))
     return (
         queries.join(matrix, "token").where(similar & other)
         .groupBy("doc_id", "group")
-        .agg(F.count(F.lit(1)).alias("n"), F.max("place").alias("last"), F.first("size").alias("size"), F.first("least").alias("least"))
-        .where(F.col("n") + F.col("size") - F.col("last") - 1 >= _needed(F.col("size"), least))
+        .agg(missed.alias("missed"), F.first("size").alias("size"), F.first("least").alias("least"))
+        .where(F.col("size") - F.col("missed") >= _needed(F.col("size"), least))
         .select("doc_id", "group")
     )
 

@@ -80,6 +80,13 @@ def test_many_near_copies_stay_one_component(spark):
     assert got == brute_components(texts)
 
 
+def test_groups_open_for_members_whose_tokens_end_early(spark):
+    # Document 3 has 75 shingles, all of them among the 100 of document 1, whose own tokens end at the first.
+    posts = spark.createDataFrame([(26, 3, 0, 75), (44, 3, 18, 75), (26, 1, 25, 100), (44, 2, 20, 100)], "token long, doc_id long, place int, size int")
+    groups = spark.createDataFrame([(1, 1, 9), (2, 2, 9), (3, 3, 5)], "doc_id long, component_id long, group long")
+    assert (3, 9) in {tuple(r) for r in jaccard_join._opened_groups(posts, groups).collect()}
+
+
 def test_similar_documents_go_and_columns_stay(docs):
     kept = jaccard_join.drop_similar(docs)
     assert kept.columns == docs.columns
