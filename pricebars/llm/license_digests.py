@@ -1,7 +1,7 @@
 """Licence scan by canonical digests.
 
-A licence text keeps its wording, but not its case, punctuation, copyright lines or
-spelling. Texts are therefore brought to one canonical form before their digests are
+A licence text keeps its wording, but not its case, punctuation, title, copyright lines
+or spelling. Texts are therefore brought to one canonical form before their digests are
 looked up among those of known licences, as a plain hash join of entire texts.
 """
 
@@ -25,9 +25,17 @@ EQUIVALENT = {
 }
 
 
+#: A first line that only names the licence of the text below it.
+_TITLE = (
+    r"(?i)^[^\p{L}\p{N}]*(?![^\n]*\b(?:under|this|is|by|see)\b)"
+    r"(?:[^\n]{0,60}\blicen[cs]e\b[^\n]{0,30}|(?:the )?(?:0bsd|zero[- ]clause bsd)[^\p{L}\n]*)\n(?=[^\p{L}]*\p{L})"
+)
+
+
 def canonical(text: Column) -> Column:
     """A text in the form that licences are compared in; null stays null."""
     text = F.regexp_replace(text, r"(?im)^[^\p{L}\n]*(?:copyright\b|\(c\)|©)[^\n]*(?:\d{4}|<|\[)[^\n]*$", " ")
+    text = F.regexp_replace(text, _TITLE, " ")
     text = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
     text = F.concat(F.lit(" "), F.trim(text), F.lit(" "))
     for old, new in EQUIVALENT.items():

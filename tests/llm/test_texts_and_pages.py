@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from pricebars.llm import decontamination, license_digests, main_text, piece_lattice, quality_rules, toxicity, warc
 from tests.llm.texts import SCHEMA, made_up_rows, prose
@@ -145,6 +146,16 @@ def test_licence_texts_in_other_spelling(spark):
     assert found == {(1, "ISC", True), (2, "MIT", False)}
 
 
+@pytest.mark.parametrize("title", ["MIT License", "The MIT License (MIT)"])
+@pytest.mark.parametrize("n_holders", [1])
+def test_usual_licence_files(spark, title, n_holders):
+    known = license_digests.known_licenses(spark)
+    mit = known.where("license = 'MIT'").orderBy(F.length("text").desc()).head().text
+    holders = "\n".join(f"Copyright (c) {1900 + k} Made-up Holder {k}" for k in range(n_holders))
+    docs = spark.createDataFrame([(1, f"{title}\n\n{holders}\n\n{mit}")], "doc_id long, text string")
+    assert ("MIT", True) in {(r.license, r.whole_text) for r in license_digests.scan_licenses(docs, known).collect()}
+
+
 def test_text_statistics_equal_brute_force(docs):
     got = sorted((r.doc_id or -1, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in quality_rules.text_statistics(docs).collect())
     want = []
