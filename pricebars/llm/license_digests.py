@@ -62,20 +62,17 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     """
     digests = known.select("license", canonical(F.col("text")).alias("text")).where("text <> ''").distinct()
     digests = digests.select("license", F.sha2("text", 256).alias("digest"), F.length("text").alias("size"))
-    longest = known.agg(F.max(F.length("text"))).head()[0] or 0
+    sizes = [r.size for r in digests.select(F.col("size").alias("size")).distinct().collect()]
     text = F.col("text")
     passages = F.array_distinct(F.concat(
         F.transform(F.split(text, r"\n"), lambda p: F.struct(p.alias("text"), F.lit(False).alias("whole"))),
         F.transform(F.split(text, r"\n[ \t\r]*\n"), lambda p: F.struct(p.alias("text"), F.lit(False).alias("whole"))),
         F.array(F.struct(text.alias("text"), F.lit(True).alias("whole"))),
     ))
-    # Punctuation and copyright lines add length; far longer passages are no licence.
-    likely = F.filter(passages, lambda p: (F.length(p["text"]) <= 3 * longest + 1000) & (
-        p["text"].rlike(r"(?i)licen[cs]|permission|warrant|public domain|copyright|redistribut")
-    ))
+    likely = F.filter(passages, lambda p: p["text"].rlike(r"(?i)licen[cs]|permission|warrant|public domain|copyright|redistribut"))
     parts = docs.select("doc_id", F.explode(likely).alias("part")).select(
         "doc_id", F.col("part.whole").alias("whole"), canonical(F.col("part.text")).alias("text")
-    )
+    ).where(F.length("text").isin(sizes))
     parts = parts.select("doc_id", "whole", F.sha2("text", 256).alias("digest"), F.length("text").alias("size"))
     return (
         parts.join(digests, ["digest", "size"])

@@ -147,7 +147,7 @@ def test_licence_texts_in_other_spelling(spark):
 
 
 @pytest.mark.parametrize("title", ["MIT License", "The MIT License (MIT)"])
-@pytest.mark.parametrize("n_holders", [1])
+@pytest.mark.parametrize("n_holders", [1, 150])
 def test_usual_licence_files(spark, title, n_holders):
     known = license_digests.known_licenses(spark)
     mit = known.where("license = 'MIT'").orderBy(F.length("text").desc()).head().text
