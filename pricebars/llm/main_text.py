@@ -3,7 +3,8 @@
 A page becomes a tree of blocks. Every node gets its characters per tag, lowered when
 much of its text stands in links. The main text is the subtree whose children's
 densities add up highest, searched only below nodes at least as dense as the sparsest
-node on the path from the body to the densest place.
+node on the path from the body to the densest place. One section or list can outdo the
+article around it, so the subtree is widened to the article and to equally dense neighbours.
 """
 
 from __future__ import annotations
@@ -166,6 +167,24 @@ def select(nodes: list[Node]) -> Node:
     return max((n for n in nodes if id(n) in allowed), key=lambda n: n.total)
 
 
+def widen(chosen: Node) -> Node:
+    """The article around a node, or else its highest ancestor with other text about as dense."""
+    above, node = [], chosen
+    while node:
+        above.append(node)
+        node = node.parent
+    for tag in ("article", "main"):
+        if around := [n for n in above if n.tag == tag]:
+            return around[-1]
+    widest = chosen
+    for inner, node in zip(above, above[1:]):
+        for part in node.parts:
+            if isinstance(part, Node) and part is not inner and not part.aside and part.tag not in INLINE:
+                if 2 * part.density >= chosen.density and 2 * part.link_chars <= part.chars:
+                    widest = node
+    return widest
+
+
 def blocks(node: Node) -> list[str]:
     """The texts of a subtree's blocks in page order, white space made single and trimmed."""
     found, line = [], []
@@ -203,7 +222,7 @@ def main_text(html: str | None) -> str:
     # A paragraph or heading never stands for its whole article.
     while chosen.parent and (chosen.tag in INLINE or chosen.tag in ("p", "h1", "h2", "h3", "h4", "li", "blockquote")):
         chosen = chosen.parent
-    return " ".join(blocks(chosen))
+    return " ".join(blocks(widen(chosen)))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -68,6 +68,18 @@ def test_main_text(html, text):
     assert main_text.main_text(html) == text
 
 
+@pytest.mark.parametrize("outer", ["article", "div"])
+def test_main_text_has_all_sections_and_lists(outer):
+    paragraph = "<p>" + "plain words of a made-up page " * 10 + "</p>"
+    section = f"<section>{paragraph * 5}</section>"
+    items = "<ul>" + "<li>" + "</li><li>".join(["a long item of a made-up list " * 8] * 20) + "</li></ul>"
+    menu = "<ul class='site-nav'><li><a href='/'>Home</a></li></ul>"
+    text = main_text.main_text(f"<body>{menu}<{outer}><h1>Heading</h1>{section}{section}</{outer}></body>")
+    assert text.startswith("Heading plain") and text.count("plain") == 100
+    text = main_text.main_text(f"<body>{menu}<{outer}>{paragraph}{items}{paragraph}</{outer}></body>")
+    assert (text.count("plain"), text.count("item"), "Home" in text) == (20, 160, False)
+
+
 def test_best_segmentations_equal_brute_force():
     pieces = ["▁", "a", "b", "ab", "ba", "▁a", "▁ab", "aba", *(f"<0x{b:02X}>" for b in range(256))]
     scores = [-9.0, -5.0, -6.0, -3.5, -4.0, -4.5, -2.25, -7.0] + [0.0] * 256
