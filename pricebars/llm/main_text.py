@@ -43,6 +43,11 @@ ASIDE_NAMES = set(
     " widget widgets related recommended share sharing social toolbar search pagination pager copyright"
     " complementary contentinfo skip".split()
 )
+#: Words that may stand beside those in one name, as in site-footer; has-sidebar names no sidebar.
+_BESIDE = set(
+    "site page main top bottom left right primary secondary global list box bar block area section container wrapper"
+    " wrap inner links link items item buttons button form text".split()
+)
 #: A start tag on the left ends an open element of the right, as far as the nearest of the stops.
 _CLOSES = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -59,10 +64,10 @@ _ENDS_P = set(
 class Node:
     """An element: its own place in the tree, and sums over its whole subtree."""
 
-    __slots__ = ("tag", "parent", "parts", "chars", "link_chars", "tags", "link_tags", "density", "total", "aside")
+    __slots__ = ("tag", "parent", "parts", "chars", "link_chars", "tags", "link_tags", "density", "total", "aside", "named")
 
-    def __init__(self, tag: str, parent: Node | None, aside: bool):
-        self.tag, self.parent, self.aside = tag, parent, aside
+    def __init__(self, tag: str, parent: Node | None, aside: bool, named: bool = False):
+        self.tag, self.parent, self.aside, self.named = tag, parent, aside or named, named
         self.parts: list[Node | str] = []
         self.chars = self.link_chars = self.tags = self.link_tags = 0
         self.density = self.total = 0.0
@@ -73,11 +78,43 @@ def _is_aside(tag: str, attributes: str, inside: Node) -> bool:
         return True
     if not attributes or tag in ("body", "html", "article", "main"):
         return False
-    if _HIDDEN.search(attributes):
-        return True
-    return any(
-        word in ASIDE_NAMES for m in _NAMED.finditer(attributes) for word in re.split(r"[^a-z]+", m[1].lower())
-    )
+    return bool(_HIDDEN.search(attributes))
+
+
+def _has_aside_name(tag: str, attributes: str) -> bool:
+    if not attributes or tag in ("body", "html", "article", "main"):
+        return False
+    for match in _NAMED.finditer(attributes):
+        for name in match[1].lower().strip("\"'").split():
+            parts = set(re.findall(r"[a-z]+", name))
+            if parts & ASIDE_NAMES and parts <= ASIDE_NAMES | _BESIDE:
+                return True
+    return False
+
+
+def _keep_wrappers(root: Node) -> None:
+    """Clear the mark of elements that a name sets aside, but that hold the page's content.
+
+    These have all its articles or, where it has none, most of its text outside links.
+    """
+    nodes = [root]
+    for node in nodes:
+        nodes += [x for x in node.parts if isinstance(x, Node) and (x.named or not x.aside)]
+    if not any(node.named for node in nodes):
+        return
+    held: dict[int, tuple[int, int]] = {}
+    for node in reversed(nodes):
+        articles, plain = int(node.tag in ("article", "main")), 0
+        for part in node.parts:
+            if isinstance(part, str):
+                plain += len("".join(part.split()))
+            elif id(part) in held:
+                articles, plain = articles + held[id(part)][0], plain + held[id(part)][1]
+        held[id(node)] = articles, 0 if node.tag == "a" else plain
+    articles, plain = held[id(root)]
+    for node in nodes:
+        if node.named and (held[id(node)][0] == articles if articles else 2 * held[id(node)][1] > plain):
+            node.aside = False
 
 
 def parse(html: str) -> Node:
@@ -107,7 +144,8 @@ def parse(html: str) -> Node:
                     if tag not in ("tr",):
                         break
                 above = above.parent
-        child = Node(tag, node, _is_aside(tag, match[3], node))
+        aside = _is_aside(tag, match[3], node)
+        child = Node(tag, node, aside, not aside and _has_aside_name(tag, match[3]))
         node.parts.append(child)
         if tag in RAW:
             end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I).search(html, at)
@@ -115,6 +153,7 @@ def parse(html: str) -> Node:
         elif tag not in VOID and not match[3].endswith("/"):
             node = child
     node.parts.append(html[at:])
+    _keep_wrappers(root)
     return root
 
 

@@ -80,6 +80,13 @@ def test_main_text_has_all_sections_and_lists(outer):
     assert (text.count("plain"), text.count("item"), "Home" in text) == (20, 160, False)
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "layout no-sidebar", "sidebar"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_wrappers_named_after_asides_keep_their_article(name, inner):
+    page = f"<div class='{name}'><{inner}><p>{'words ' * 50}</p></{inner}><div class='comments'><p>No.</p></div></div>"
+    assert main_text.main_text(page) == ("words " * 50).strip()
+
+
 def test_best_segmentations_equal_brute_force():
     pieces = ["▁", "a", "b", "ab", "ba", "▁a", "▁ab", "aba", *(f"<0x{b:02X}>" for b in range(256))]
     scores = [-9.0, -5.0, -6.0, -3.5, -4.0, -4.5, -2.25, -7.0] + [0.0] * 256
