@@ -1,12 +1,15 @@
-"""Chat formatting against plain Python. All turns are made up for the tests."""
+"""Chat formatting and repair against plain Python. All turns are made up for the tests."""
 
 from __future__ import annotations
 
 import hashlib
+import heapq
+import random
+import re
 
 import pytest
 
-from pricebars.llm import chat_template
+from pricebars.llm import chat_template, conversation_repair
 
 SCHEMA = "conv_id long, turn long, role string, text string, part string, formatted string"
 
@@ -80,3 +83,62 @@ def test_generated_spans_and_whole_turns_in_each_part(spark):
     assert [len(p.generated) for p in parts] == [0, 1, 0]
     span = parts[1].generated[0]
     assert chat_template.unescape(parts[1].formatted[span.start : span.end]) == TURNS[0][3]
+
+
+def plain_repairs(marks: str, longest: int = 12) -> tuple[int, str]:
+    """The cheapest repair by search over all partly repaired conversations, cheapest first."""
+    queue, seen = [(0, "", 0, "")], set()
+    while queue:
+        cost, audit, row, roles = heapq.heappop(queue)
+        if row == len(marks) and re.fullmatch("(s?(ua)+)?", roles):
+            return cost, audit
+        if (row, audit) in seen or len(roles) > longest or not re.match("s?(ua)*u?$", roles):
+            continue
+        seen.add((row, audit))
+        for role in "ua":
+            heapq.heappush(queue, (cost + 3, audit + "I", row, roles + role))
+        if row < len(marks):
+            mark = marks[row]
+            heapq.heappush(queue, (cost + 4, audit + "D", row + 1, roles))
+            if mark != "x":
+                more = 3 * mark.isupper()
+                heapq.heappush(queue, (cost + more, audit + "K", row + 1, roles + mark.lower()))
+                for role in "ua":
+                    heapq.heappush(queue, (cost + more + 3, audit + "R", row + 1, roles + role))
+
+
+def test_cheapest_repairs_equal_a_full_search():
+    rng = random.Random(3)
+    cases = ["", "x", "s", "u", "a", "sua", "uauaua", "ssss", "aaaa"] + ["".join(rng.choices("suaSUAxo", k=rng.randint(1, 6))) for _ in range(300)]
+    for marks in cases:
+        assert conversation_repair.cheapest_repair(marks) == (plain_repairs(marks) if marks else (0, "")), marks
+
+
+def test_long_conversations_are_parsed_in_blocks():
+    marks = "".join(random.Random(4).choices("suaUAx", k=60))
+    cells = conversation_repair._parsed([conversation_repair._row_cell(m) for m in marks])
+    assert conversation_repair.cheapest_repair(marks) == min(cells[g] for g in conversation_repair.WHOLE)
+    cost, audit = conversation_repair.cheapest_repair("ua" * 100_000)
+    assert cost == 0 and set(audit) == {"K"}
+
+
+def test_repaired_conversations(spark):
+    rows = [
+        (1, 0, "user", "Hi."), (1, 2, "assistant", "Yes!\n"), (1, 2, "assistant", "Yes!\n"), (1, 5, "user", "Why"), (2, None, "system", "Be kind."),
+        (2, 1, "assistant", " \t"), (3, None, None, None), (None, 3, "user", "So?"), (None, 4, "user", "Good."),
+    ]
+    turns = spark.createDataFrame([(*r, "p", "f") for r in rows], SCHEMA)
+    plans = conversation_repair.plan_repairs(turns).cache()
+    found = {r.conv_id: tuple(r)[1:] for r in plans.collect()}
+    assert found == {
+        1: (3, 0, 1, 1, 1, 8, "KKDD"), 2: (0, 1, 0, 0, 1, 8, "DD"), 3: (0, 1, 0, 0, 0, 4, "D"), None: (0, 0, 0, 0, 1, 3, "KR"),
+    }
+    repaired = conversation_repair.apply_repairs(turns, plans).collect()
+    assert sorted(tuple(r) for r in repaired if r.conv_id) == [(1, 0, "user", "Hi."), (1, 1, "assistant", "Yes!\n")]
+    assert [tuple(r)[1:] for r in repaired if r.conv_id is None and r.turn == 1] in ([(1, "assistant", "Good.")], [(1, "assistant", "So?")])
+    ids = spark.createDataFrame([(1,), (3,), (9,), (None,)], "conv_id long")
+    report = {r.conv_id: r for r in conversation_repair.repair_report(turns, plans, ids).collect()}
+    assert report[1].repaired_sha256 == hashlib.sha256(b"user:Hi.\nassistant:Yes!\n").hexdigest()
+    assert report[9].repaired_sha256 == report[3].repaired_sha256 == hashlib.sha256(b"").hexdigest()
+    assert (report[9].cost, report[9].audit, len(report)) == (0, "", 4)
+    assert conversation_repair.plan_repairs(turns.limit(0)).count() == 0
