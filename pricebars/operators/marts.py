@@ -35,9 +35,9 @@ def bar_order(date_col: str = "price_date") -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in (date_col, "close", "high", "low")]
 
 
-def segment_window() -> WindowSpec:
+def segment_window(keys: tuple[str, ...] = ("symbol",)) -> WindowSpec:
     """A symbol's rows in order, within one segment of its days."""
-    return Window.partitionBy("symbol", segments.SEG).orderBy(*bar_order())
+    return Window.partitionBy(*keys, segments.SEG).orderBy(*bar_order())
 
 
 def _frames(w, short: int, long: int, year: int) -> list[Column]:
@@ -56,11 +56,12 @@ def framed_segments(
     long: int = LONG_FRAME,
     year: int = YEAR_FRAME,
     segment_rows: int = SEGMENT_ROWS,
+    keys: tuple[str, ...] = ("symbol",),
 ) -> DataFrame:
     """The rows of ``with_rolling_frames`` per segment, with the copies carried over from
     earlier segments (``segments.COPY``) still there, for windows that look back further."""
-    w = segment_window()
-    cut = segments.segmented(staged, "symbol", "price_date", segment_rows, max(short, long, year))
+    w = segment_window(keys)
+    cut = segments.segmented(staged, keys, "price_date", segment_rows, max(short, long, year))
     row = F.row_number().over(w) + F.min(segments.BEFORE).over(w)
     return cut.select("*", *_frames(w, short, long, year), row.alias("_row"))
 
@@ -71,13 +72,14 @@ def with_rolling_frames(
     long: int = LONG_FRAME,
     year: int = YEAR_FRAME,
     segment_rows: int = SEGMENT_ROWS,
+    keys: tuple[str, ...] = ("symbol",),
 ) -> DataFrame:
     """Add moving averages of close over ``short``/``long`` rows, the rolling
     high/low over ``year`` rows, and ``_row``, the row's 1-based position in
     its symbol. Each frame ends at the current row; early rows use the shorter
-    frame available.
+    frame available. Further ``keys`` keep several tables apart, such as one per run date.
     """
-    framed = framed_segments(staged, short, long, year, segment_rows)
+    framed = framed_segments(staged, short, long, year, segment_rows, keys)
     return framed.where(~F.col(segments.COPY)).drop(segments.SEG, segments.COPY, segments.BEFORE)
 
 
@@ -86,6 +88,16 @@ def summary_mart(staged: DataFrame, segment_rows: int = SEGMENT_ROWS) -> DataFra
     return with_rolling_frames(staged, segment_rows=segment_rows).select(*SUMMARY_COLUMNS)
 
 
+def scorecard_with_latest(scorecard: DataFrame, framed: DataFrame, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
+    """The scorecard with the frames of each symbol's last row.
+
+    ``framed`` is a summary with ``_row``, as ``with_rolling_frames`` returns it.
+    """
+    frames = ["moving_avg_7d", "moving_avg_30d", "week_52_high", "week_52_low"]
+    last = framed.groupBy(*keys).agg(F.max_by(F.struct(*frames), "_row").alias("_last"))
+    return scorecard.join(last, list(keys)).select(*scorecard.columns, "_last.*")
+
+
 def direction_counts() -> list[Column]:
     d = F.col("price_direction")
     return [

@@ -207,10 +207,10 @@ def validate_raw_full(
     return _check_rows(totals, FULL_SUITE, as_of, len(set(expected)))
 
 
-def validate_raw_daily(raw: DataFrame) -> DataFrame:
+def validate_raw_daily(raw: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The scheduled run's eight-check gate as a report: (check, passed, observed)."""
-    totals = _suite_totals(raw, DEFAULT_AS_OF, ZERO_VOLUME_EXEMPT, EXPECTED_SYMBOLS)
-    return _check_rows(totals, DAILY_SUITE, DEFAULT_AS_OF, len(EXPECTED_SYMBOLS))
+    totals = _suite_totals(raw, as_of, ZERO_VOLUME_EXEMPT, EXPECTED_SYMBOLS)
+    return _check_rows(totals, DAILY_SUITE, as_of, len(EXPECTED_SYMBOLS))
 
 
 def validate_daily_by(raw: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -278,6 +278,20 @@ def model_tests(staged: DataFrame, scorecard: DataFrame) -> DataFrame:
     return out.select("test", "passed", "observed")
 
 
+def model_tests_by(staged: DataFrame, scorecard: DataFrame, by: str) -> DataFrame:
+    """``model_tests`` for many builds at once, told apart by column ``by``: (by, test, passed, observed)."""
+    columns = ("symbol", "price_date", "close", "volume")
+    stg = staged.groupBy(by).agg(*[F.count_if(_c(c).isNull()).alias(f"not_null_stg_{c}") for c in columns])
+    per_symbol = scorecard.groupBy(by, "symbol").agg(F.count(F.lit(1)).alias("n"))
+    perf = per_symbol.groupBy(by).agg(
+        F.sum(F.when(_c("symbol").isNull(), _c("n")).otherwise(0)).alias("not_null_perf_symbol"),
+        F.count_if(_c("symbol").isNotNull() & (_c("n") > 1)).alias("unique_perf_symbol"),
+    )
+    names = [*[f"not_null_stg_{c}" for c in columns], "not_null_perf_symbol", "unique_perf_symbol"]
+    rows = [F.struct(F.lit(n).alias("test"), (_c(n) == 0).alias("passed"), _c(n).cast("bigint").alias("observed")) for n in names]
+    return stg.join(perf, by, "left").na.fill(0).select(by, F.inline(F.array(*rows)))
+
+
 def quarantine_columns(as_of: dt.date = DEFAULT_AS_OF) -> Column:
     """Array of the row-level checks a raw row fails, in check order."""
     flags = row_violations(as_of)

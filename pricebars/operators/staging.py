@@ -34,10 +34,12 @@ def valid_bar(raw_symbol="symbol", raw_date="date") -> F.Column:
     )
 
 
-def stage_bars(raw: DataFrame) -> DataFrame:
-    """Clean and enrich raw bars into the 14 staging columns (see ``STAGING_COLUMNS``)."""
+def stage_bars(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean and enrich raw bars into the 14 staging columns (see ``STAGING_COLUMNS``),
+    after any columns to ``keep`` unchanged."""
     price = "decimal(10,4)"
     return raw.where(valid_bar()).select(
+        *keep,
         normalize_symbol("symbol").alias("symbol"),
         F.col("date").cast("date").alias("price_date"),
         F.year("date").alias("price_year"),
@@ -52,7 +54,7 @@ def stage_bars(raw: DataFrame) -> DataFrame:
         pct_change("open", "close").alias("pct_change"),
         price_direction("open", "close").alias("price_direction"),
         F.col("fetched_at").cast("timestamp_ntz").alias("fetched_at"),
-    ).select(*STAGING_COLUMNS)
+    ).select(*keep, *STAGING_COLUMNS)
 
 
 def publish_staging_view(spark: SparkSession, raw_table: str, view: str = STAGING_VIEW) -> DataFrame:

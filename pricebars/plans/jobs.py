@@ -14,11 +14,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricebars.operators import history, marts, payloads, profiling, quality, reports, sampling, signals, staging
-from pricebars.operators import correlation
+from pricebars.operators import backtests, correlation, coverage, drift, history, marts, payloads, profiling, quality
+from pricebars.operators import repair, reports, sampling, signals, staging, versions
 from pricebars.operators import landed as landed_ops
 from pricebars.operators import models as ml_models
-from pricebars.plans import ingest, models, refresh
+from pricebars.plans import ingest, models, rebuild, refresh, run_dates
 from pricebars import schemas
 from pricebars.session import ensure_checkpoint_dir
 from pricebars.sources import landing, tables, warehouse
@@ -281,11 +281,15 @@ def preview_payload_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fetch_and_land(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the stored responses under the work folder; fails on malformed responses."""
+    """Land the stored responses run by run; a malformed one stops its day's run only."""
     root = dataset_root(spark, tables_dir)
-    landed, report = ingest.fetch_and_land(spark, tables.api_responses(spark, tables_dir), f"{root}/landing")
-    print(f"landed {report.records} records for {report.symbols} symbols; skipped {len(report.skipped)}")
-    return landed.select("symbol", "date", "open", "high", "low", "close", "volume", "fetched_at", "snapshot_date")
+    landed, report = ingest.fetch_and_land(spark, tables.api_responses(spark, tables_dir), f"{root}/landing", root)
+    counts = {r["verdict"]: r["count"] for r in report.responses.groupBy("verdict").count().collect()}
+    print(
+        f"landed {report.records} records for {report.symbols} symbols; {counts.get('skip', 0)} responses skipped and "
+        f"{counts.get('stop', 0)} runs stopped, listed in table {ingest.LANDING_REPORT}"
+    )
+    return landed
 
 
 def land_valid_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -415,22 +419,30 @@ def approx_close_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- the scheduled refresh ----------------------------------------------------
 
 
-def _run_inputs(spark: SparkSession, tables_dir: str, run_date: str | None, run_ts: dt.datetime | None):
-    landed = tables.landed_bars(spark, tables_dir)
-    run_date = run_date or latest_snapshot_dates(landed, 1)[0]
+def _refresh_inputs(snapshots: DataFrame, run_date: str | None, run_ts: dt.datetime | None) -> tuple[DataFrame, dt.datetime]:
+    """The rows of one run date (default the latest) and the run's time."""
+    run_date = run_date or latest_snapshot_dates(snapshots, 1)[0]
     run_ts = run_ts or dt.datetime.combine(dt.date.fromisoformat(run_date), dt.time(6, 0))
-    return landed.where(F.col("snapshot_date") == run_date), run_ts
+    return snapshots.where(F.col("snapshot_date") == run_date), run_ts
 
 
-def daily_refresh(spark: SparkSession, tables_dir: str, run_date: str | None = None, run_ts: dt.datetime | None = None) -> DataFrame:
+def daily_refresh(
+    spark: SparkSession, tables_dir: str, run_date: str | None = None, run_ts: dt.datetime | None = None, as_of: dt.date = AS_OF
+) -> DataFrame:
     """Load the run date's snapshot, gate it, rebuild staging and marts, test, summarise."""
     ensure_checkpoint_dir(spark)
-    snapshot, run_ts = _run_inputs(spark, tables_dir, run_date, run_ts)
-    return refresh.daily_refresh(spark, snapshot, run_ts, dataset_root(spark, tables_dir))
+    snapshot, run_ts = _refresh_inputs(tables.run_snapshots(spark, tables_dir), run_date, run_ts)
+    return refresh.daily_refresh(spark, snapshot, run_ts, dataset_root(spark, tables_dir), as_of=as_of)
+
+
+def daily_refresh_run_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refresh every landed run date; those that fail the load or the gate are reported, the others built."""
+    ensure_checkpoint_dir(spark)
+    return run_dates.refresh_run_dates(spark, tables.run_snapshots(spark, tables_dir), dataset_root(spark, tables_dir))
 
 
 def refresh_latest_valid_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the daily refresh for the latest landed snapshot that passes the daily gate.
+    """Run the daily refresh for the latest snapshot of single fetches that passes the daily gate.
 
     Newer snapshots that fail it are passed over; without any that passes, the
     job fails and changes no table.
@@ -440,16 +452,22 @@ def refresh_latest_valid_snapshot(spark: SparkSession, tables_dir: str) -> DataF
     run_date = valid.agg(F.max("snapshot_date")).first()[0]
     if run_date is None:
         raise quality.QualityGateError("no landed snapshot passes the daily checks")
-    return daily_refresh(spark, tables_dir, run_date=run_date)
+    snapshot, run_ts = _refresh_inputs(tables.landed_bars(spark, tables_dir), run_date, None)
+    return refresh.daily_refresh(spark, snapshot, run_ts, dataset_root(spark, tables_dir))
 
 
 def rerun_refresh_after_stop(spark: SparkSession, tables_dir: str, run_date: str | None = None, run_ts: dt.datetime | None = None, stop_after: str = "summary_mart") -> DataFrame:
     """A refresh stopped after ``stop_after`` and rerun; ends like one clean run."""
     ensure_checkpoint_dir(spark)
-    snapshot, run_ts = _run_inputs(spark, tables_dir, run_date, run_ts)
+    snapshot, run_ts = _refresh_inputs(tables.run_snapshots(spark, tables_dir), run_date, run_ts)
     return refresh.rerun_after_stop(spark, snapshot, run_ts, stop_after, dataset_root(spark, tables_dir))
 
 
+def rebuild_warehouse_from_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild the raw table and both marts from the stored service responses alone."""
+    return rebuild.rebuild_warehouse(spark, tables.api_responses(spark, tables_dir), dataset_root(spark, tables_dir))
+
+
 def refresh_gate_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily gate over every landed snapshot as the load would store it:
     (snapshot_date, check, passed, observed). Shows which run dates a refresh
@@ -465,6 +483,56 @@ def incremental_summary_mart(spark: SparkSession, tables_dir: str, cut: dt.datet
     return mart.select("symbol", "price_date", "close", "moving_avg_7d", "moving_avg_30d", "week_52_high", "week_52_low")
 
 
+# --- versions of bars, repair and backtests -------------------------------------
+
+
+def bar_validity_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed bar's versions and the time in which each was the latest known."""
+    return versions.validity_periods(tables.landed_bars(spark, tables_dir))
+
+
+def moving_averages_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per past run, the moving averages its data gave then and those that later corrections give."""
+    return versions.averages_as_known(tables.landed_bars(spark, tables_dir))
+
+
+def backtest_moving_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth from holding each symbol only while its short average is above its long one."""
+    return backtests.moving_average_holding(backtests.sound_bars(_raw(spark, tables_dir)))
+
+
+def backtest_momentum_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Growth from holding each month the tenth of all symbols that rose most over a year."""
+    return backtests.momentum_portfolio(backtests.sound_bars(_raw(spark, tables_dir)))
+
+
+def repair_raw_from_landed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The bar history with faulty or missing raw bars replaced by sound landed ones.
+
+    Stores it, and beside it the keys that no sound row can repair.
+    """
+    root = dataset_root(spark, tables_dir)
+    merged = warehouse.replace_table(spark, repair.merged_by_soundness(_raw(spark, tables_dir), tables.landed_bars(spark, tables_dir)), "repair_candidates", root)
+    warehouse.replace_table(spark, merged.where("source IS NULL").select("symbol", "date"), "unrepairable_bars", root)
+    return warehouse.replace_table(spark, merged.where("source IS NOT NULL"), "repaired_bars", root)
+
+
+def price_drift_between_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each symbol's closes and volumes moved from one run's snapshot to the next."""
+    return drift.price_drift(tables.run_snapshots(spark, tables_dir))
+
+
+def landed_coverage_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and estimated distinct symbols and bars for every span of months, from stored summaries."""
+    summaries = coverage.snapshot_summaries(tables.landed_bars(spark, tables_dir))
+    return coverage.coverage_by_span(warehouse.replace_table(spark, summaries, "snapshot_summaries", dataset_root(spark, tables_dir)))
+
+
+def plan_service_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The next request of every active watchlist symbol within the service's daily calls."""
+    return coverage.plan_requests(tables.watchlist(spark, tables_dir), tables.landed_bars(spark, tables_dir))
+
+
 # --- streaming ----------------------------------------------------------------
 
 

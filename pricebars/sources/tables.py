@@ -8,6 +8,7 @@ RAW_PRICES = "raw_prices"
 LANDED_BARS = "landed_bars"
 API_RESPONSES = "api_responses"
 WATCHLIST = "watchlist"
+RUN_SNAPSHOTS = "run_snapshots"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -34,5 +35,9 @@ def api_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, API_RESPONSES)
 
 
+def run_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, RUN_SNAPSHOTS)
+
+
 def watchlist(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, WATCHLIST)

@@ -7,7 +7,7 @@ from importlib import resources
 
 import duckdb
 
-TABLES = ("raw_prices", "landed_bars", "api_responses", "watchlist")
+TABLES = ("raw_prices", "landed_bars", "api_responses", "watchlist", "run_snapshots")
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -71,23 +71,28 @@ def test_parse_round_trip(spark):
 def test_fetch_and_land_writes_and_reruns(spark, scratch_dir):
     good = responses(spark, [(1, body({"2024-03-01": bar(), "2024-02-29": bar(c="1.8")}), "ok", 2),
                              (9, json.dumps({"Note": "limit"}), "note", 0)])
-    landed, report = ingest.fetch_and_land(spark, good, scratch_dir)
+    landed, report = ingest.fetch_and_land(spark, good, f"{scratch_dir}/landing", scratch_dir)
     assert report.records == 2 and report.symbols == 1
-    assert report.skipped == [("ABCDE", "note")]
+    assert [(r.symbol, r.outcome, r.verdict) for r in report.responses.collect()] == [("ABCDE", "note", "skip")]
     row = landed.orderBy("date").first()
     assert row.fetched_at == "2024-03-04T06:30:00.123000" and row.snapshot_date == "2024-03-04"
     # A same-day rerun replaces the day's snapshot instead of adding to it.
-    ingest.fetch_and_land(spark, good, scratch_dir)
-    assert landing.read_landed(spark, scratch_dir).count() == 2
-    assert landing.read_landed(spark, scratch_dir, landing.PER_SYMBOL).count() == 2
+    ingest.fetch_and_land(spark, good, f"{scratch_dir}/landing", scratch_dir)
+    assert landing.read_landed(spark, f"{scratch_dir}/landing").count() == 2
+    assert landing.read_landed(spark, f"{scratch_dir}/landing", landing.PER_SYMBOL).count() == 2
 
 
-def test_fetch_and_land_fails_before_landing(spark, scratch_dir):
-    bad = responses(spark, [(1, body({"2024-03-01": bar()}), "ok", 1), (3, "<html>oops</html>", "not_json", 0)])
-    with pytest.raises(ingest.MalformedResponseError):
-        ingest.fetch_and_land(spark, bad, scratch_dir)
-    with pytest.raises(Exception):
-        landing.read_landed(spark, scratch_dir).count()
+@pytest.mark.parametrize("malformed", [None, "<html>oops</html>", body("no object"), body({"2024-03-01": bar(v="1.5")}), body({"2024-03-01": bar()}) + "] junk"])
+def test_malformed_responses_stop_their_run_only(spark, scratch_dir, malformed):
+    day, hour = dt.timedelta(days=1), dt.timedelta(hours=1)
+    good = body({"2024-03-01": bar()})
+    rows = [(4, "LATE", AT + 2 * hour, good), (3, "BAD", AT + hour, malformed), (2, "FIRST", AT, good), (5, "OTHER", AT + day, good),
+            (6, "OTHER", AT + day + hour, body({"2024-03-01": bar(c="1.9")})), (7, "OTHER", AT + day + 2 * hour, body(None))]
+    df = spark.createDataFrame([(i, i, symbol, at, 200, text) for i, symbol, at, text in rows], API_RESPONSES)
+    landed, report = ingest.fetch_and_land(spark, df, f"{scratch_dir}/landing", scratch_dir)
+    assert sorted((r.symbol, r.close) for r in landed.collect()) == [("FIRST", 1.75), ("OTHER", 1.9)]
+    assert sorted((r.request_id, r.verdict) for r in report.responses.collect()) == [(3, "stop"), (7, "skip")]
+    assert [r.symbol for r in landing.read_landed(spark, f"{scratch_dir}/landing").collect()] == ["OTHER"]
 
 
 def test_load_raw_rounds_and_guards(spark, scratch_dir):
@@ -169,14 +174,6 @@ def test_load_time_ignores_session_time_zone(spark, scratch_dir):
     assert row.fetched_at == dt.datetime(2024, 3, 4, 6, 30)
 
 
-def test_fetch_and_land_can_skip_malformed(spark, scratch_dir):
-    mixed = responses(spark, [(1, body({"2024-03-01": bar()}), "ok", 1), (3, "<html>oops</html>", "not_json", 0),
-                              (5, body({"2024-03-01": bar(v="1.5")}), "bad_bar", 1)])
-    landed, report = ingest.fetch_and_land(spark, mixed, scratch_dir, on_malformed="skip")
-    assert report.records == 1
-    assert sorted(report.skipped) == [("ABCDE", "bad_bar"), ("ABCDE", "not_json")]
-
-
 def _body(date: str, close: str = "2.0") -> str:
     # Made up for the test.
     bar = f'{{"1. open": "1.0", "2. high": "3.0", "3. low": "0.5", "4. close": "{close}", "5. volume": "7"}}'
@@ -184,10 +181,11 @@ def _body(date: str, close: str = "2.0") -> str:
 
 
 def test_numbers_and_bodies_end_where_they_should(spark):
-    bodies = [_body("2024-01-02"), _body("2024-01-02") + " \n", _body("2024-01-02") + " trailing", _body("2024-01-02", "1.5\\n")]
+    good = _body("2024-01-02")
+    bodies = [good, good + " \n", good + " trailing", _body("2024-01-02", "1.5\\n"), good + "] junk", good + ", 5] junk", good + ",0]"]
     rows = spark.createDataFrame([(i, "A", b) for i, b in enumerate(bodies)], "request_id long, symbol string, body string")
     got = {r.request_id: r.outcome for r in payloads.classify_responses(rows).collect()}
-    assert got == {0: "ok", 1: "ok", 2: "not_json", 3: "bad_bar"}
+    assert got == {0: "ok", 1: "ok", 2: "not_json", 3: "bad_bar", 4: "not_json", 5: "not_json", 6: "not_json"}
 
 
 def test_columns_that_appear_late_are_listed(spark, scratch_dir):

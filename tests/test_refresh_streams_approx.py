@@ -169,25 +169,26 @@ def test_history_upsert_in_steps_equals_one_merge(spark, sf001, scratch_dir):
     assert sorted(stepped.collect()) == sorted(once.select(*stepped.columns).collect())
 
 
-def test_refresh_on_a_passing_run_date(spark, sf001):
+@pytest.mark.parametrize("run_date", [None, "2024-12-20"])
+def test_refresh_of_a_run_date(spark, sf001, run_date):
     from tests.helpers import assert_same, duck
 
-    summary = jobs.daily_refresh(spark, sf001, run_date="2024-08-05")
-    sql = """
+    summary = jobs.daily_refresh(spark, sf001, run_date=run_date)
+    sql = f"""
         SELECT symbol, CAST(count(*) AS BIGINT) AS days,
                CAST(max(CAST(CAST(close AS VARCHAR) AS DECIMAL(10,4))) AS DECIMAL(10,4)) AS max_close
-        FROM landed_bars WHERE snapshot_date = '2024-08-05' GROUP BY symbol
+        FROM run_snapshots WHERE snapshot_date = '{run_date or "2024-12-31"}' GROUP BY symbol
     """
     assert_same(summary, duck(sf001), sql)
-    gate = {r.snapshot_date: r for r in jobs.refresh_gate_by_snapshot(spark, sf001).where("check = 'dq_min_symbols'").collect()}
-    assert gate["2024-08-05"].passed
+    assert sorted(jobs.rerun_refresh_after_stop(spark, sf001, run_date=run_date).collect()) == sorted(summary.collect())
 
 
 def test_refresh_takes_latest_snapshot_that_passes(spark, sf001):
     gate = jobs.refresh_gate_by_snapshot(spark, sf001).collect()
     latest = max({r.snapshot_date for r in gate} - {r.snapshot_date for r in gate if not r.passed})
-    expected = jobs.daily_refresh(spark, sf001, run_date=latest).collect()
-    assert sorted(jobs.refresh_latest_valid_snapshot(spark, sf001).collect()) == sorted(expected)
+    landed = spark.read.parquet(f"{sf001}/landed_bars.parquet").where(F.col("snapshot_date") == latest)
+    counts = {r.symbol: r["count"] for r in landed.groupBy("symbol").count().collect()}
+    assert {r.symbol: r.days for r in jobs.refresh_latest_valid_snapshot(spark, sf001).collect()} == counts
 
 
 def test_staging_view_follows_a_load(spark, sf001):
