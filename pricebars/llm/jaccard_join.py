@@ -7,9 +7,9 @@ share a shingle among the first quarter of either, so only these count as tokens
 Documents are partitioned into groups of similar ones: those that share most tokens with
 the same smallest document, cut into groups of bounded size. The matrix holds which
 tokens occur in each group. A document's tokens in a group bound how much it can share
-with any member; only groups that reach the needed overlap are opened, and the document
-is compared with their members in full. Documents that links connect already are not
-compared again.
+with any member; only groups that reach the needed overlap are opened. Before any text
+moves, a quarter of each shingle set, chosen by hash, bounds the overlap once more; what is
+left is compared in full. Documents that links connect already are not compared again.
 """
 
 from __future__ import annotations
@@ -33,6 +33,8 @@ FREQUENT = 500_000
 #: Documents in a group at most.
 GROUP_SIZE = 64
 _TOP = np.uint64(1 << 62)
+#: One shingle in so many is part of a set's sketch.
+SKETCHED = 4
 
 
 def shingle_sets(texts: Texts) -> list[np.ndarray]:
@@ -57,6 +59,25 @@ def shingle_sets(texts: Texts) -> list[np.ndarray]:
     return sets
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Codes of the quarter of a set that is chosen by hash, two bytes for each shingle."""
+    return ((shingles[shingles % np.uint64(SKETCHED) == 0] >> np.uint64(8)) & np.uint64(0xFFFF)).astype(np.uint16)
+
+
+def _possible(own: np.ndarray, size: int, others: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Which of several sets can be similar enough to one, going by their sketches.
+
+    Within the sketched quarters, no more shingles are common than have a common code;
+    beyond them, no more than the smaller set has left.
+    """
+    known = np.zeros(1 << 16, bool)
+    known[own] = True
+    common = np.concatenate([[0], np.cumsum(known[others])])
+    rest = np.minimum(size - len(own), sizes - np.diff(starts))
+    most = common[starts[1:]] - common[starts[:-1]] + rest
+    return (PART + WHOLE) * most >= PART * (size + sizes)
+
+
 def frequent_shingles(texts: DataFrame) -> np.ndarray:
     """Shingles that repeat within slices of the corpus most, at most FREQUENT of them."""
 
@@ -90,7 +111,7 @@ def _tokens(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 
 def _posted(texts: DataFrame, frequent: np.ndarray, kind: str) -> DataFrame:
-    """Rows (token, doc_id, place, size, twin) of shared tokens, and a row without place per document.
+    """Rows (token, doc_id, place, size, twin) of shared tokens, and one without place but with a sketch per document.
 
     Of equal sets within a slice only the smallest document has tokens; it is the twin
     of the others.
@@ -112,29 +133,47 @@ def _posted(texts: DataFrame, frequent: np.ndarray, kind: str) -> DataFrame:
                     else:
                         tokens[k] = _tokens(sets[k], shared.value)
             sizes, counts = np.array([len(s) for s in sets]), np.array([len(t) for t in tokens])
+            names = ["token", "doc_id", "place", "size", "twin", "sketch"]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(as_long(mixed(part.ids.astype(np.int64).view(np.uint64)))), pa.array(part.ids),
                     pa.nulls(len(sets), pa.int32()), pa.array(sizes, pa.int32()), pa.array(twins, pa.int64()),
+                    pa.array([sketch(s).tobytes() for s in sets], pa.binary()),
                 ],
-                ["token", "doc_id", "place", "size", "twin"],
+                names,
             )
             place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(as_long(np.concatenate(tokens))), pa.array(np.repeat(part.ids, counts)), pa.array(place, pa.int32()),
-                    pa.array(np.repeat(sizes, counts), pa.int32()), pa.nulls(len(place), pa.int64()),
+                    pa.array(np.repeat(sizes, counts), pa.int32()), pa.nulls(len(place), pa.int64()), pa.nulls(len(place), pa.binary()),
                 ],
-                ["token", "doc_id", "place", "size", "twin"],
+                names,
             )
 
-    rows = texts.mapInArrow(post, f"token long, doc_id {kind}, place int, size int, twin long")
+    rows = texts.mapInArrow(post, f"token long, doc_id {kind}, place int, size int, twin long, sketch binary")
     same = Window.partitionBy("token").orderBy("doc_id")
     first = F.first("doc_id").over(same)
     shared_token = (first != F.col("doc_id")) | (F.coalesce(F.lead("doc_id").over(same), first) != first)
     return rows.withColumn("leader", first).withColumn("shared", shared_token).where("place is null or shared").drop("shared")
 
 
+def _possible_pairs(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sketches leave room for a link."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            good = []
+            for x, y, size_x, size_y in zip(*(batch.column(c).to_pylist() for c in ("x", "y", "size_x", "size_y"))):
+                codes = np.frombuffer(y, np.uint16)
+                good.append(bool(_possible(np.frombuffer(x, np.uint16), size_x, codes, np.array([0, len(codes)]), np.array([size_y]))[0]))
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+    kind = pairs.schema["a"].dataType.simpleString()
+    one, two = (sketches.select(F.col("doc_id").alias(c), F.col("sketch").alias(s), F.col("size").alias(f"size_{s}")) for c, s in ("ax", "by"))
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "x", "y", "size_x", "size_y").mapInArrow(compare, f"a {kind}, b {kind}")
+
+
 def _linked(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
 
@@ -190,19 +229,52 @@ def _opened_groups(posts: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
-def _linked_in_groups(opened: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
-    """Links (a, b) between components, from comparing documents with the groups they opened.
+def _visits(opened: DataFrame, groups: DataFrame, carried: DataFrame) -> DataFrame:
+    """The members of all opened groups, then the documents to compare them with, one after the other.
 
-    Every pair of components that a group can link gets a chain of links, not all pairs.
+    ``carried`` has what the comparison needs of each doc_id.
     """
-    kind = texts.schema["doc_id"].dataType.simpleString()
     used = groups.join(opened.select("group").distinct(), "group")
     rows = used.select("group", F.lit(0).alias("asks"), "doc_id", "component_id").union(
         opened.join(groups.select("doc_id", "component_id"), "doc_id").select("group", F.lit(1).alias("asks"), "doc_id", "component_id")
     )
-    # Members come first, then the documents to compare them with, one after the other.
-    rows = rows.join(texts, "doc_id").select("doc_id", "text", "group", "asks", "component_id")
-    rows = rows.repartition("group").sortWithinPartitions("group", "asks", "doc_id")
+    rows = rows.join(carried, "doc_id").select(*carried.columns, "group", "asks", "component_id")
+    return rows.repartition("group").sortWithinPartitions("group", "asks", "doc_id")
+
+
+def _possible_visits(opened: DataFrame, groups: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The rows of ``opened`` (doc_id, group) where sketches leave room for a link to another component."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = members = None
+        for batch in batches:
+            good = np.zeros(len(batch), bool)
+            columns = [batch.column(c).to_pylist() for c in ("group", "asks", "component_id", "size", "sketch")]
+            for at, (key, asks, component, size, codes) in enumerate(zip(*columns)):
+                if key != group:
+                    group, members, merged = key, [], None
+                codes = np.frombuffer(codes, np.uint16)
+                if not asks:
+                    members.append((component, size, codes))
+                    continue
+                if merged is None:
+                    components, sizes = np.array([m[0] for m in members]), np.array([m[1] for m in members])
+                    starts = np.cumsum([0, *(len(m[2]) for m in members)])
+                    merged = np.concatenate([m[2] for m in members])
+                good[at] = (_possible(codes, size, merged, starts, sizes) & (components != component)).any()
+            yield batch.select(["doc_id", "group"]).filter(pa.array(good))
+
+    kind = sketches.schema["doc_id"].dataType.simpleString()
+    return _visits(opened, groups, sketches.select("doc_id", "size", "sketch")).mapInArrow(compare, f"doc_id {kind}, group long")
+
+
+def _linked_in_groups(opened: DataFrame, groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between components, from comparing documents with the groups they opened.
+
+    Every pair of components that a group can link gets a chain of links, not all pairs.
+    """
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    rows = _visits(opened, groups, texts.select("doc_id", "text"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         group, parent = None, {}
@@ -257,7 +329,9 @@ def link_similar(docs: DataFrame) -> DataFrame:
     # First groups: each document with the leader of most of its tokens.
     near = posts.where("leader <> doc_id").groupBy("doc_id", "leader").count()
     near = stored(near.groupBy("doc_id").agg(F.max_by("leader", F.struct("count", -F.col("leader"))).alias("leader")), "leaders")
-    links = stored(_linked(near.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")), compared), "first-links")
+    sketches = posted.where("place is null").select("doc_id", "size", "sketch").dropDuplicates(["doc_id"])
+    pairs = stored(_possible_pairs(near.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")), sketches), "possible-pairs")
+    links = stored(_linked(pairs, compared), "first-links")
     twins = rows.where("twin is not null").select(F.col("doc_id").alias("a"), F.col("twin").alias("b"))
     joined = live.join(near, "doc_id", "left").withColumn("leader", F.coalesce("leader", "doc_id"))
     joined = joined.join(connected(links), "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
@@ -266,6 +340,7 @@ def link_similar(docs: DataFrame) -> DataFrame:
     group = F.struct("leader", F.floor((order - 1) / GROUP_SIZE).alias("part"))
     groups = stored(joined.join(sizes, "doc_id").select("doc_id", "component_id", F.xxhash64(group).alias("group")), "groups")
     opened = stored(_opened_groups(posts, groups), "opened-groups")
+    opened = stored(_possible_visits(opened, groups, sketches), "possible-visits")
     others = stored(_linked_in_groups(opened, groups, compared), "other-links")
     components = connected(links.union(others).union(twins))
     return (

@@ -133,7 +133,7 @@ def train(texts: list[str], toxic: np.ndarray, size: int = 4, epochs: int = 5) -
     vocabulary: dict[str, int] = {}
     bags = []
     for text in texts:
-        bags.append(np.array([vocabulary.setdefault(w, len(vocabulary)) for w in set(_words(text))], np.int64))
+        bags.append(np.array([vocabulary.setdefault(w, len(vocabulary)) for w in sorted(set(_words(text)))], np.int64))
     clean, bad = np.zeros(len(vocabulary)), np.zeros(len(vocabulary))
     for bag, is_toxic in zip(bags, toxic):
         (bad if is_toxic else clean)[bag] += 1

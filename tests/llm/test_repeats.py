@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import re
 
+import numpy as np
 import pytest
 
 from pricebars.llm import jaccard_join, passage_chains, suffix_dedup
@@ -53,12 +54,11 @@ def brute_components(texts: dict[int, str]) -> dict[int, int]:
     for i, text in texts.items():
         w = WORD.findall("".join(c.lower() if c < "\x80" else c for c in text))
         sets[i] = {tuple(w[k : k + 5]) for k in range(max(len(w) - 4, 1))} if w else set()
+    links = [(a, b) for a, x in sets.items() for b, y in sets.items() if a < b and x and y and 100 * len(x & y) >= 75 * len(x | y)]
     label = {i: i for i in sets}
     for _ in sets:
-        for a, x in sets.items():
-            for b, y in sets.items():
-                if x and y and 100 * len(x & y) >= 75 * len(x | y):
-                    label[a] = label[b] = min(label[a], label[b])
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
     return label
 
 
@@ -125,3 +125,21 @@ def test_empty_tables(spark):
     assert suffix_dedup.remove_repeats(none).count() == 0
     assert jaccard_join.link_similar(none).count() == 0
     assert passage_chains.with_passages_removed(none).count() == 0
+
+
+def test_sketches_leave_room_for_every_link():
+    rng = np.random.default_rng(5)
+    similar = 0
+    for _ in range(400):
+        n, new = int(rng.integers(1, 400)), rng.random() * 0.4
+        x = np.unique(rng.integers(0, 2**62, n, np.uint64))
+        y = np.unique(np.concatenate([x[rng.random(len(x)) > new / 2], rng.integers(0, 2**62, int(n * new / 2), np.uint64)]))
+        both = len(np.intersect1d(x, y))
+        codes = jaccard_join.sketch(y)
+        possible = jaccard_join._possible(jaccard_join.sketch(x), len(x), codes, np.array([0, len(codes)]), np.array([len(y)]))[0]
+        if len(y) and 100 * both >= 75 * (len(x) + len(y) - both):
+            similar += 1
+            assert possible
+    assert similar > 100
+    far = [jaccard_join.sketch(np.unique(rng.integers(0, 2**62, 400, np.uint64))) for _ in range(2)]
+    assert not jaccard_join._possible(far[0], 400, far[1], np.array([0, len(far[1])]), np.array([400]))[0]
