@@ -44,13 +44,27 @@ def canonical(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """Licence names and texts that come with the library: short licences and usual notices.
+    """Licence names and texts that come with the library: common licences and usual notices.
 
     Add rows (license, text) for others.
     """
     raw = resources.files(__package__).joinpath("licenses.txt").read_text()
     rows = [part.split("\n", 1) for part in raw.split("=== ")[1:]]
-    return spark.createDataFrame([(name.strip(), text) for name, text in rows], "license string, text string")
+    files = sorted(resources.files(__package__).joinpath("licenses").iterdir(), key=lambda f: f.name)
+    whole = [(f.name.removesuffix(".txt"), f.read_text()) for f in files]
+    return spark.createDataFrame([(name.strip(), text) for name, text in [*rows, *whole]], "license string, text string")
+
+
+def _telling_words(texts: DataFrame) -> str:
+    """A pattern for one word of each canonical text: passages without any of them equal none.
+
+    The longest word is taken that no equivalent spelling could have given.
+    """
+    changed = sorted({word for spelling in EQUIVALENT.values() for word in spelling.split()})
+    words = F.filter(F.split("text", " "), lambda w: ~w.isin(changed))
+    longest = F.array_max(F.transform(words, lambda w: F.struct(F.length(w).alias("size"), w.alias("word"))))
+    found = {r.word for r in texts.select(longest["word"].alias("word")).distinct().collect()}
+    return "" if None in found else "(?iu)" + "|".join(sorted(found))
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
@@ -58,10 +72,11 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     Looked up are the whole text and each of its passages: lines, and blocks between
     empty lines. ``whole_text`` tells that the document is the licence itself. Null and
-    empty texts hold no licence. Only texts as long as a known one get a digest.
+    empty texts hold no licence. Only passages as long as a known text, and with a telling
+    word of one, get a digest; no other can be equal.
     """
-    digests = known.select("license", canonical(F.col("text")).alias("text")).where("text <> ''").distinct()
-    digests = digests.select("license", F.sha2("text", 256).alias("digest"), F.length("text").alias("size"))
+    texts = known.select("license", canonical(F.col("text")).alias("text")).where("text <> ''").distinct()
+    digests = texts.select("license", F.sha2("text", 256).alias("digest"), F.length("text").alias("size"))
     sizes = [r.size for r in digests.select(F.col("size").alias("size")).distinct().collect()]
     text = F.col("text")
     passages = F.array_distinct(F.concat(
@@ -69,7 +84,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
         F.transform(F.split(text, r"\n[ \t\r]*\n"), lambda p: F.struct(p.alias("text"), F.lit(False).alias("whole"))),
         F.array(F.struct(text.alias("text"), F.lit(True).alias("whole"))),
     ))
-    likely = F.filter(passages, lambda p: p["text"].rlike(r"(?i)licen[cs]|permission|warrant|public domain|copyright|redistribut"))
+    telling = _telling_words(texts)
+    likely = F.filter(passages, lambda p: p["text"].rlike(telling))
     parts = docs.select("doc_id", F.explode(likely).alias("part")).select(
         "doc_id", F.col("part.whole").alias("whole"), canonical(F.col("part.text")).alias("text")
     ).where(F.length("text").isin(sizes))

@@ -43,6 +43,11 @@ ASIDE_NAMES = set(
     " widget widgets related recommended share sharing social toolbar search pagination pager copyright"
     " complementary contentinfo skip".split()
 )
+#: Those of them that mark what is never a page's content, however long it is.
+NEVER_NAMES = set(
+    "ad ads adv advert adverts advertisement advertising sponsor sponsored comment comments disqus respond reply"
+    " cookie cookies consent gdpr notice alert popup overlay".split()
+)
 #: Words that may stand beside those in one name, as in site-footer; has-sidebar names no sidebar.
 _BESIDE = set(
     "site page main top bottom left right primary secondary global list box bar block area section container wrapper"
@@ -81,13 +86,13 @@ def _is_aside(tag: str, attributes: str, inside: Node) -> bool:
     return bool(_HIDDEN.search(attributes))
 
 
-def _has_aside_name(tag: str, attributes: str) -> bool:
-    if not attributes or tag in ("body", "html", "article", "main"):
+def _has_aside_name(tag: str, attributes: str, names: set[str]) -> bool:
+    if not attributes or tag in ("body", "html", "main"):
         return False
     for match in _NAMED.finditer(attributes):
         for name in match[1].lower().strip("\"'").split():
             parts = set(re.findall(r"[a-z]+", name))
-            if parts & ASIDE_NAMES and parts <= ASIDE_NAMES | _BESIDE:
+            if parts & names and parts <= ASIDE_NAMES | _BESIDE:
                 return True
     return False
 
@@ -144,8 +149,8 @@ def parse(html: str) -> Node:
                     if tag not in ("tr",):
                         break
                 above = above.parent
-        aside = _is_aside(tag, match[3], node)
-        child = Node(tag, node, aside, not aside and _has_aside_name(tag, match[3]))
+        aside = _is_aside(tag, match[3], node) or _has_aside_name(tag, match[3], NEVER_NAMES)
+        child = Node(tag, node, aside, not aside and tag != "article" and _has_aside_name(tag, match[3], ASIDE_NAMES))
         node.parts.append(child)
         if tag in RAW:
             end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I).search(html, at)

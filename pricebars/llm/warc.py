@@ -39,8 +39,8 @@ def _filesystem(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"file://{folder}" if folder.startswith("/") else re.sub("^file:/(?!/)", "file:///", folder))
 
 
-def _with_shards(pages: DataFrame) -> DataFrame:
-    """Add ``shard``: consecutive ranges of page_id that hold about SHARD_BYTES each."""
+def _with_shards(pages: DataFrame) -> tuple[DataFrame, int]:
+    """Add ``shard``: consecutive ranges of page_id that hold about SHARD_BYTES each. Also return their number."""
     spark = pages.sparkSession
     low, high = pages.agg(F.min("page_id"), F.max("page_id")).head()
     width = max(((high or 0) - (low or 0)) // BINS + 1, 1)
@@ -54,7 +54,7 @@ def _with_shards(pages: DataFrame) -> DataFrame:
         filled += b.size
         rows.append((b.bin, shard))
     shards = F.broadcast(spark.createDataFrame(rows, "bin long, shard long"))
-    return pages.withColumn("bin", place).join(shards, "bin", "left").drop("bin").fillna(0, ["shard"])
+    return pages.withColumn("bin", place).join(shards, "bin", "left").drop("bin").fillna(0, ["shard"]), shard + 1
 
 
 def _references(pages: DataFrame) -> DataFrame:
@@ -133,11 +133,11 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     empty payload, a null url a made-up one. Rows of equal page_id follow each other.
     An empty table gives no archives.
     """
-    pages = _with_shards(pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html")))
+    pages, n_shards = _with_shards(pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html")))
     rows = pages.select("shard", "page_id", "url", "html", F.lit(None).cast("string").alias("digest"), F.lit(None).cast("long").alias("refers_to"))
     # References travel with the pages, just before the page that needs them: pages move once.
     notes = _references(pages).select("shard", "page_id", F.lit("").alias("url"), F.lit(None).cast("string").alias("html"), "digest", "refers_to")
-    ordered = rows.unionByName(notes).repartition("shard").sortWithinPartitions("shard", "page_id", F.col("html").asc_nulls_first(), "url")
+    ordered = rows.unionByName(notes).repartition(2 * n_shards, "shard").sortWithinPartitions("shard", "page_id", F.col("html").asc_nulls_first(), "url")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         archives, notes, noted = _Archives(folder), {}, None
@@ -219,4 +219,5 @@ def read_archives(manifest: DataFrame, folder: str) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names)
 
-    return manifest.select("name").repartition("name").mapInArrow(read, RECORDS)
+    # By number, as Spark would merge a list of short names into one task.
+    return manifest.select("name").repartition(max(manifest.count(), 1)).mapInArrow(read, RECORDS)

@@ -80,6 +80,19 @@ def test_main_text_has_all_sections_and_lists(outer):
     assert (text.count("plain"), text.count("item"), "Home" in text) == (20, 160, False)
 
 
+@pytest.mark.parametrize("beside", [
+    "<div id='comments'>{}</div>", "<div class='cookie-notice'>{}</div>", "<section class='reader comments'><article class='comment'>{}</article></section>",
+])
+@pytest.mark.parametrize("inner", ["div", "article"])
+def test_comments_and_notices_are_never_the_content(beside, inner):
+    # Made-up page: what stands beside the text is much longer.
+    long = "<p>" + "somebody else said this " * 60 + "</p>"
+    page = f"<body><{inner}><h1>Title</h1><p>A short text of its own.</p></{inner}>{beside.format(long)}</body>"
+    assert main_text.main_text(page) == "Title A short text of its own."
+    inside = f"<article><p>A short text of its own.</p><article class='comment'>{long}</article></article>"
+    assert main_text.main_text(inside) == "A short text of its own."
+
+
 @pytest.mark.parametrize("name", ["content has-sidebar", "layout no-sidebar", "sidebar"])
 @pytest.mark.parametrize("inner", ["article", "div"])
 def test_wrappers_named_after_asides_keep_their_article(name, inner):
@@ -175,6 +188,22 @@ def test_usual_licence_files(spark, title, n_holders):
     assert ("MIT", True) in {(r.license, r.whole_text) for r in license_digests.scan_licenses(docs, known).collect()}
 
 
+def test_whole_licences_and_texts_without_usual_words(spark):
+    own = spark.createDataFrame([("own", "Do as you please with these files."), ("short", "license")], "license string, text string")
+    known = license_digests.known_licenses(spark).unionByName(own)
+    texts = [r for r in known.collect() if r.license in ("Apache-2.0", "BSD-3-Clause", "MPL-2.0", "GPL-3.0", "own") and (len(r.text) > 999 or r.license == "own")]
+    docs = spark.createDataFrame([(i, "\n\n" + r.text.upper().replace(",", " ")) for i, r in enumerate(texts)], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in license_digests.scan_licenses(docs, known).where("whole_text").collect()}
+    assert len(texts) == 5 and {(i, r.license) for i, r in enumerate(texts)} <= found
+
+
+def test_archives_are_read_by_many_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(warc, "SHARD_BYTES", 1)
+    manifest = warc.write_archives(spark.createDataFrame([(i, "u", "x" * 200) for i in range(40)], "page_id long, url string, html string"), scratch_dir)
+    records = warc.read_archives(manifest, scratch_dir)
+    assert manifest.count() == 40 and records.select(F.spark_partition_id()).distinct().count() > 10
+
+
 def test_text_statistics_equal_brute_force(docs):
     got = sorted((r.doc_id or -1, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in quality_rules.text_statistics(docs).collect())
     want = []
