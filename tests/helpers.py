@@ -53,3 +53,11 @@ def assert_same(df, con, sql: str) -> None:
         missing = [r for r in expected if r not in set(got)][:3]
         extra = [r for r in got if r not in set(expected)][:3]
         raise AssertionError(f"rows differ; missing {missing}; extra {extra}")
+
+
+def offline_response(symbol: str) -> tuple[int | None, str | None]:
+    """A stand-in for the service, made up for the tests; it notes every call in a folder."""
+    folder, name = symbol.rsplit("/", 1)
+    with open(f"{folder}/{name}.calls", "a") as calls:
+        calls.write("x")
+    return (None, None) if name == "DOWN" else (200, f'{{"Note": "{name}"}}')

@@ -205,3 +205,19 @@ def test_valid_responses_land_and_others_are_stored(spark, scratch_dir):
         landed, rejected = ingest.land_valid_responses(spark, responses, f"{scratch_dir}/landing", scratch_dir)
         assert sorted((r.symbol, r.close) for r in landed.collect()) == [("A", 2.0), ("B", 2.0)]
         assert [(r.request_id, r.outcome) for r in spark.table(rejected).collect()] == [(2, "not_json")]
+
+
+def test_service_is_read_once_per_symbol(spark, scratch_dir):
+    import os
+
+    from pricebars.sources.service_reader import DailySeriesSource
+
+    spark.dataSource.register(DailySeriesSource)
+    names = ["AAA", "BBB", "DOWN", "AAA"]
+    reader = spark.read.format("daily_series").option("client", "tests.helpers:offline_response").option("group_size", "2")
+    rows = reader.option("symbols", ",".join(f"{scratch_dir}/{n}" for n in names)).load().select("symbol", "http_status", "body", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.symbol.rsplit("/")[-1], r.http_status) for r in rows) == [("AAA", 200), ("BBB", 200), ("DOWN", None)]
+    assert len({r.task for r in rows}) == 2
+    assert [os.path.getsize(f"{scratch_dir}/{n}.calls") for n in names[:3]] == [1, 1, 1]
+    with pytest.raises(Exception, match="missing option"):
+        spark.read.format("daily_series").option("client", "tests.helpers:offline_response").load().collect()
