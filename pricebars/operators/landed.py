@@ -143,6 +143,14 @@ def history_partials(landed: DataFrame) -> DataFrame:
     )
 
 
+def latest_versions(recs: DataFrame) -> DataFrame:
+    """One (symbol, date, versions, best) row per key of normalised records, batch or stream."""
+    return recs.groupBy("symbol", "date").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.max(F.struct("fetched_at", "snapshot_date", "close", "high", "low", "open", "volume")).alias("best"),
+    )
+
+
 def fold_partials(partials: DataFrame) -> DataFrame:
     """Fold partials to one (symbol, date, versions, best) row per key."""
     return partials.groupBy("symbol", "date").agg(

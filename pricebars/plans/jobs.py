@@ -23,7 +23,7 @@ from pricebars import schemas
 from pricebars.session import ensure_checkpoint_dir
 from pricebars.sources import landing, tables, warehouse
 from pricebars.streaming import jobs as stream_jobs
-from pricebars.streaming.sources import replay_as_files, table_stream
+from pricebars.streaming.sources import replay_as_files, stored_table_key, stored_table_stream, table_stream
 
 
 #: The date after which a bar date is an error, as in the quality checks.
@@ -536,56 +536,57 @@ def plan_service_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- streaming ----------------------------------------------------------------
 
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    """A fresh folder for one stream run, and its checkpoint folder."""
-    base = f"{ensure_checkpoint_dir(spark)}/streams/{name}-{uuid.uuid4().hex[:8]}"
-    return base, f"{base}/checkpoint"
-
+def _stream_dirs(spark: SparkSession, tables_dir: str, name: str, table: str) -> tuple[str, str]:
+    """The folder that stream ``name`` over a stored table keeps its output in, and its checkpoint folder.
 
-def _landed_replay(spark: SparkSession, tables_dir: str, base: str, files: int = 4) -> DataFrame:
-    """The landed table replayed as a stream of ``files`` micro-batches."""
-    folder = replay_as_files(tables.landed_bars(spark, tables_dir), f"{base}/input", files, "snapshot_date")
-    return table_stream(spark, folder, schemas.LANDED_BARS, max_files=1)
+    Both stay the same from run to run, so that a run takes up where the last one ended.
+    """
+    base = f"{dataset_root(spark, tables_dir)}/streams/{name}-{stored_table_key(spark, tables_dir, table)}"
+    return base, f"{base}/checkpoint"
 
 
 def stream_land_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Responses landed through a stream; returns the bars, sets the rest aside with outcome."""
-    base, checkpoint = _stream_dirs(spark, "land-responses")
-    source = table_stream(spark, tables_dir, schemas.API_RESPONSES, file_glob=f"{tables.API_RESPONSES}.parquet")
+    base, checkpoint = _stream_dirs(spark, tables_dir, "land-responses", tables.API_RESPONSES)
+    source = stored_table_stream(spark, tables_dir, tables.API_RESPONSES, schemas.API_RESPONSES)
     stream_jobs.run_until_done(stream_jobs.land_responses(source, base, checkpoint))
     return stream_jobs.landed_response_bars(spark, base)
 
 
 def stream_upsert_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The bar history kept current from a stream of the landed records."""
-    base, checkpoint = _stream_dirs(spark, "upsert-history")
-    source = _landed_replay(spark, tables_dir, base)
+    base, checkpoint = _stream_dirs(spark, tables_dir, "bar-history", tables.LANDED_BARS)
+    source = stored_table_stream(spark, tables_dir, tables.LANDED_BARS, schemas.LANDED_BARS)
     stream_jobs.run_until_done(stream_jobs.upsert_history(source, base, checkpoint))
-    return stream_jobs.compact_history(spark, base, root=f"{base}/tables")
+    return stream_jobs.current_history(spark, base)
 
 
 def stream_quality_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running per-snapshot violation counts kept from a stream of the landed records."""
-    base, checkpoint = _stream_dirs(spark, "quality-counts")
-    source = _landed_replay(spark, tables_dir, base)
+    base, checkpoint = _stream_dirs(spark, tables_dir, "quality-counts", tables.LANDED_BARS)
+    source = stored_table_stream(spark, tables_dir, tables.LANDED_BARS, schemas.LANDED_BARS)
     stream_jobs.run_until_done(stream_jobs.quality_counts(source, f"{base}/counts", checkpoint))
     return stream_jobs.current_quality_counts(spark, f"{base}/counts")
 
 
 def stream_fetch_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and distinct symbols per hour of fetch time, from a windowed stream."""
-    base, checkpoint = _stream_dirs(spark, "fetch-counts")
-    source = _landed_replay(spark, tables_dir, base)
+    base, checkpoint = _stream_dirs(spark, tables_dir, "fetch-counts", tables.LANDED_BARS)
+    source = stored_table_stream(spark, tables_dir, tables.LANDED_BARS, schemas.LANDED_BARS)
     stream_jobs.run_until_done(stream_jobs.fetch_counts_hourly(source, base, checkpoint))
     return stream_jobs.current_hourly_counts(spark, base)
 
 
-def stream_restart_from_checkpoint(spark: SparkSession, tables_dir: str, stop_after: int = 2) -> DataFrame:
-    """Copy landed records through a stream that is stopped after ``stop_after``
-    batches and restarted from its checkpoint; returns the sink's rows."""
-    base, checkpoint = _stream_dirs(spark, "copy-records")
-    source = _landed_replay(spark, tables_dir, base)
-    sink = f"{base}/sink"
+def stream_restart_from_checkpoint(spark: SparkSession, tables_dir: str, stop_after: int = 2, batches: int = 4) -> DataFrame:
+    """Rehearse a restart: copy landed records through a stream that is stopped after
+    ``stop_after`` of about ``batches`` micro-batches and restarted from its checkpoint;
+    returns the sink's rows. Each rehearsal has a folder of its own."""
+    base = f"{ensure_checkpoint_dir(spark)}/streams/copy-records-{uuid.uuid4().hex[:8]}"
+    landed = tables.landed_bars(spark, tables_dir)
+    files = max(batches, landed.rdd.getNumPartitions())
+    folder = replay_as_files(landed, f"{base}/input", files)
+    source = table_stream(spark, folder, schemas.LANDED_BARS, max_files=-(-files // batches))
+    sink, checkpoint = f"{base}/sink", f"{base}/checkpoint"
     first = stream_jobs.copy_records(source, sink, checkpoint, available_now=False)
     stream_jobs.stop_after_batches(first, stop_after)
     stream_jobs.run_until_done(stream_jobs.copy_records(source, sink, checkpoint))

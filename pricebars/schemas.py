@@ -36,6 +36,21 @@ LANDED_BARS = T.StructType(
     ]
 )
 
+# The bar history: the latest fetched values of each bar and how often it landed.
+BAR_HISTORY = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("open", PRICE),
+        T.StructField("high", PRICE),
+        T.StructField("low", PRICE),
+        T.StructField("close", PRICE),
+        T.StructField("volume", T.LongType()),
+        T.StructField("fetched_at", T.TimestampNTZType()),
+        T.StructField("versions", T.LongType()),
+    ]
+)
+
 LANDED_RECORD_COLUMNS = [f.name for f in LANDED_BARS.fields if f.name != "snapshot_date"]
 
 API_RESPONSES = T.StructType(

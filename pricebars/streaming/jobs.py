@@ -12,7 +12,8 @@ of Spark's at-least-once batch execution.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pricebars.functions.columns import normalize_symbol
 from pricebars.operators import landed as landed_ops
 from pricebars.operators import payloads, quality
-from pricebars.sources import warehouse
+from pricebars.schemas import BAR_HISTORY
+from pricebars.sources import parts
 
 PARSED_BARS = "request_id bigint, symbol string, date date, open double, high double, low double, close double, volume bigint"
 
@@ -54,8 +56,7 @@ def land_responses(responses: DataFrame, out: str, checkpoint: str, available_no
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = payloads.with_payload(batch).persist()
         try:
-            bars = payloads.parse_response_bars(tagged.drop("_keys", "_series", "outcome"))
-            _write_batch(bars, f"{out}/bars", batch_id)
+            _write_batch(payloads.tagged_response_bars(tagged), f"{out}/bars", batch_id)
             bad = tagged.where(F.col("outcome") != payloads.OK).drop("_keys", "_series")
             _write_batch(bad, f"{out}/quarantine", batch_id)
         finally:
@@ -71,34 +72,68 @@ def landed_response_bars(spark: SparkSession, out: str) -> DataFrame:
 # --- bar history ----------------------------------------------------------------
 
 HISTORY_TABLE = "bar_history"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def disk_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state on the executors' disks instead of in memory."""
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, DISK_STATE)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)
 
 
 def upsert_history(landed: DataFrame, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the bar history current from a stream of landed records.
-
-    Each micro-batch is reduced to partials per (symbol, date) -- landed rows
-    and the latest fetched values -- and written under its batch id, so the
-    cost of a batch is proportional to the batch, and a batch replayed after
-    a restart overwrites its own partials instead of counting twice. The
-    current history is the fold of all partials (``current_history``); the
-    fold is associative, so arrival order does not matter and an older fetch
-    never wins over a newer one.
+    """Keep the bar history table current from a stream of landed records.
+
+    Spark's keyed state holds, per (symbol, date), the number of landed rows and
+    the latest fetched values. Each micro-batch is reduced per key before it is
+    shuffled to the state, which returns the changed keys as they now stand.
+    These replace their rows in the stored history, whose parts are bar
+    months; a batch reads and writes only the months it has bars of, so its
+    cost does not grow with the history.
+
+    A batch repeated after a restart starts from the state before it, and so
+    stores the same rows again: nothing is lost or counted twice. An older
+    fetch that arrives late adds to the versions but never replaces values.
     """
+    latest = landed_ops.publish_history(landed_ops.latest_versions(landed_ops.normalized_records(landed)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(landed_ops.history_partials(batch), f"{out}/partials", batch_id)
+        changed = batch.persist()
+        try:
+            _upsert_months(batch.sparkSession, changed, out)
+        finally:
+            changed.unpersist()
 
-    return _start(landed, checkpoint, handle, available_now=available_now)
+    with disk_state(landed.sparkSession):
+        return _start(latest, checkpoint, handle, mode="update", available_now=available_now)
 
 
-def current_history(spark: SparkSession, out: str) -> DataFrame:
-    """The history as of the last committed batch."""
-    return landed_ops.merge_history(spark.read.parquet(f"{out}/partials").drop("batch_id"))
+def _upsert_months(spark: SparkSession, changed: DataFrame, out: str) -> None:
+    month = parts.month("date")
+    months = [r[0] for r in changed.select(month).distinct().collect()]
+    if not months:
+        return
+    stored = parts.read_parts(spark, HISTORY_TABLE, out, only=months)
+    if stored is not None:
+        old, new = stored.alias("old"), changed.select("symbol", "date").alias("new")
+        same = F.col("old.symbol").eqNullSafe(F.col("new.symbol")) & F.col("old.date").eqNullSafe(F.col("new.date"))
+        changed = old.join(new, same, "left_anti").unionByName(changed)
+    parts.write_parts(spark, changed, month, HISTORY_TABLE, out, replaced=months)
 
 
-def compact_history(spark: SparkSession, out: str, root: str | None = None) -> DataFrame:
-    """Store the current history as the persistent history table (one-step replace)."""
-    return warehouse.replace_table(spark, current_history(spark, out), HISTORY_TABLE, root)
+def current_history(spark: SparkSession, out: str) -> DataFrame:
+    """The stored history as of the last finished batch."""
+    stored = parts.read_parts(spark, HISTORY_TABLE, out)
+    return spark.createDataFrame([], BAR_HISTORY) if stored is None else stored
 
 
 # --- quality counts ----------------------------------------------------------
@@ -140,7 +175,8 @@ def fetch_counts_hourly(landed: DataFrame, out: str, checkpoint: str, available_
     def handle(batch: DataFrame, batch_id: int) -> None:
         _write_batch(batch, f"{out}/updates", batch_id)
 
-    return _start(counts, checkpoint, handle, mode="update", available_now=available_now)
+    with disk_state(landed.sparkSession):
+        return _start(counts, checkpoint, handle, mode="update", available_now=available_now)
 
 
 def current_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
