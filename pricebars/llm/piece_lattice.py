@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MODEL = "piece_bpe_32k.model"
@@ -28,6 +28,8 @@ N_BEST = 2
 #: A task forgets its segmentations before the text that follows this many different stretches.
 REMEMBERED = 500_000
 SLICE_CHARS = 1_000_000
+Change = tuple[int, int, tuple[int, ...]]
+CHANGES = pa.list_(pa.list_(pa.struct([("place", pa.int32()), ("n_pieces", pa.int32()), ("ids", pa.list_(pa.int32()))])))
 
 
 class PieceLattice:
@@ -142,10 +144,14 @@ class PieceLattice:
             self.losses.extend([math.inf] * (self.n_best - len(options)))
         return number
 
-    def encode(self, text: str) -> tuple[np.ndarray, list[float]]:
-        """Ids of the best segmentation of a text, and the scores of its N best, falling."""
+    def encode(self, text: str) -> tuple[np.ndarray, list[float], list[list[Change]]]:
+        """The best segmentation of a text, the scores of its N best, falling, and how the others differ.
+
+        A change (place, n_pieces, ids) puts ``ids`` where the best segmentation has the
+        ``n_pieces`` pieces from ``place`` on. The last changes of a text come first.
+        """
         if not text:
-            return np.zeros(0, np.int32), [0.0]
+            return np.zeros(0, np.int32), [0.0], []
         if len(self.known) >= REMEMBERED:
             self.forget()
         text = " " + text
@@ -161,15 +167,20 @@ class PieceLattice:
         counts = ends[at + 1] - ends[at]
         shift = np.repeat(ends[at] - np.cumsum(counts) + counts, counts)
         ids = np.frombuffer(self.ids, np.int32)[shift + np.arange(len(shift))]
-        # The N best texts differ from the best only in the N - 1 stretches that lose least.
         options = np.frombuffer(self.losses).reshape(-1, self.n_best)
-        losses = [0.0]
+        # The N best texts differ from the best only in the N - 1 stretches that lose least.
+        ways: list[tuple[float, tuple]] = [(0.0, ())]
         if self.n_best > 1:
             some = min(self.n_best - 1, len(at))
-            for k in at[np.argpartition(options[at, 1], some - 1)[:some]]:
-                losses = heapq.nsmallest(self.n_best, (a + b for a in losses for b in options[k].tolist() if b < math.inf))
-        total = float(np.frombuffer(self.scores)[at].sum())
-        return ids, [total - x for x in losses]
+            for k in np.sort(np.argpartition(options[at, 1], some - 1)[:some])[::-1].tolist():
+                own = [(x, ((k, n),) if n else ()) for n, x in enumerate(options[at[k]].tolist()) if x < math.inf]
+                ways = heapq.nsmallest(self.n_best, ((a + x, changed + change) for a, changed in ways for x, change in own))
+        total, others = float(np.frombuffer(self.scores)[at].sum()), []
+        if len(ways) > 1:
+            places = (np.cumsum(counts) - counts).tolist()
+            found = {k: self.search(parts[k]) for k in {k for _, changed in ways for k, _ in changed}}
+            others = [[(places[k], int(counts[k]), found[k][n][1]) for k, n in changed] for _, changed in ways[1:]]
+        return ids, [total - loss for loss, _ in ways], others
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded to ``ids``."""
@@ -177,11 +188,13 @@ class PieceLattice:
 
 
 def encode_texts(docs: DataFrame, model_path: str | None = None, n_best: int = N_BEST) -> DataFrame:
-    """doc_id, ids, n_pieces, scores and round_trip for every row of ``docs`` (doc_id, text).
+    """doc_id, ids, scores, others, round_trip and n_pieces for every row of ``docs`` (doc_id, text).
 
     ``ids`` are the pieces of the best segmentation and ``scores`` the totals of the
-    ``n_best`` best. ``round_trip`` tells that decoding gives the text back. Null and
-    empty texts have no pieces. The model is a SentencePiece file; by default the
+    ``n_best`` best. ``others`` holds the second best and those after it by where they
+    differ from the best; ``segmentation`` gives their pieces. ``round_trip`` tells that
+    decoding gives the text back. Null and empty texts have no pieces, and texts of any
+    length are encoded whole. The model is a SentencePiece file; by default the
     32,000 pieces in the folder that TOKENIZER_DIR names.
     """
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], MODEL)
@@ -193,20 +206,32 @@ def encode_texts(docs: DataFrame, model_path: str | None = None, n_best: int = N
             rows, chars, start = [], 0, 0
             for end, scalar in enumerate(batch.column(1), 1):
                 text = scalar.as_py() or ""
-                ids, scores = lattice.encode(text)
-                rows.append((pa.array(ids), scores, lattice.decode(ids) == text))
+                ids, scores, others = lattice.encode(text)
+                rows.append((pa.array(ids), scores, others, lattice.decode(ids) == text))
                 chars += len(text)
                 if chars >= SLICE_CHARS or end == len(batch):
                     offsets = [0]
-                    for ids, _, _ in rows:
+                    for ids, *_ in rows:
                         offsets.append(offsets[-1] + len(ids))
                     pieces = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.concat_arrays([r[0] for r in rows]))
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).slice(start, end - start), pieces, pa.array([r[1] for r in rows]), pa.array([r[2] for r in rows])],
-                        ["doc_id", "ids", "scores", "round_trip"],
+                        [batch.column(0).slice(start, end - start), pieces, *(pa.array([r[k] for r in rows], kind) for k, kind in kinds.items())],
+                        ["doc_id", "ids", "scores", "others", "round_trip"],
                     )
                     rows, chars, start = [], 0, end
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, ids array<int>, scores array<double>, round_trip boolean"
+    kinds = {1: pa.list_(pa.float64()), 2: CHANGES, 3: pa.bool_()}
+    others = "array<array<struct<place: int, n_pieces: int, ids: array<int>>>>"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, scores array<double>, others {others}, round_trip boolean"
     return docs.select("doc_id", "text").mapInArrow(encode, schema).withColumn("n_pieces", F.size("ids"))
+
+
+def segmentation(rank: int) -> Column:
+    """Pieces of the segmentation of that rank, 1 for the best, from columns of ``encode_texts``; null if there is none."""
+    if rank == 1:
+        return F.col("ids")
+    return F.aggregate(
+        F.get("others", F.lit(rank - 2)),
+        F.col("ids"),
+        lambda ids, c: F.concat(F.slice(ids, 1, c["place"]), c["ids"], F.slice(ids, c["place"] + c["n_pieces"] + 1, F.size(ids))),
+    )

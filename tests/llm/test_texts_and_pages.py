@@ -111,7 +111,7 @@ def test_best_segmentations_equal_brute_force():
         return [s + x for p, s in zip(pieces[:8], scores) if text.startswith(p.replace("▁", " ")) for x in every(text[len(p) :])]
 
     for text in ("abab", "aba ab", "b"):
-        ids, best = lattice.encode(text)
+        ids, best, _ = lattice.encode(text)
         assert best == pytest.approx(sorted(every(" " + text), reverse=True)[:4])
         assert sum(scores[i] for i in ids) == pytest.approx(best[0])
 
@@ -131,8 +131,17 @@ def test_segmentations_of_any_vocabulary_equal_brute_force():
             return sorted((s + x for p, s in steps.items() for x in every(text[len(p) :])), reverse=True)[:3]
 
         text = "".join(rng.choices("ab cé", k=rng.randint(1, 9)))
-        ids, best = lattice.encode(text)
+        ids, best, others = lattice.encode(text)
         assert best == every(" " + text) and lattice.decode(ids) == text
+        ways = [ids.tolist()]
+        for changes in others:
+            ways.append(ids.tolist())
+            for place, n_pieces, new in changes:
+                ways[-1][place : place + n_pieces] = new
+        worth = dict(enumerate(known.values()))
+        assert len(set(map(tuple, ways))) == len(best)
+        assert [sum(worth.get(i, lattice.byte_score) for i in way) for way in ways] == best
+        assert all(lattice.decode(np.array(way)) == text for way in ways)
 
 
 def test_pieces_round_trip(docs):
@@ -140,6 +149,10 @@ def test_pieces_round_trip(docs):
         pytest.skip("no vocabulary files")
     rows = piece_lattice.encode_texts(docs).collect()
     assert len(rows) == docs.count() and all(r.round_trip for r in rows)
+    second = piece_lattice.encode_texts(docs).select("doc_id", "ids", "scores", piece_lattice.segmentation(2).alias("second")).collect()
+    lattice = piece_lattice.PieceLattice.load(os.path.join(os.environ["TOKENIZER_DIR"], piece_lattice.MODEL))
+    assert all((r.second is None) == (len(r.scores) < 2) for r in second) and any(r.second for r in second)
+    assert all(r.second != r.ids and lattice.decode(np.array(r.second)) == lattice.decode(np.array(r.ids)) for r in second if r.second)
 
 
 def test_reordered_benchmark_items_are_found(spark):
