@@ -15,6 +15,8 @@ import zlib
 from collections.abc import Iterator
 from uuid import uuid4
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame
@@ -30,7 +32,6 @@ ROLL_BYTES = 32_000_000
 MIN_SHARED_BYTES = 100
 #: The WARC-Date of all records: a rewrite keeps no clock time, so that files repeat exactly.
 DATE = "2000-01-01T00:00:00Z"
-BINS = 65_536
 MANIFEST = "name string, shard long, part int, records long, bytes long, sha256 string, written string"
 RECORDS = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
@@ -39,27 +40,48 @@ def _filesystem(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"file://{folder}" if folder.startswith("/") else re.sub("^file:/(?!/)", "file:///", folder))
 
 
-def _with_shards(pages: DataFrame) -> tuple[DataFrame, int]:
-    """Add ``shard``: consecutive ranges of page_id that hold about SHARD_BYTES each. Also return their number."""
-    spark = pages.sparkSession
-    low, high = pages.agg(F.min("page_id"), F.max("page_id")).head()
-    width = max(((high or 0) - (low or 0)) // BINS + 1, 1)
-    place: Column = F.floor((F.col("page_id") - F.lit(low or 0)) / F.lit(width)).cast("long")
-    # At most BINS numbers come back, whatever the number of pages.
-    bins = pages.groupBy(place.alias("bin")).agg(F.sum(F.octet_length("html")).alias("size")).collect()
-    shard, filled, rows = 0, 0, []
-    for b in sorted((b for b in bins if b.bin is not None), key=lambda b: b.bin):
-        if filled and filled + b.size > SHARD_BYTES:
-            shard, filled = shard + 1, 0
-        filled += b.size
-        rows.append((b.bin, shard))
-    shards = F.broadcast(spark.createDataFrame(rows, "bin long, shard long"))
-    return pages.withColumn("bin", place).join(shards, "bin", "left").drop("bin").fillna(0, ["shard"]), shard + 1
+def _place(starts: list[int]) -> Column:
+    """How many of the sorted ``starts`` are at or before page_id; 0 for a null one."""
+    edges = np.array(starts, np.int64)
+
+    @F.pandas_udf("long")
+    def place(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(edges, ids.to_numpy(), "right"))
+
+    return place(F.coalesce("page_id", F.lit(-(2**63))))
+
+
+def _shard_starts(pages: DataFrame) -> list[int]:
+    """Where shards after the first begin: consecutive ranges of page_id that hold about SHARD_BYTES each.
+
+    Ranges that hold more are split between the ids that they really have, so that ids
+    far from all others leave the shards of these as they are.
+    """
+    sizes = stored(pages.where("page_id is not null").select("page_id", F.octet_length("html").alias("size")), "page-sizes")
+    edges: set[int] = set()
+    while True:
+        # A few rows per shard come back, whatever the number of pages.
+        found = sizes.groupBy(_place(sorted(edges)).alias("range")).agg(F.min("page_id").alias("low"), F.max("page_id").alias("high"), F.sum("size").alias("size"))
+        ranges = sorted(found.collect(), key=lambda r: r.low)
+        large = [r for r in ranges if r.size > SHARD_BYTES and r.low < r.high]
+        if not large:
+            break
+        for r in large:
+            width = r.high - r.low + 1
+            n = min(4 * r.size // SHARD_BYTES + 2, width)
+            edges.update(r.low + width * k // n for k in range(1, n))
+    starts, filled = [], 0
+    for r in ranges:
+        if filled and filled + r.size > SHARD_BYTES:
+            starts.append(r.low)
+            filled = 0
+        filled += r.size
+    return starts
 
 
 def _references(pages: DataFrame) -> DataFrame:
     """Of equal payloads, the rows that only refer to the one with the smallest page_id."""
-    rows = pages.where(F.octet_length("html") >= MIN_SHARED_BYTES).select("page_id", "shard", F.sha2("html", 256).alias("digest"))
+    rows = pages.where(F.octet_length("html") >= MIN_SHARED_BYTES).select("page_id", F.sha2("html", 256).alias("digest"))
     first = rows.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
     return rows.join(first.where("n > 1").drop("n"), "digest").where("refers_to < page_id")
 
@@ -133,11 +155,13 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     empty payload, a null url a made-up one. Rows of equal page_id follow each other.
     An empty table gives no archives.
     """
-    pages, n_shards = _with_shards(pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html")))
-    rows = pages.select("shard", "page_id", "url", "html", F.lit(None).cast("string").alias("digest"), F.lit(None).cast("long").alias("refers_to"))
+    pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).alias("html"))
+    starts = _shard_starts(pages)
+    shard = _place(starts).alias("shard")
+    rows = pages.select(shard, "page_id", "url", "html", F.lit(None).cast("string").alias("digest"), F.lit(None).cast("long").alias("refers_to"))
     # References travel with the pages, just before the page that needs them: pages move once.
-    notes = _references(pages).select("shard", "page_id", F.lit("").alias("url"), F.lit(None).cast("string").alias("html"), "digest", "refers_to")
-    ordered = rows.unionByName(notes).repartition(2 * n_shards, "shard").sortWithinPartitions("shard", "page_id", F.col("html").asc_nulls_first(), "url")
+    notes = _references(pages).select(shard, "page_id", F.lit("").alias("url"), F.lit(None).cast("string").alias("html"), "digest", "refers_to")
+    ordered = rows.unionByName(notes).repartition(2 * len(starts) + 2, "shard").sortWithinPartitions("shard", "page_id", F.col("html").asc_nulls_first(), "url")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         archives, notes, noted = _Archives(folder), {}, None

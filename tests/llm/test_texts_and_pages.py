@@ -217,6 +217,20 @@ def test_archives_are_read_by_many_tasks(spark, scratch_dir, monkeypatch):
     assert manifest.count() == 40 and records.select(F.spark_partition_id()).distinct().count() > 10
 
 
+def test_far_page_ids_leave_other_shards_as_they_are(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(warc, "SHARD_BYTES", 2_000)
+    pages, shards = [(i, "u", f"{i:04d}" * 50) for i in range(100)], []
+    for name, far in (("near", []), ("far", [(2**62, "u", "far"), (-(2**62), "u", ""), (None, "u", "no id")])):
+        os.mkdir(os.path.join(scratch_dir, name))
+        table = spark.createDataFrame(pages + far, "page_id long, url string, html string")
+        starts = warc._shard_starts(table)
+        shards.append([x for x in starts if 0 < x < 100])
+        manifest = warc.write_archives(table, os.path.join(scratch_dir, name))
+        assert warc.read_archives(manifest, os.path.join(scratch_dir, name)).count() == len(pages + far)
+        assert manifest.agg(F.max("records")).head()[0] <= 13
+    assert shards[0] == shards[1] and len(shards[0]) >= 9
+
+
 def test_text_statistics_equal_brute_force(docs):
     got = sorted((r.doc_id or -1, r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in quality_rules.text_statistics(docs).collect())
     want = []
