@@ -70,6 +70,8 @@ class PieceLattice:
         ``ends[k + 1]``, and a row of ``losses``, what each of its N best loses.
         """
         self.known: dict[str, int] = {}
+        #: All segmentations of stretches in which a text's second best or a later one differs.
+        self.varied: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
         self.scores, self.losses = array("d"), array("d")
         self.ids, self.ends = array("i"), array("q", [0])
 
@@ -177,9 +179,10 @@ class PieceLattice:
                 ways = heapq.nsmallest(self.n_best, ((a + x, changed + change) for a, changed in ways for x, change in own))
         total, others = float(np.frombuffer(self.scores)[at].sum()), []
         if len(ways) > 1:
-            places = (np.cumsum(counts) - counts).tolist()
-            found = {k: self.search(parts[k]) for k in {k for _, changed in ways for k, _ in changed}}
-            others = [[(places[k], int(counts[k]), found[k][n][1]) for k, n in changed] for _, changed in ways[1:]]
+            places = np.cumsum(counts) - counts
+            for part in {parts[k] for _, changed in ways for k, _ in changed} - self.varied.keys():
+                self.varied[part] = self.search(part)
+            others = [[(int(places[k]), int(counts[k]), self.varied[parts[k]][n][1]) for k, n in changed] for _, changed in ways[1:]]
         return ids, [total - loss for loss, _ in ways], others
 
     def decode(self, ids: np.ndarray) -> str:
