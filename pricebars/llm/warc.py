@@ -42,6 +42,8 @@ def _filesystem(folder: str) -> tuple[fs.FileSystem, str]:
 
 def _place(starts: list[int]) -> Column:
     """How many of the sorted ``starts`` are at or before page_id; 0 for a null one."""
+    if not starts:
+        return F.lit(0).cast("long")
     edges = np.array(starts, np.int64)
 
     @F.pandas_udf("long")
