@@ -191,18 +191,12 @@ def missing_weekdays(staged: DataFrame) -> DataFrame:
 def fill_missing_weekdays(bars: DataFrame) -> DataFrame:
     """A gap-free weekday close series per symbol, carrying the last close forward."""
     kept = bars.where(F.col("close") > 0).select("symbol", "date", "close")
-    spans = kept.groupBy("symbol").agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    calendar = weekday_calendar(spans, "first", "last", inclusive=True)
-    # Weekend bars (if any) still feed the carried value for the following weekdays.
-    grid = calendar.join(kept, ["symbol", "date"], "full_outer")
-    w = _by_date().rowsBetween(Window.unboundedPreceding, 0)
-    filled = grid.select(
-        "symbol",
-        "date",
-        F.last("close", ignorenulls=True).over(w).alias("carried"),
-        F.col("close").isNull().alias("filled"),
-        (~F.dayofweek("date").isin(1, 7)).alias("_weekday"),
+    # Each close stands until the day before the next one; weekend bars (if any) still
+    # feed the following weekdays. The days in between are made after the sort, not joined.
+    until = F.greatest(F.date_sub(F.lead("date").over(_by_date()), 1), "date")
+    days = kept.select("symbol", F.col("date").alias("_from"), "close", until.alias("_until")).select(
+        "symbol", F.explode(F.sequence("_from", "_until")).alias("date"), "close", "_from"
     )
-    return filled.where("_weekday").select(
-        "symbol", "date", F.col("carried").alias("close"), "filled"
+    return days.where(~F.dayofweek("date").isin(1, 7)).select(
+        "symbol", "date", "close", (F.col("date") != F.col("_from")).alias("filled")
     )

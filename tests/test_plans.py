@@ -11,7 +11,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pricebars.operators import marts, staging
+from pricebars.operators import history, marts, staging
 from pricebars.plans import jobs
 
 
@@ -69,3 +69,10 @@ def test_scorecard_ignores_partitioning(spark, sf001, parts, seed):
     a = marts.performance_mart(staging.stage_bars(raw)).collect()
     b = marts.performance_mart(staging.stage_bars(shuffled)).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_filling_weekdays_shuffles_no_calendar(spark):
+    bars = spark.sql("select 'A' symbol, date'2024-01-05' date, cast(2 as decimal(10,4)) close union all select 'A', date'2024-01-09', 3")
+    filled = history.fill_missing_weekdays(bars)
+    assert "Join" not in plan_text(filled)
+    assert [(r.date.day, int(r.close), r.filled) for r in filled.orderBy("date").collect()] == [(5, 2, False), (8, 2, True), (9, 3, False)]
