@@ -35,3 +35,13 @@ def test_days_larger_than_a_segment(spark):
     cut = segments.segmented(rows, "symbol", "day", 5, 3)
     framed = cut.withColumn("sum", F.sum("k").over(w.rowsBetween(-3, 0))).where(~F.col(segments.COPY))
     assert sorted((r.k, r.sum) for r in framed.collect()) == [(k, sum(range(max(0, k - 3), k + 1))) for k in range(len(days))]
+
+
+def test_landed_keys_are_dealt_to_all_tasks_before_they_are_grouped(spark):
+    from pricebars.operators import quality
+
+    row = "'2024-01-05' snapshot_date, 'A' symbol, '2024-01-04' date, 1D open, 1D high, 1D low, 1D close, 5L volume"
+    found = quality.landed_quality(spark.sql(f"select {row} from range(3)"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == 1
+    assert [(r.rows, r.duplicate_keys, r.close_not_positive) for r in found.collect()] == [(3, 2, 0)]
