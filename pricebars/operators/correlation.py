@@ -4,118 +4,132 @@ Pairwise Pearson correlation needs, per symbol pair, the sums n, Σx, Σy, Σx²
 Σy², Σxy over the dates both symbols have. They are the blocks of a Gram
 matrix, computed without materialising pairs per date:
 
-* symbols get dense indices and are cut into blocks of ``block`` symbols,
-* each return row is sent to every block pair its block belongs to,
-* each (block pair, date chunk) task builds dense date x symbol matrices in
-  numpy and emits one partial-sum row per symbol pair of the block pair,
-* the partial sums are added per pair (a plain partial aggregate).
-
-The work per task is bounded by the chunk's dates times twice the block
-size, whatever the number of symbols. Linked pairs then form components by
-iterative min-label propagation; lineage is cut with ``checkpoint()`` after
-every round.
+* each symbol's returns become one row, and symbols are dealt to groups,
+* each pair of groups is one task, so a row is copied once per group and not
+  once per block of symbols,
+* the task multiplies dense date x symbol matrices, one pair of blocks at a
+  time, and emits finished pairs only, those below the wanted limits left out.
+
+A group holds a bounded number of returns, whatever the number of symbols.
+Before linked pairs leave their task, those that join nothing new are dropped.
+The rest form components by iterative min-label propagation; lineage is cut
+with ``checkpoint()`` after every round.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from pricebars.session import ensure_checkpoint_dir
 
-PAIR_SUMS = T.StructType(
-    [
-        T.StructField("i", T.IntegerType()),
-        T.StructField("j", T.IntegerType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("sx", T.DoubleType()),
-        T.StructField("sy", T.DoubleType()),
-        T.StructField("sxx", T.DoubleType()),
-        T.StructField("syy", T.DoubleType()),
-        T.StructField("sxy", T.DoubleType()),
-    ]
-)
-
-
-def _pair_sums_fn(block: int):
-    """The per-task function; a closure so executors need only numpy and pandas."""
-    names = [f.name for f in PAIR_SUMS.fields]
-
-    def pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Partial sums for every symbol pair (i < j) of one block pair and date chunk."""
-        if pdf.empty:
-            return pd.DataFrame({c: [] for c in names})
-        syms = np.sort(pdf["idx"].unique())
-        dates = pdf["date"].unique()
-        col = {s: k for k, s in enumerate(syms)}
-        row = {d: k for k, d in enumerate(dates)}
-        x = np.zeros((len(dates), len(syms)))
-        m = np.zeros_like(x)
-        r = pdf["date"].map(row).to_numpy()
-        c = pdf["idx"].map(col).to_numpy()
-        x[r, c] = pdf["ret"].to_numpy()
-        m[r, c] = 1.0
-        n = m.T @ m
-        sx = x.T @ m  # sx[a, b]: sum of x_a over the dates where b is present
-        sxx = (x * x).T @ m
-        sxy = x.T @ x
-        a, b = np.triu_indices(len(syms), k=1)
-        ia, ib = syms[a], syms[b]
-        bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
-        keep = n[a, b] > 0
-        if bi != bj:
-            # Pairs inside one block are summed by that block's own task.
-            keep &= (ia // block) != (ib // block)
-        a, b, ia, ib = a[keep], b[keep], ia[keep], ib[keep]
-        return pd.DataFrame(
-            {
-                "i": ia.astype("int32"),
-                "j": ib.astype("int32"),
-                "n": n[a, b].astype("int64"),
-                "sx": sx[a, b],
-                "sy": sx[b, a],
-                "sxx": sxx[a, b],
-                "syy": sxx[b, a],
-                "sxy": sxy[a, b],
-            }
-        )
+PAIRS = "symbol_a string, symbol_b string, shared long, corr double"
+#: Symbol groups: at least so many, and more where one would hold more returns than this.
+MIN_GROUPS = 6
+GROUP_RETURNS = 4_000_000
+
+
+def _blocks(pdf: pd.DataFrame, size: int) -> list[tuple]:
+    """Blocks (symbols, days, column of each return, its day, the return), those of like history together."""
+    pdf = pdf.assign(first=[d.min() for d in pdf["days"]]).sort_values(["first", "symbol"])
+    out = []
+    for at in range(0, len(pdf), size):
+        part = pdf.iloc[at : at + size]
+        days = np.concatenate(part["days"].to_list())
+        column = np.repeat(np.arange(len(part)), [len(d) for d in part["days"]])
+        out.append((part["symbol"].to_numpy(), np.unique(days), column, days, np.concatenate(part["returns"].to_list())))
+    return out
+
+
+def _dense(block: tuple, dates: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Date x symbol matrices of a block: the returns, and 1 where there is one."""
+    symbols, _, column, days, returns = block
+    row = np.minimum(np.searchsorted(dates, days), len(dates) - 1)
+    held = dates[row] == days
+    x = np.zeros((len(dates), len(symbols)))
+    m = np.zeros_like(x)
+    x[row[held], column[held]] = returns[held]
+    m[row[held], column[held]] = 1.0
+    return x, m
+
+
+def _pairs_fn(block: int, chunk_days: int, min_shared: int, min_corr: float | None):
+    """The per-task function: correlations of all symbol pairs of one pair of groups."""
+
+    def correlated(one: tuple, two: tuple) -> pd.DataFrame | None:
+        dates = np.intersect1d(one[1], two[1], assume_unique=True)
+        if len(dates) < min_shared:
+            return None
+        n, sx, sy, sxx, syy, sxy = sums = np.zeros((6, len(one[0]), len(two[0])))
+        for at in range(0, len(dates), chunk_days):
+            (x, mx), (y, my) = (_dense(side, dates[at : at + chunk_days]) for side in (one, two))
+            for total, a, b in zip(sums, (mx, x, mx, x * x, mx, x), (my, my, y, my, y * y, y)):
+                total += a.T @ b
+        kept = n >= min_shared
+        if one is two:
+            kept &= np.triu(np.ones_like(kept), k=1)
+        a, b = np.nonzero(kept)
+        n, sx, sy, sxx, syy, sxy = sums[:, a, b]
+        vx, vy = sxx - sx * sx / n, syy - sy * sy / n
+        valid = (vx > 0) & (vy > 0)
+        corr = np.full(len(n), np.nan)
+        corr[valid] = (sxy - sx * sy / n)[valid] / np.sqrt((vx * vy)[valid])
+        found = pd.DataFrame({"symbol_a": one[0][a], "symbol_b": two[0][b], "shared": n.astype("int64"), "corr": corr})
+        return found if min_corr is None else found[corr >= min_corr]
+
+    def pairs(pdf: pd.DataFrame) -> pd.DataFrame:
+        i, j = pdf["i"].iloc[0], pdf["j"].iloc[0]
+        ones = _blocks(pdf[pdf["group"] == i], block)
+        twos = ones if i == j else _blocks(pdf[pdf["group"] == j], block)
+        found = [correlated(a, b) for k, a in enumerate(ones) for b in (twos[k:] if i == j else twos)]
+        found = [f for f in found if f is not None]
+        if not found:
+            return pd.DataFrame(columns=["symbol_a", "symbol_b", "shared", "corr"], dtype=object)
+        out = pd.concat(found, ignore_index=True)
+        swapped = out["symbol_a"] > out["symbol_b"]
+        out.loc[swapped, ["symbol_a", "symbol_b"]] = out.loc[swapped, ["symbol_b", "symbol_a"]].to_numpy()
+        return out
+
+    return pairs
+
+
+def pair_correlations(
+    returns: DataFrame, block: int = 256, chunk_days: int = 365, min_shared: int = 1, min_corr: float | None = None
+) -> DataFrame:
+    """(symbol_a, symbol_b, shared, corr) for every pair with ``min_shared`` or more shared return
+    dates and, if given, a correlation of ``min_corr`` or more."""
+    held = returns.where(F.col("symbol").isNotNull())
+    groups = max(MIN_GROUPS, -(-held.count() // GROUP_RETURNS))
+    day = F.struct(F.unix_date("date").alias("day"), F.col("daily_return").cast("double").alias("ret"))
+    rows = held.groupBy("symbol").agg(F.collect_list(day).alias("r")).where(F.size("r") >= min_shared).select(
+        "symbol", F.col("r.day").alias("days"), F.col("r.ret").alias("returns"), F.pmod(F.hash("symbol"), F.lit(groups)).alias("group")
+    )
+    other = F.explode(F.sequence(F.lit(0), F.lit(groups - 1))).alias("k")
+    routed = rows.select("*", other).select("symbol", "days", "returns", "group", F.least("group", "k").alias("i"), F.greatest("group", "k").alias("j"))
+    return routed.groupBy("i", "j").applyInPandas(_pairs_fn(block, chunk_days, min_shared, min_corr), PAIRS)
 
-    return pair_sums
 
+def _joining(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The links (a, b) that join two parts not yet connected by earlier ones of the task."""
+    above: dict[str, str] = {}
 
-def pair_correlations(returns: DataFrame, block: int = 256, chunk_days: int = 365) -> DataFrame:
-    """(symbol_a, symbol_b, shared, corr) for every pair with shared return dates."""
-    ids = returns.select("symbol").distinct().withColumn(
-        "idx", (F.dense_rank().over(Window.orderBy("symbol")) - 1).cast("int")
-    )
-    blocks = ids.agg(F.max("idx")).first()[0]
-    n_blocks = 1 if blocks is None else blocks // block + 1
-    rows = returns.join(ids, "symbol").select(
-        "idx",
-        "date",
-        F.col("daily_return").cast("double").alias("ret"),
-        (F.col("idx") / F.lit(block)).cast("int").alias("b"),
-        (F.unix_date("date") / F.lit(chunk_days)).cast("int").alias("chunk"),
-    )
-    other = F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("k")
-    routed = rows.select("*", other).select(
-        "idx", "date", "ret", "chunk",
-        F.least("b", "k").alias("bi"), F.greatest("b", "k").alias("bj"),
-    )
-    partial = routed.groupBy("bi", "bj", "chunk").applyInPandas(_pair_sums_fn(block), PAIR_SUMS)
-    sums = partial.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
-    n = F.col("n").cast("double")
-    cov = F.col("sxy") - F.col("sx") * F.col("sy") / n
-    vx = F.col("sxx") - F.col("sx") * F.col("sx") / n
-    vy = F.col("syy") - F.col("sy") * F.col("sy") / n
-    corr = F.when((vx > 0) & (vy > 0), cov / F.sqrt(vx * vy))
-    named = sums.join(ids.select(F.col("idx").alias("i"), F.col("symbol").alias("symbol_a")), "i").join(
-        ids.select(F.col("idx").alias("j"), F.col("symbol").alias("symbol_b")), "j"
-    )
-    return named.select("symbol_a", "symbol_b", F.col("n").alias("shared"), corr.alias("corr"))
+    def top(x: str) -> str:
+        while (up := above.setdefault(x, x)) != x:
+            above[x] = above[up]
+            x = up
+        return x
+
+    for links in batches:
+        kept = []
+        for a, b in zip(links["a"], links["b"]):
+            a, b = top(a), top(b)
+            kept.append(a != b)
+            above[b] = a
+        yield links[kept]
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -150,12 +164,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def correlated_symbol_groups(returns: DataFrame, threshold: float = 0.9, min_shared: int = 60) -> DataFrame:
     """(symbol, group_id, group_size) for symbols linked by strongly correlated returns."""
     ensure_checkpoint_dir(returns.sparkSession)
-    # The returns feed both the symbol numbering and the sums: compute them once.
+    # The returns are counted before they are dealt to groups: compute them once.
     returns = returns.select("symbol", "date", "daily_return").checkpoint()
-    pairs = pair_correlations(returns)
-    edges = pairs.where((F.col("shared") >= min_shared) & (F.col("corr") >= threshold)).select(
-        F.col("symbol_a").alias("a"), F.col("symbol_b").alias("b")
-    )
-    comps = connected_components(edges)
+    pairs = pair_correlations(returns, min_shared=min_shared, min_corr=threshold)
+    links = pairs.select(F.col("symbol_a").alias("a"), F.col("symbol_b").alias("b"))
+    comps = connected_components(links.mapInPandas(_joining, "a string, b string"))
     sized = comps.join(comps.groupBy("label").agg(F.count(F.lit(1)).alias("group_size")), "label")
     return sized.select(F.col("node").alias("symbol"), F.col("label").alias("group_id"), "group_size")

@@ -176,3 +176,13 @@ def test_components_on_a_long_chain(spark, scratch_dir):
     labels = {r.node: r.label for r in comps.collect()}
     assert {labels[n] for n in names} == {"n00"}
     assert labels["x1"] == labels["x2"] == "x1"
+
+
+def test_only_links_that_join_new_symbols_leave_their_task(spark):
+    days = [dt.date(2024, 1, 1) + dt.timedelta(k) for k in range(70)]
+    rows = [(s, d, sign * float(k * k % 17)) for s, sign in (("A", 1), ("B", 2), ("C", 3), ("X", -1)) for k, d in enumerate(days)]
+    returns = spark.createDataFrame(rows, "symbol string, date date, daily_return double")
+    linked = correlation.pair_correlations(returns, block=2, min_shared=60, min_corr=0.9)
+    assert sorted((r.symbol_a, r.symbol_b, r.shared) for r in linked.collect()) == [("A", "B", 70), ("A", "C", 70), ("B", "C", 70)]
+    links = linked.coalesce(1).selectExpr("symbol_a a", "symbol_b b").mapInPandas(correlation._joining, "a string, b string")
+    assert links.count() == 2
