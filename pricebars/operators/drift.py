@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebars.functions.columns import normalize_symbol
+from pricebars.operators.segments import spread
 
 MEASURES = ("close", "volume")
 
@@ -22,7 +23,7 @@ def price_drift(snapshots: DataFrame) -> DataFrame:
     """
     rows = snapshots.select(normalize_symbol("symbol").alias("symbol"), "snapshot_date", F.col("close"), F.col("volume").cast("double").alias("volume"))
     measured = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).alias("value")) for m in MEASURES])).alias("m")
-    counts = rows.select("symbol", "snapshot_date", measured).groupBy("symbol", "snapshot_date", "m.measure", "m.value").agg(F.count(F.lit(1)).alias("n"))
+    counts = spread(rows, "symbol", "snapshot_date").select("symbol", "snapshot_date", measured).groupBy("symbol", "snapshot_date", "m.measure", "m.value").agg(F.count(F.lit(1)).alias("n"))
     dates = rows.select("symbol", "snapshot_date").distinct()
     by_date = Window.partitionBy("symbol").orderBy("snapshot_date")
     linked = dates.select("symbol", "snapshot_date", F.lag("snapshot_date").over(by_date).alias("before"), F.lead("snapshot_date").over(by_date).alias("after"))
@@ -30,7 +31,7 @@ def price_drift(snapshots: DataFrame) -> DataFrame:
     sides = F.array(F.struct(F.col("snapshot_date").alias("run"), F.lit(1).alias("new")), F.struct(F.col("after").alias("run"), F.lit(0).alias("new")))
     placed = counts.join(linked, ["symbol", "snapshot_date"]).where(F.col("value").isNotNull()).select("symbol", "measure", "value", "n", F.inline(sides)).where(F.col("run").isNotNull())
     new, old = F.when(F.col("new") == 1, F.col("n")).otherwise(0), F.when(F.col("new") == 0, F.col("n")).otherwise(0)
-    per_value = placed.groupBy("symbol", "run", "measure", "value").agg(F.sum(new).alias("new"), F.sum(old).alias("old"))
+    per_value = spread(placed, "symbol", "run").groupBy("symbol", "run", "measure", "value").agg(F.sum(new).alias("new"), F.sum(old).alias("old"))
     group = Window.partitionBy("symbol", "run", "measure")
     upto = group.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     (new, new_all), (old, old_all) = [(F.sum(side).over(upto), F.sum(side).over(group)) for side in ("new", "old")]

@@ -320,3 +320,12 @@ def test_rebuilt_warehouse(spark, tables):
         assert (got.week_52_high, got.week_52_low) == (max(b["high"] for b in bars[-252:]), min(b["low"] for b in bars[-252:]))
     raw = warehouse.read_current(spark, "raw_rebuilt", jobs.dataset_root(spark, tables))
     assert {(r.symbol, r.date, r.close) for r in raw.collect()} == {(*k, b["close"]) for k, b in best.items()}
+
+
+def test_price_drift_deals_values_to_all_tasks_before_they_are_grouped(spark):
+    from pricebars.operators.drift import price_drift
+
+    df = spark.sql("select 'A' symbol, '2024-01-0' || (1 + id % 2) snapshot_date, double(id) close, id volume from range(8)")
+    found = price_drift(df)
+    assert found._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") == 2
+    assert [(r.previous_date, r.close_distance) for r in found.collect()] == [("2024-01-01", 0.25)]
