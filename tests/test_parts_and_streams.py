@@ -143,7 +143,7 @@ def test_second_run_of_each_stream_adds_nothing(spark, sf001, scratch_dir):
 
 def test_table_written_anew_starts_its_stream_again(spark, sf001, scratch_dir):
     source = f"{sf001}/api_responses.parquet"
-    shutil.copy(source, f"{scratch_dir}/api_responses.parquet")
+    shutil.copyfile(source, f"{scratch_dir}/api_responses.parquet")
     whole = jobs.stream_land_responses(spark, scratch_dir).count()
     half = spark.read.parquet(source).where("request_id % 2 = 0").toPandas()
     half["requested_at"] = half["requested_at"].astype("datetime64[us]")
