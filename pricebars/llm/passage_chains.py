@@ -10,12 +10,19 @@ three quarters of their words are repeats; the first document keeps them.
 The parts of a passage may each stand in many other documents, so that no seed leads to
 the one that holds it whole. Where shared seeds follow each other closely, every run of 50
 words is therefore looked up as well: exact repeats are found however frequent their parts.
+
+Frequent seeds have more earlier places than those. Where they stand outside the passages
+found so far, all earlier documents are searched for two different seeds at once: a passage
+has two that lie apart, and far fewer documents share both than either. These matches are
+chained and aligned like the others. Passages that share a single repeated word or phrase
+only have no such pair; they depend on the first matches.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +30,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricebars.llm.storage import stored
-from pricebars.llm.text import Texts, Words, as_long, slices, words
+from pricebars.llm.text import Texts, Words, as_long, mixed, slices, words
 
 SEED = 5
 #: Of so many neighbouring runs, one is a seed.
 NEIGHBOURS = 12
 MIN_WORDS = 50
 MIN_EQUAL = 0.75
-#: With so many documents right before its own is a seed matched, besides the first.
+#: With so many places right before its own is a seed matched at first, besides the first one.
 LATEST = 8
+#: Words that a passage can have outside the seeds at its ends: a chain spans the others.
+SLACK = SEED + 2 * NEIGHBOURS + SEED
+#: Two seeds of a passage are looked up together if they are at most so many words apart.
+PAIR_WORDS = 66
+#: Bits that tell which pairs of seeds are looked up; a shared bit costs time only.
+PAIR_BITS = 1 << 26
 #: What a chain loses per word that it skips in either document; a seed is worth SEED.
 GAP_COST = 0.1
 #: An alignment ends where mismatches outweigh matches by so many words.
@@ -42,27 +55,76 @@ SLICE_BYTES = 1_000_000
 MARGIN = 40
 
 
+def _seeds(found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text and first word (counted over all texts) of every seed.
+
+    Within a run of one repeated word all seeds are equal; some of them stand for the run.
+    """
+    grams, inside = found.grams(SEED)
+    least, span = np.where(inside, grams, np.uint64(2**64 - 1)), 1
+    while span < NEIGHBOURS <= len(grams):
+        step = min(span, NEIGHBOURS - span)
+        least = np.minimum(least[:-step], least[step:])
+        span += step
+    # A run is a seed if it is the smallest of any full set of neighbours.
+    kept = np.zeros(len(grams), bool)
+    for k in range(NEIGHBOURS if len(grams) >= NEIGHBOURS else 0):
+        kept[k : k + len(least)] |= grams[k : k + len(least)] == least
+    at = np.flatnonzero(kept & inside)
+    again = np.zeros(len(at) + 1, bool)
+    again[1:-1] = (np.diff(at) == 1) & (grams[at[1:]] == grams[at[:-1]])
+    begin = np.maximum.accumulate(np.where(again[:-1], 0, np.arange(len(at))))
+    at = at[~again[:-1] | ~again[1:] | ((np.arange(len(at)) - begin) % NEIGHBOURS == 0)]
+    return grams[at], np.searchsorted(found.first, at, "right") - 1, at
+
+
 def _emit_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in slices(batches, SLICE_BYTES):
         found = words(texts, lower=True)
-        grams, inside = found.grams(SEED)
-        least, span = np.where(inside, grams, np.uint64(2**64 - 1)), 1
-        while span < NEIGHBOURS and len(least) > span:
-            step = min(span, NEIGHBOURS - span)
-            least = np.minimum(least[:-step], least[step:])
-            span += step
-        # A run is a seed if it is the smallest of any full set of neighbours.
-        kept = np.zeros(len(grams), bool)
-        for k in range(NEIGHBOURS if len(grams) >= NEIGHBOURS else 0):
-            kept[k : k + len(least)] |= grams[k : k + len(least)] == least
-        at = np.flatnonzero(kept & inside)
-        row = np.searchsorted(found.first, at, "right") - 1
+        seeds, row, at = _seeds(found)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(as_long(grams[at])), pa.array(texts.ids[row]), pa.array(at - found.first[row], pa.int64())],
+            [pa.array(as_long(seeds)), pa.array(texts.ids[row]), pa.array(at - found.first[row], pa.int64())],
             ["seed", "doc_id", "place"],
         )
 
 
+def _pairs(seeds: np.ndarray, row: np.ndarray, at: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Key, first and second seed of all pairs in one text, ``least`` to PAIR_WORDS words apart.
+
+    Equal seeds are no pair: they stand for one repeated word or phrase.
+    """
+    low, high = np.searchsorted(at, at + least), np.searchsorted(at, at + PAIR_WORDS, "right")
+    n = high - low
+    one = np.repeat(np.arange(len(at)), n)
+    two = np.arange(len(one)) + np.repeat(low - np.cumsum(n) + n, n)
+    kept = (row[one] == row[two]) & (seeds[one] != seeds[two])
+    one, two = one[kept], two[kept]
+    return mixed(mixed(seeds[one]) + seeds[two]), one, two
+
+
+def _is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    slot = (keys & np.uint64(PAIR_BITS - 1)).astype(np.int64)
+    return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
+
+
+def _emit_pairs(bits: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of seeds, where the bits of both and of the pair are set: (pair, source, there, there_too)."""
+    for texts in slices(batches, SLICE_BYTES):
+        found = words(texts, lower=True)
+        seeds, row, at = _seeds(found)
+        kept = _is_set(bits, seeds)
+        seeds, row, at = seeds[kept], row[kept], at[kept]
+        # Words may be missing between the two.
+        keys, one, two = _pairs(seeds, row, at, MIN_WORDS - SLACK - MAX_DROP)
+        kept = _is_set(bits, keys)
+        keys, one, two = keys[kept], one[kept], two[kept]
+        places = at - found.first[row]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(as_long(keys)), pa.array(texts.ids[row[one]]), pa.array(places[one], pa.int64()), pa.array(places[two], pa.int64())],
+            ["pair", "source", "there", "there_too"],
+        )
+
+
 def chain(matches: list[tuple[int, int]]) -> list[list[tuple[int, int]]]:
     """Chains of matches (place here, place there) that rise in both, best first.
 
@@ -110,6 +172,20 @@ def _shared_runs(places: np.ndarray) -> tuple[list[int], list[int]]:
     return begin[kept].tolist(), end[kept].tolist()
 
 
+def _paired(places: np.ndarray, more: np.ndarray) -> list[int]:
+    """Twice the places, plus ``more``, of seeds that can form a pair of which one has ``more``."""
+    if not more.any():
+        return []
+    order = np.argsort(places)
+    places, more = places[order], more[order]
+    count, near, other = np.r_[0, np.cumsum(more)], np.zeros(len(places), bool), np.zeros(len(places), bool)
+    for low, high in ((MIN_WORDS - SLACK, PAIR_WORDS), (-PAIR_WORDS, SLACK - MIN_WORDS)):
+        a, b = np.searchsorted(places, places + low), np.searchsorted(places, places + high, "right")
+        near |= count[b] > count[a]
+        other |= b > a
+    return (places * 2 + more)[near | (more & other)].tolist()
+
+
 def _longest_chains(found: list[tuple]) -> list[tuple]:
     """Chains (source, here, there) without those inside of a gapless longer one."""
     kept, whole = [], []
@@ -127,9 +203,10 @@ def _longest_chains(found: list[tuple]) -> list[tuple]:
 def _emit_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chains long enough to be a passage: (doc_id, source, here, there).
 
-    A row without source has the places between which whole passages are to be looked up.
+    A row without source has the places between which whole passages are to be looked up, or
+    (without ``there``) twice the places of seeds to be looked up in pairs, plus one where a
+    seed has more earlier places than it was matched with.
     """
-    slack = SEED + 2 * NEIGHBOURS + SEED
     for batch in batches:
         rows = []
         for doc_id, listed in zip(batch.column("doc_id").to_pylist(), batch.column("matches")):
@@ -137,6 +214,9 @@ def _emit_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             begin, end = _shared_runs(places)
             if begin:
                 rows.append((doc_id, None, begin, end))
+            more = _paired(places, listed.values.field(2).to_numpy(zero_copy_only=False))
+            if more:
+                rows.append((doc_id, None, more, None))
             x = np.repeat(places, owners.value_lengths().to_numpy())
             if not len(x):
                 continue
@@ -146,11 +226,11 @@ def _emit_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             x, y, source = x[order], owners.field(1).to_numpy()[order], source[order]
             starts = np.flatnonzero(np.r_[True, np.diff(source) > 0])
             ends = np.r_[starts[1:], len(source)]
-            far = x[ends - 1] - x[starts] + slack >= MIN_WORDS
+            far = x[ends - 1] - x[starts] + SLACK >= MIN_WORDS
             found = []
             for a, b in zip(starts[far].tolist(), ends[far].tolist()):
                 for links in chain(list(zip(x[a:b].tolist(), y[a:b].tolist()))):
-                    if links[-1][0] - links[0][0] + slack >= MIN_WORDS:
+                    if links[-1][0] - links[0][0] + SLACK >= MIN_WORDS:
                         found.append((names[source[a]], [p for p, _ in links], [p for _, p in links]))
             rows += [(doc_id, *c) for c in _longest_chains(found)]
         if rows:
@@ -251,42 +331,84 @@ def align(codes: np.ndarray, other: np.ndarray, here: np.ndarray, there: np.ndar
     return passages
 
 
-def _emit_cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _open_pairs(found: Words, marked: list[int], passages: list[list[int]]) -> tuple[np.ndarray, ...]:
+    """Pairs of ``marked`` seeds outside ``passages``: keys, first and second places, and the seeds."""
+    at = np.unique(np.array(marked, np.int64))
+    covered = np.zeros(len(found.codes), bool)
+    for a, b in passages:
+        covered[max(a - SEED + 1, 0) : b] = True
+    at = at[~covered[at // 2]]
+    at, more = at // 2, at % 2 == 1
+    if not more.any():
+        return (np.zeros(0, np.int64),) * 4
+    seeds = found.grams(SEED)[0][at]
+    keys, one, two = _pairs(seeds, np.zeros(len(at)), at, MIN_WORDS - SLACK)
+    kept = more[one] | more[two]
+    keys, one, two = keys[kept], one[kept], two[kept]
+    return as_long(keys), at[one], at[two], as_long(np.unique(seeds[np.r_[one, two]]))
+
+
+def _emit_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Passages along the chains of each text, their sources, and the pairs of seeds still to be looked up.
+
+    A passage has its first word and end, and where these lie in the text's bytes.
+    """
     for batch in batches:
         rows = []
         for text, chains in zip(batch.column("text").to_pylist(), batch.column("chains")):
-            passages, sources = [], set()
-            if chains.is_valid:
-                found, codes = _codes(text)
-                names, begins = (chains.values.field(k).to_pylist() for k in (0, 3))
-                here, there, others = (chains.values.field(k) for k in (1, 2, 4))
-                whole = np.zeros(len(codes), bool)
-                for k in (k for k, begin in enumerate(begins) if begin is None):
-                    for a in here[k].values.to_pylist():
-                        passages.append((a, a + MIN_WORDS))
-                        whole[a : a + MIN_WORDS] = True
-                    sources.add(names[k])
-                for k in (k for k, begin in enumerate(begins) if begin is not None):
-                    mine = here[k].values.to_numpy()
-                    # An alignment reaches no further than this.
-                    if whole[max(int(mine[0]) - MARGIN, 0) : int(mine[-1]) + SEED + MARGIN].all():
-                        continue
-                    new = align(codes, others[k].values.to_numpy().view(np.uint64), mine, there[k].values.to_numpy() - begins[k])
-                    passages += new
-                    sources |= {names[k]} if new else set()
-            merged: list[list[int]] = []
-            for a, b in sorted(passages):
-                if merged and a <= merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], b)
-                else:
-                    merged.append([a, b])
+            found, codes = _codes(text or "")
+            passages, sources, more = [], set(), []
+            names, begins = (chains.values.field(k).to_pylist() for k in (0, 3))
+            here, there, others = (chains.values.field(k) for k in (1, 2, 4))
+            whole = np.zeros(len(codes), bool)
+            for k in (k for k, begin in enumerate(begins) if begin is None):
+                if names[k] is None:
+                    more += here[k].values.to_pylist()
+                    continue
+                for a in here[k].values.to_pylist():
+                    passages.append((a, a + MIN_WORDS))
+                    whole[a : a + MIN_WORDS] = True
+                sources.add(names[k])
+            for k in (k for k, begin in enumerate(begins) if begin is not None):
+                mine = here[k].values.to_numpy()
+                # An alignment reaches no further than this.
+                if whole[max(int(mine[0]) - MARGIN, 0) : int(mine[-1]) + SEED + MARGIN].all():
+                    continue
+                new = align(codes, others[k].values.to_numpy().view(np.uint64), mine, there[k].values.to_numpy() - begins[k])
+                passages += new
+                sources |= {names[k]} if new else set()
+            passages = _merged(passages)
+            pairs = _open_pairs(found, more, passages) if more else ([],) * 4
+            rows.append(([[a, b, int(found.starts[a]), int(found.ends[b - 1])] for a, b in passages], sorted(sources), *pairs))
+        if rows:
+            places = pa.list_(pa.int64())
+            columns = [pa.array(c, k) for c, k in zip(zip(*rows), [pa.list_(places), pa.list_(batch.column("doc_id").type), *[places] * 4])]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "passages", "sources", "pairs", "here", "here_too", "seeds"])
+
+
+def _merged(passages: list) -> list[list[int]]:
+    """Passages (first word, end, and perhaps both in bytes) without overlaps."""
+    merged: list[list[int]] = []
+    for new in sorted(passages):
+        if merged and new[0] <= merged[-1][1]:
+            merged[-1][1::2] = max(merged[-1][1::2], list(new[1::2]))
+        else:
+            merged.append(list(new))
+    return merged
+
+
+def _emit_cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = []
+        for text, passages, sources in zip(*(batch.column(c).to_pylist() for c in ("text", "passages", "sources"))):
+            merged = _merged(passages or [])
             if merged:
                 data, kept, at = text.encode("utf-8", "surrogatepass"), [], 0
-                for a, b in merged:
-                    kept.append(data[at : found.starts[a]])
-                    at = found.ends[b - 1]
+                for _, _, start, end in merged:
+                    kept.append(data[at:start])
+                    at = end
                 text = b"".join([*kept, data[at:]]).decode("utf-8", "surrogatepass")
-            rows.append((text, merged, sorted(sources)))
+            rows.append((text, [p[:2] for p in merged], sorted(set(sources or []))))
         if rows:
             ids = batch.column("row").type.field("doc_id").type
             kinds = [pa.string(), pa.list_(pa.list_(pa.int64())), pa.list_(ids)]
@@ -294,6 +416,50 @@ def _emit_cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([batch.column("row"), *columns], ["row", "text", "passages", "sources"])
 
 
+def _chains(matches: DataFrame, kind: str, name: str) -> DataFrame:
+    """Chains of ``matches`` (doc_id, place, owners, more)."""
+    listed = matches.groupBy("doc_id").agg(F.collect_list(F.struct("place", "owners", "more")).alias("matches"))
+    return stored(listed.mapInArrow(_emit_chains, f"doc_id {kind}, source {kind}, here array<long>, there array<long>"), name)
+
+
+def _with_sources(chains: DataFrame, docs: DataFrame, kind: str) -> DataFrame:
+    """``chains`` with the words of their sources."""
+    sources = docs.select(F.col("doc_id").alias("source"), "text")
+    return chains.join(sources, "source").select("doc_id", "source", "here", "there", "text").mapInArrow(
+        _emit_sources, f"doc_id {kind}, source {kind}, here array<long>, there array<long>, begin long, codes array<long>"
+    )
+
+
+def _passages(chains: DataFrame, docs: DataFrame, kind: str, name: str) -> DataFrame:
+    """Passages, sources and open pairs of seeds of every document that has ``chains``."""
+    listed = chains.groupBy("doc_id").agg(F.collect_list(F.struct("source", "here", "there", "begin", "codes")).alias("chains"))
+    aligned = docs.select("doc_id", "text").join(listed, "doc_id").mapInArrow(
+        _emit_passages,
+        f"doc_id {kind}, passages array<array<long>>, sources array<{kind}>, pairs array<long>, here array<long>, here_too array<long>, seeds array<long>",
+    )
+    return stored(aligned, name)
+
+
+def _pair_matches(passages: DataFrame, docs: DataFrame, kind: str) -> DataFrame | None:
+    """Matches of the open pairs of seeds with all earlier documents; None if no pair is open."""
+    pairs = passages.selectExpr("doc_id", "inline(arrays_zip(pairs, here, here_too))").withColumnRenamed("pairs", "pair")
+    slot = F.col("key").bitwiseAND(F.lit(PAIR_BITS - 1)) + 1
+    parts = passages.selectExpr("explode(concat(pairs, seeds)) as key").groupBy(F.bitmap_bucket_number(slot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect()
+    if not parts:
+        return None
+    bits = np.zeros(PAIR_BITS // 8, np.uint8)
+    for part, held in parts:
+        bits[(part - 1) * len(held) : part * len(held)] = np.frombuffer(held, np.uint8)
+    held = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
+        partial(_emit_pairs, bits), f"pair long, source {kind}, there long, there_too long"
+    )
+    both = pairs.join(held, "pair").where("source < doc_id")
+    return (
+        both.selectExpr("doc_id", "source", "inline(array(struct(here as place, there), struct(here_too as place, there_too as there)))")
+        .groupBy("doc_id", "place").agg(F.collect_set(F.struct("source", "there")).alias("owners")).withColumn("more", F.lit(False))
+    )
+
+
 def _cleaned(docs: DataFrame) -> DataFrame:
     """row (all columns of ``docs`` but text), text, passages and sources."""
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -303,26 +469,34 @@ def _cleaned(docs: DataFrame) -> DataFrame:
     held = F.struct(F.col("doc_id").alias("source"), F.col("place").alias("there"))
     latest = [f"latest_{k}" for k in range(1, LATEST + 1)]
     owners = F.filter(F.array_distinct(F.array("first", *latest)), lambda o: o["source"] < F.col("doc_id"))
+    more = F.col("unmatched").isNotNull() & (F.col("first.source") < F.col("doc_id"))
     matches = (
-        seeds.select("*", F.first(held).over(same).alias("first"), F.lead("place").over(same).alias("next"), *(F.lag(held, k).over(same).alias(c) for k, c in enumerate(latest, 1)))
+        seeds.select(
+            "*", F.first(held).over(same).alias("first"), F.lead("place").over(same).alias("next"), F.lag("place", LATEST + 2).over(same).alias("unmatched"),
+            *(F.lag(held, k).over(same).alias(c) for k, c in enumerate(latest, 1)),
+        )
         .where("next is not null or latest_1 is not null")
-        .groupBy("doc_id").agg(F.collect_list(F.struct("place", owners.alias("owners"))).alias("matches"))
+        .select("doc_id", "place", owners.alias("owners"), more.alias("more"))
     )
-    found = stored(matches.mapInArrow(_emit_chains, f"doc_id {kind}, source {kind}, here array<long>, there array<long>"), "passage-chains")
-    chains = found.where("source is not null")
-    runs = found.where("source is null").join(docs.select("doc_id", "text"), "doc_id").mapInArrow(_emit_whole, f"run long, doc_id {kind}, place long")
+    found = _chains(matches, kind, "passage-chains")
+    runs = found.where("source is null and there is not null").join(docs.select("doc_id", "text"), "doc_id").mapInArrow(_emit_whole, f"run long, doc_id {kind}, place long")
     whole = (
         runs.withColumn("source", F.first("doc_id").over(Window.partitionBy("run").orderBy("doc_id"))).where("source <> doc_id")
         .groupBy("doc_id", "source").agg(F.collect_list("place").alias("here"))
-        .selectExpr("doc_id", "source", "here", "cast(null as array<long>) as there", "cast(null as long) as begin", "cast(null as array<long>) as codes")
     )
-    whole = stored(whole, "whole-passages")
-    sources = docs.select(F.col("doc_id").alias("source"), "text")
-    passages = chains.join(sources, "source").select("doc_id", "source", "here", "there", "text").mapInArrow(
-        _emit_sources, f"doc_id {kind}, source {kind}, here array<long>, there array<long>, begin long, codes array<long>"
+    without_words = ["doc_id", "source", "here", "cast(null as array<long>) as there", "cast(null as long) as begin", "cast(null as array<long>) as codes"]
+    whole = stored(whole.selectExpr(*without_words), "whole-passages")
+    unmatched = found.where("source is null and there is null").selectExpr(*without_words)
+    chained = stored(_with_sources(found.where("source is not null"), docs, kind), "chained-passages")
+    passages = _passages(chained.unionByName(whole).unionByName(unmatched), docs, kind, "passages")
+    rest = _pair_matches(passages, docs, kind)
+    if rest is not None:
+        chains = _chains(rest, kind, "pair-chains").where("source is not null")
+        passages = passages.unionByName(_passages(_with_sources(chains, docs, kind), docs, kind, "pair-passages"))
+    listed = passages.where("size(passages) > 0").groupBy("doc_id").agg(
+        F.flatten(F.collect_list("passages")).alias("passages"), F.flatten(F.collect_list("sources")).alias("sources")
     )
-    listed = stored(passages, "chained-passages").unionByName(whole).groupBy("doc_id").agg(F.collect_list(F.struct("source", "here", "there", "begin", "codes")).alias("chains"))
-    return texts.join(listed, "doc_id", "left").select("row", "text", "chains").mapInArrow(
+    return texts.join(listed, "doc_id", "left").select("row", "text", "passages", "sources").mapInArrow(
         _emit_cleaned,
         f"row {texts.schema['row'].dataType.simpleString()}, text string, passages array<array<long>>, sources array<{kind}>",
     )

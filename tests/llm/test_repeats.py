@@ -115,6 +115,19 @@ def test_passage_goes_though_earlier_documents_hold_its_parts(spark, n_others):
     assert all(got[k].passages == [] for k in range(last))
 
 
+@pytest.mark.parametrize("n_others", [1, 12, 30])
+def test_changed_passage_goes_though_many_documents_hold_its_parts(spark, n_others):
+    # Made-up texts: as above, but the last one has the passage with some words changed.
+    passage = [f"word{k}" for k in range(90)]
+    changed = [f"new{k}" if k in (22, 43, 66) else w for k, w in enumerate(passage)]
+    texts = [passage[:45], passage[45:]] * n_others + [passage] + [passage[:45], passage[45:]] * n_others + [changed]
+    rows = [(k, " ".join([f"own{k}", *text, f"end{k}"])) for k, text in enumerate(texts)]
+    got = {r.doc_id: r for r in passage_chains.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    last, whole = len(texts) - 1, 2 * n_others
+    assert (got[last].passages, got[last].sources) == ([[1, 91]], [whole])
+    assert all(got[k].passages == [] for k in range(last))
+
+
 def test_chains_follow_order_and_gaps():
     assert passage_chains.chain([(0, 0), (10, 10), (20, 20), (25, 2)])[0] == [(0, 0), (10, 10), (20, 20)]
     assert len(passage_chains.chain([(0, 0), (10, 900)])) == 2
