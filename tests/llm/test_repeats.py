@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from pricebars.llm import jaccard_join, passage_chains, suffix_dedup
 from tests.llm.texts import SCHEMA, made_up_rows, prose
 
@@ -128,6 +129,19 @@ def test_changed_passage_goes_though_many_documents_hold_its_parts(spark, n_othe
     assert all(got[k].passages == [] for k in range(last))
 
 
+def test_pipeline_cuts_changed_passages_whose_parts_are_frequent(spark):
+    # Made-up texts: many documents hold one half of a passage, one holds it whole, the last one with changes.
+    passage = [f"word{k}" for k in range(90)]
+    changed = [f"new{k}" if k in (22, 43, 66) else w for k, w in enumerate(passage)]
+    texts = [passage[:45], passage[45:]] * 12 + [passage] + [passage[:45], passage[45:]] * 12 + [changed]
+    rows = [(k, " ".join([f"own{k}", *text, f"end{k}"]), "en", "made up", 0) for k, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    last = len(texts) - 1
+    assert (got[last].text.split(), got[last].n_chars) == ([f"own{last}", f"end{last}"], len(got[last].text))
+    assert all(got[k].text == rows[k][1] for k in range(last))
+
+
 def test_chains_follow_order_and_gaps():
     assert passage_chains.chain([(0, 0), (10, 10), (20, 20), (25, 2)])[0] == [(0, 0), (10, 10), (20, 20)]
     assert len(passage_chains.chain([(0, 0), (10, 900)])) == 2
