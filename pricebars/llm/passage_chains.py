@@ -14,8 +14,9 @@ words is therefore looked up as well: exact repeats are found however frequent t
 Frequent seeds have more earlier places than those. Where they stand outside the passages
 found so far, all earlier documents are searched for two different seeds at once: a passage
 has two that lie apart, and far fewer documents share both than either. These matches are
-chained and aligned like the others. Passages that share a single repeated word or phrase
-only have no such pair; they depend on the first matches.
+chained and aligned like the others. A repeated word or phrase gives pairs of equal seeds,
+which very many documents can share. Of those with the same words from the one seed to the
+other the first stands for all, and a longer run of one word for shorter ones.
 """
 
 from __future__ import annotations
@@ -89,15 +90,12 @@ def _emit_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _pairs(seeds: np.ndarray, row: np.ndarray, at: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Key, first and second seed of all pairs in one text, ``least`` to PAIR_WORDS words apart.
-
-    Equal seeds are no pair: they stand for one repeated word or phrase.
-    """
+    """Key, first and second seed of all pairs in one text, ``least`` to PAIR_WORDS words apart."""
     low, high = np.searchsorted(at, at + least), np.searchsorted(at, at + PAIR_WORDS, "right")
     n = high - low
     one = np.repeat(np.arange(len(at)), n)
     two = np.arange(len(one)) + np.repeat(low - np.cumsum(n) + n, n)
-    kept = (row[one] == row[two]) & (seeds[one] != seeds[two])
+    kept = row[one] == row[two]
     one, two = one[kept], two[kept]
     return mixed(mixed(seeds[one]) + seeds[two]), one, two
 
@@ -107,8 +105,22 @@ def _is_set(bits: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
 
 
+def _longest_equal(seeds: np.ndarray, one: np.ndarray, two: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of equal seeds that lie in no longer pair of the same seed."""
+    order = np.lexsort((two, one, seeds[one]))
+    one, two = one[order], two[order]
+    last = np.r_[one[1:] != one[:-1], True][: len(one)]
+    one, two = one[last], two[last]
+    new = np.r_[True, two[1:] != two[:-1]][: len(one)]
+    return one[new], two[new]
+
+
 def _emit_pairs(bits: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of seeds, where the bits of both and of the pair are set: (pair, source, there, there_too)."""
+    """Pairs of seeds, where the bits of both and of the pair are set: (pair, source, there, form).
+
+    ``there`` has the places of both seeds. If these are equal, it also has those between, and
+    ``form`` is the hash of all words from one to the other, or 0 if all are the same word.
+    """
     for texts in slices(batches, SLICE_BYTES):
         found = words(texts, lower=True)
         seeds, row, at = _seeds(found)
@@ -117,11 +129,22 @@ def _emit_pairs(bits: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator
         # Words may be missing between the two.
         keys, one, two = _pairs(seeds, row, at, MIN_WORDS - SLACK - MAX_DROP)
         kept = _is_set(bits, keys)
-        keys, one, two = keys[kept], one[kept], two[kept]
+        one, two = one[kept], two[kept]
+        equal = seeds[one] == seeds[two]
+        first, last = _longest_equal(seeds, one[equal], two[equal])
+        one, two = one[~equal], two[~equal]
         places = at - found.first[row]
+        there = np.stack([places[one], places[two]], 1).tolist()
+        there += [places[a : b + 1][seeds[a : b + 1] == seeds[a]].tolist() for a, b in zip(first.tolist(), last.tolist())]
+        changes = np.r_[0, np.cumsum(found.codes[1:] != found.codes[:-1])]
+        form = np.where(changes[at[first]] == changes[at[last] + SEED - 1], 0, as_long(found.spans(at[first], at[last] + SEED)))
+        one, two = np.r_[one, first], np.r_[two, last]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(as_long(keys)), pa.array(texts.ids[row[one]]), pa.array(places[one], pa.int64()), pa.array(places[two], pa.int64())],
-            ["pair", "source", "there", "there_too"],
+            [
+                pa.array(as_long(mixed(mixed(seeds[one]) + seeds[two]))), pa.array(texts.ids[row[one]]), pa.array(there, pa.list_(pa.int64())),
+                pa.array(np.r_[np.zeros(len(one) - len(form), np.int64), form], mask=np.arange(len(one)) < len(one) - len(form)),
+            ],
+            ["pair", "source", "there", "form"],
         )
 
 
@@ -227,8 +250,14 @@ def _emit_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             starts = np.flatnonzero(np.r_[True, np.diff(source) > 0])
             ends = np.r_[starts[1:], len(source)]
             far = x[ends - 1] - x[starts] + SLACK >= MIN_WORDS
+            # Matches that rise in both documents by small steps are one chain.
+            right, down = np.diff(x), np.diff(y)
+            breaks = np.r_[0, np.cumsum((right <= 0) | (down <= 0) | (GAP_COST * (right + down) >= SEED))]
             found = []
             for a, b in zip(starts[far].tolist(), ends[far].tolist()):
+                if breaks[a] == breaks[b - 1]:
+                    found.append((names[source[a]], x[a:b].tolist(), y[a:b].tolist()))
+                    continue
                 for links in chain(list(zip(x[a:b].tolist(), y[a:b].tolist()))):
                     if links[-1][0] - links[0][0] + SLACK >= MIN_WORDS:
                         found.append((names[source[a]], [p for p, _ in links], [p for _, p in links]))
@@ -282,33 +311,43 @@ def _emit_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _reach(a: np.ndarray, b: np.ndarray) -> int:
+def _reach(a: list[int], b: list[int]) -> int:
     """How many words an alignment extends, mismatches allowed: to the best score before it drops."""
-    n = min(len(a), len(b))
-    score = np.cumsum(np.where(a[:n] == b[:n], 1, -1))
-    fallen = np.flatnonzero(np.maximum.accumulate(np.maximum(score, 0)) - score > MAX_DROP)
-    score = score[: fallen[0]] if len(fallen) else score
-    return int(score.argmax()) + 1 if len(score) and score.max() > 0 else 0
+    best = score = reached = 0
+    for n, (x, y) in enumerate(zip(a, b), 1):
+        score += 1 if x == y else -1
+        if score > best:
+            best, reached = score, n
+        elif best - score > MAX_DROP:
+            break
+    return reached
+
 
+def _common(a: list[int], b: list[int]) -> int:
+    """Length of the longest common subsequence.
 
-def _common(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the longest common subsequence."""
-    if len(a) == len(b) and (a == b).all():
+    Each bit of ``row`` stands for a word of ``a``; it is cleared where the length grows.
+    """
+    if a == b:
         return len(a)
-    row = np.zeros(len(b) + 1, np.int64)
-    for x in a:
-        row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + (b == x)))
-    return int(row[-1])
+    where: dict[int, int] = {}
+    for k, x in enumerate(a):
+        where[x] = where.get(x, 0) | 1 << k
+    row = every = (1 << len(a)) - 1
+    for x in b:
+        same = row & where.get(x, 0)
+        row = ((row + same) | (row - same)) & every
+    return len(a) - row.bit_count()
 
 
-def align(codes: np.ndarray, other: np.ndarray, here: np.ndarray, there: np.ndarray) -> list[tuple[int, int]]:
+def align(codes: list[int], other: list[int], here: list[int], there: list[int]) -> list[tuple[int, int]]:
     """Passages (first word, end) of ``codes`` that repeat ``other`` along a chain.
 
     Where the words between two seeds mostly differ, the passage is split.
     """
     parts, start, equal = [], 0, SEED
     a, b = codes[here[0] : here[-1] + SEED], other[there[0] : there[-1] + SEED]
-    if len(a) == len(b) and (a == b).all():
+    if a == b:
         parts, start = [(0, len(here) - 1, len(a))], len(here)
     for k in range(start + 1, len(here) + 1):
         if k < len(here):
@@ -321,10 +360,10 @@ def align(codes: np.ndarray, other: np.ndarray, here: np.ndarray, there: np.ndar
         start, equal = k, SEED
     passages = []
     for first, last, equal in parts:
-        a, b = int(here[first]), int(there[first])
-        before = _reach(codes[:a][::-1][:MARGIN], other[:b][::-1])
-        c, d = int(here[last]) + SEED, int(there[last]) + SEED
-        after = _reach(codes[c : c + MARGIN], other[d:])
+        a, b = here[first], there[first]
+        before = _reach(codes[max(a - MARGIN, 0) : a][::-1], other[max(b - MARGIN, 0) : b][::-1])
+        c, d = here[last] + SEED, there[last] + SEED
+        after = _reach(codes[c : c + MARGIN], other[d : d + MARGIN])
         size = c + after - a + before
         if size >= MIN_WORDS and equal + before + after >= MIN_EQUAL * size:
             passages.append((a - before, c + after))
@@ -360,7 +399,7 @@ def _emit_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             passages, sources, more = [], set(), []
             names, begins = (chains.values.field(k).to_pylist() for k in (0, 3))
             here, there, others = (chains.values.field(k) for k in (1, 2, 4))
-            whole = np.zeros(len(codes), bool)
+            whole, codes = np.zeros(len(codes), bool), as_long(codes).tolist()
             for k in (k for k, begin in enumerate(begins) if begin is None):
                 if names[k] is None:
                     more += here[k].values.to_pylist()
@@ -370,11 +409,11 @@ def _emit_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                     whole[a : a + MIN_WORDS] = True
                 sources.add(names[k])
             for k in (k for k, begin in enumerate(begins) if begin is not None):
-                mine = here[k].values.to_numpy()
+                mine = here[k].values.to_numpy().tolist()
                 # An alignment reaches no further than this.
-                if whole[max(int(mine[0]) - MARGIN, 0) : int(mine[-1]) + SEED + MARGIN].all():
+                if whole[max(mine[0] - MARGIN, 0) : mine[-1] + SEED + MARGIN].all():
                     continue
-                new = align(codes, others[k].values.to_numpy().view(np.uint64), mine, there[k].values.to_numpy() - begins[k])
+                new = align(codes, others[k].values.to_numpy().tolist(), mine, (there[k].values.to_numpy() - begins[k]).tolist())
                 passages += new
                 sources |= {names[k]} if new else set()
             passages = _merged(passages)
@@ -450,14 +489,16 @@ def _pair_matches(passages: DataFrame, docs: DataFrame, kind: str) -> DataFrame
     bits = np.zeros(PAIR_BITS // 8, np.uint8)
     for part, held in parts:
         bits[(part - 1) * len(held) : part * len(held)] = np.frombuffer(held, np.uint8)
-    held = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(
-        partial(_emit_pairs, bits), f"pair long, source {kind}, there long, there_too long"
-    )
-    both = pairs.join(held, "pair").where("source < doc_id")
-    return (
-        both.selectExpr("doc_id", "source", "inline(array(struct(here as place, there), struct(here_too as place, there_too as there)))")
-        .groupBy("doc_id", "place").agg(F.collect_set(F.struct("source", "there")).alias("owners")).withColumn("more", F.lit(False))
-    )
+    held = docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(partial(_emit_pairs, bits), f"pair long, source {kind}, there array<long>, form long")
+    held = stored(held, "held-pairs")
+    different = pairs.join(held.where("form is null"), "pair").where("source < doc_id")
+    matches = different.selectExpr("doc_id", "source", "inline(array(struct(here as place, there[0] as there), struct(here_too as place, there[1] as there)))")
+    # A repeated word or phrase: the first document of each form, of one word the longest run before.
+    first = held.where("form is not null").groupBy("pair", "form", F.expr("there[size(there) - 1] - there[0]").alias("length")).agg(F.min(F.struct("source", "there")).alias("first"))
+    places = pairs.selectExpr("doc_id", "pair", "explode(array(here, here_too)) as place").distinct()
+    repeated = places.select("doc_id", "pair").distinct().join(first, "pair").where("first.source < doc_id").groupBy("doc_id", "pair", "form").agg(F.max_by("first", "length").alias("first"))
+    repeated = places.join(repeated, ["doc_id", "pair"]).selectExpr("doc_id", "first.source as source", "place", "explode(first.there) as there")
+    return matches.unionByName(repeated).groupBy("doc_id", "place").agg(F.collect_set(F.struct("source", "there")).alias("owners")).withColumn("more", F.lit(False))
 
 
 def _cleaned(docs: DataFrame) -> DataFrame:

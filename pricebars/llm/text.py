@@ -124,6 +124,13 @@ class Words:
             inside[cut[(cut >= 0) & (cut < size)]] = False
         return mixed(total), inside
 
+    def spans(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The hash of each run of words ``starts[i]:ends[i]``, counted over all texts."""
+        n = len(self.codes) + 1
+        sums = np.zeros(n, np.uint64)
+        np.cumsum(self.codes * _power("up", n)[: n - 1], out=sums[1:])
+        return mixed((sums[ends] - sums[starts]) * _power("down", n)[starts])
+
 
 def words(texts: Texts, lower: bool = False, seed: int = 0) -> Words:
     """Find and hash the words of a slice; ``lower`` folds A-Z first."""

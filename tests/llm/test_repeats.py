@@ -142,6 +142,29 @@ def test_pipeline_cuts_changed_passages_whose_parts_are_frequent(spark):
     assert all(got[k].text == rows[k][1] for k in range(last))
 
 
+def test_repeated_word_goes_though_many_documents_repeat_it_less_often(spark):
+    # Made-up texts: one document between many others repeats a word often enough to be the last one's source.
+    counts = [30] * 12 + [47] + [30] * 12 + [60]
+    rows = [(k, " ".join([f"own{k}", *["again"] * n, f"end{k}"])) for k, n in enumerate(counts)]
+    got = {r.doc_id: r for r in passage_chains.remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    last = len(counts) - 1
+    assert (got[last].passages, got[last].sources) == ([[1, 54]], [12])
+    assert all(got[k].passages == [] for k in range(last))
+
+
+def test_common_words_equal_the_table_of_all_prefixes():
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        a, b = (rng.integers(0, 4, rng.integers(0, 30)).tolist() for _ in range(2))
+        row = [0] * (len(b) + 1)
+        for x in a:
+            before = row
+            row = [0]
+            for k, y in enumerate(b):
+                row.append(before[k] + 1 if x == y else max(row[k], before[k + 1]))
+        assert passage_chains._common(a, b) == row[-1]
+
+
 def test_chains_follow_order_and_gaps():
     assert passage_chains.chain([(0, 0), (10, 10), (20, 20), (25, 2)])[0] == [(0, 0), (10, 10), (20, 20)]
     assert len(passage_chains.chain([(0, 0), (10, 900)])) == 2
