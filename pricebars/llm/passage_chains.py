@@ -52,6 +52,8 @@ GAP_COST = 0.1
 MAX_DROP = 8
 #: Texts whose words are hashed at a time; each byte takes some fifty in memory.
 SLICE_BYTES = 1_000_000
+#: Documents whose matches or chains are in memory at a time.
+BATCH_ROWS = 500
 #: Words on either side of a chain that an alignment may reach into.
 MARGIN = 40
 
@@ -458,7 +460,7 @@ def _emit_cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _chains(matches: DataFrame, kind: str, name: str) -> DataFrame:
     """Chains of ``matches`` (doc_id, place, owners, more)."""
     listed = matches.groupBy("doc_id").agg(F.collect_list(F.struct("place", "owners", "more")).alias("matches"))
-    return stored(listed.mapInArrow(_emit_chains, f"doc_id {kind}, source {kind}, here array<long>, there array<long>"), name)
+    return stored(listed.mapInArrow(_emit_chains, f"doc_id {kind}, source {kind}, here array<long>, there array<long>"), name, BATCH_ROWS)
 
 
 def _with_sources(chains: DataFrame, docs: DataFrame, kind: str) -> DataFrame:
@@ -476,7 +478,7 @@ def _passages(chains: DataFrame, docs: DataFrame, kind: str, name: str) -> DataF
         _emit_passages,
         f"doc_id {kind}, passages array<array<long>>, sources array<{kind}>, pairs array<long>, here array<long>, here_too array<long>, seeds array<long>",
     )
-    return stored(aligned, name)
+    return stored(aligned, name, BATCH_ROWS)
 
 
 def _pair_matches(passages: DataFrame, docs: DataFrame, kind: str) -> DataFrame | None:
@@ -528,7 +530,7 @@ def _cleaned(docs: DataFrame) -> DataFrame:
     without_words = ["doc_id", "source", "here", "cast(null as array<long>) as there", "cast(null as long) as begin", "cast(null as array<long>) as codes"]
     whole = stored(whole.selectExpr(*without_words), "whole-passages")
     unmatched = found.where("source is null and there is null").selectExpr(*without_words)
-    chained = stored(_with_sources(found.where("source is not null"), docs, kind), "chained-passages")
+    chained = stored(_with_sources(found.where("source is not null"), docs, kind), "chained-passages", BATCH_ROWS)
     passages = _passages(chained.unionByName(whole).unionByName(unmatched), docs, kind, "passages")
     rest = _pair_matches(passages, docs, kind)
     if rest is not None:

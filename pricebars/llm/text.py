@@ -12,7 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4_000_000
+#: Each byte of a slice takes some fifty in memory.
+SLICE_BYTES = 1_000_000
 
 #: Odd, and 5 modulo 8: its powers modulo 2**64 have the longest possible period.
 _BASE = 0x9E3779B97F4A7C15

@@ -30,7 +30,8 @@ GRAMS = (3, 4, 5)
 CLEAR_SURPLUS = 4.0
 #: The share of toxic texts that a sure witness stands in at least.
 CLEAR_SHARE = 0.02
-SLICE_CHARS = 1_000_000
+#: Texts scored at a time; each character takes some two hundred bytes in memory.
+SLICE_CHARS = 200_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _LETTER = np.array([chr(c).isalnum() for c in range(0x3000)])
 
@@ -177,13 +178,17 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
     return train([r.text for r in rows], np.array([r.toxic == 1 for r in rows], bool))
 
 
-def _batch_scores(model: ToxicityModel, texts: list[str | None]) -> np.ndarray:
-    scores, start, chars = [np.zeros(0)], 0, 0
-    for end, text in enumerate(texts, 1):
-        chars += len(text or "")
-        if chars >= SLICE_CHARS or end == len(texts):
-            scores.append(model.scores([t or "" for t in texts[start:end]]))
-            start, chars = end, 0
+def _batch_scores(model: ToxicityModel, column: pa.Array) -> np.ndarray:
+    """Scores of a column of texts, of which few are in memory as strings at a time."""
+    scores, texts, chars = [np.zeros(0)], [], 0
+    for text in column:
+        texts.append(text.as_py() or "")
+        chars += len(texts[-1])
+        if chars >= SLICE_CHARS:
+            scores.append(model.scores(texts))
+            texts, chars = [], 0
+    if texts:
+        scores.append(model.scores(texts))
     return np.concatenate(scores)
 
 
@@ -197,7 +202,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = _batch_scores(shared.value, batch.column("text").to_pylist())
+            scores = _batch_scores(shared.value, batch.column("text"))
             columns = [batch.column("doc_id"), batch.column("held_out"), pa.array(scores)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "held_out", "score"])
 
@@ -213,6 +218,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(_batch_scores(shared.value, batch.column("text").to_pylist()) < 0.5))
+            yield batch.filter(pa.array(_batch_scores(shared.value, batch.column("text")) < 0.5))
 
     return docs.mapInArrow(keep, docs.schema)
